@@ -1,0 +1,55 @@
+"""The durable record of builds, from which a stopped build is resumed."""
+
+from dataclasses import asdict, dataclass, field
+
+from stayframe.sources.files import Folder
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What became of a source or relation: ``passed``, ``failed`` or ``skipped``."""
+
+    relation: str
+    run: int
+    status: str
+    row_count: int | None = None
+    failed_checks: int | None = None
+    checks: list[dict] = field(default_factory=list)
+
+
+class Journal:
+    """Opens the next numbered run under ``runs/``, where each finished relation leaves a file."""
+
+    def __init__(self, folder: Folder, inputs: dict):
+        self._folder = folder
+        self._inputs = inputs
+        self.run = max(map(int, folder.children("runs")), default=0) + 1
+        folder.create_json(f"{_run_folder(self.run)}/inputs.json", inputs)
+
+    def record(self, outcome: Outcome) -> None:
+        """Note that a relation is published and checked."""
+        name = f"{_run_folder(self.run)}/relations/{outcome.relation}.json"
+        self._folder.create_json(name, asdict(outcome))
+
+    def finish(self) -> None:
+        """Note that the run reached its end, so that nothing is left to resume."""
+        self._folder.create_json(f"{_run_folder(self.run)}/finished.json", {})
+
+    def reusable(self) -> dict[str, Outcome]:
+        """What the stopped runs directly before this one finished, if they had the same inputs."""
+        outcomes = {}
+        for run in range(self.run - 1, 0, -1):
+            folder = _run_folder(run)
+            files = self._folder.children(folder)
+            if "finished.json" in files or "inputs.json" not in files:
+                break
+            if self._folder.read_json(f"{folder}/inputs.json") != self._inputs:
+                break
+            for name in self._folder.children(f"{folder}/relations"):
+                outcome = Outcome(**self._folder.read_json(f"{folder}/relations/{name}"))
+                outcomes[outcome.relation] = outcome
+        return outcomes
+
+
+def _run_folder(run: int) -> str:
+    return f"runs/{run:06d}"

@@ -1,0 +1,61 @@
+"""One-pass profiles of a raw feed. Only sketches of a fixed size are shuffled."""
+
+import math
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+# A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
+HLL_PRECISION = 14
+
+_MERGE_LANES = 256
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column, the exact numbers of rows and nulls and an estimate of the distinct values."""
+    columns = rows.columns
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
+    lanes = _in_lanes(rows).agg(
+        F.count("*").alias("rows"),
+        *[F.count(name).alias(f"filled_{name}") for name in columns],
+        *[F.hll_sketch_agg(hashes[name], HLL_PRECISION).alias(f"seen_{name}") for name in columns],
+    )
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.sum(f"filled_{name}")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"seen_{name}")).alias("distinct_values"),
+        )
+        for name in columns
+    ]
+    return lanes.agg(F.array(*profiles).alias("columns")).select(F.inline("columns")).fillna(0)
+
+
+def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.005) -> DataFrame:
+    """The keys that hold ``min_share`` or more of the rows with a key, by a frequent-items sketch.
+
+    ``estimated_rows`` is never too low, and too high by at most a tenth of that share of
+    ``source_rows``. So no heavy key is missed, and only nearly heavy ones can slip in.
+    """
+    # The sketch errs by less than 3.5 / tracked of all rows.
+    tracked = math.ceil(35 / min_share)
+    most = math.ceil(1 / (0.9 * min_share))
+    lanes = _in_lanes(rows.where(F.col(key).isNotNull())).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias("sketch"),
+    )
+    merged = lanes.agg(
+        F.sum("rows").alias("source_rows"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+    )
+    return (
+        merged.selectExpr("source_rows", f"inline(approx_top_k_estimate(sketch, {most}))")
+        .where(F.col("count") / F.col("source_rows") >= min_share)
+        .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"), "source_rows")
+    )
+
+
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    """Group by input partition, so that no single task has to merge the sketches of all."""
+    return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")

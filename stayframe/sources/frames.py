@@ -1,0 +1,40 @@
+"""Helpers for making and handing over DataFrames."""
+
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType, StructType
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of a few summary rows. Going through Arrow spares it the Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same column names."""
+    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`union_all`, with each frame's name in a leading column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def public_columns(rows: DataFrame) -> DataFrame:
+    """Without the bookkeeping columns, whose names start with an underscore."""
+    return rows.drop(*[name for name in rows.columns if name.startswith("_")])
+
+
+def as_result(rows: DataFrame) -> DataFrame:
+    """The rows as a job hands them over: public columns only, exact amounts as doubles."""
+    amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return public_columns(rows.withColumns({name: F.col(name).cast("double") for name in amounts}))

@@ -1,0 +1,38 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder path below ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder that lasts as long as the
+    process. A cluster must name one, since its machines share no disk.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file://{_local_folder().name}"
+    return f"{shared.rstrip('/')}/stayframe-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and read them back.
+
+    This cuts their lineage, fixes any generated ids, and tells the planner their real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="stayframe-", ignore_cleanup_errors=True)
