@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.analytics import amenities, occupancy, pricing, stays
 from stayframe.analytics.price_index import matched_price_index
+from stayframe.frames import as_result
 from stayframe.models.rentals import Rentals
 from stayframe.models.warehouse import Warehouse
-from stayframe.sources.frames import as_result
 
 
 def date_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,11 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(occupancy.host_portfolios(*_nights_and_listings(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighborhood's monthly change in revenue, split into supply, occupancy and rate."""
+    return occupancy.revenue_bridge(*_nights_and_listings(spark, data_dir))
+
+
 def approx_distinct_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated reservations and booked listings by neighborhood and month, with totals."""
     sketches = Warehouse.scratch(spark).table_at("reporting/reservation_sketches")

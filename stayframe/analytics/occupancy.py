@@ -5,7 +5,7 @@ Nights are summed per listing before they meet the listing records, so the joins
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions import money
@@ -21,8 +21,10 @@ from stayframe.functions.nights import (
 )
 from stayframe.models.core import located
 from stayframe.operators.ranking import top_per_group, with_standings
+from stayframe.operators.sketches import HLL_PRECISION
 from stayframe.operators.windows import with_totals_through
-from stayframe.quality.profiles import HLL_PRECISION
+
+_ACTIVITY = ("nights", "booked_nights", "revenue")
 
 
 def occupancy_rollup(nights: DataFrame, listings: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def host_portfolios(nights: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("listing_count"),
             F.count_distinct("neighborhood").alias("neighborhood_count"),
-            *[money.total(F.col(name)).alias(name) for name in ("nights", "booked_nights", "revenue")],
+            *[money.total(F.col(name)).alias(name) for name in _ACTIVITY],
         )
     )
     return with_standings(hosts, "revenue").select(
@@ -110,6 +112,37 @@ def host_portfolios(nights: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(nights: DataFrame, listings: DataFrame) -> DataFrame:
+    """Explain each neighborhood's change in revenue from the month before.
+
+    Revenue is nights times occupancy times the revenue per booked night. Moving these to their
+    new values one after the other gives three effects that add up to the change. Months that
+    follow one without a booking have nothing to compare with.
+    """
+    months = (
+        nights.where(is_dated())
+        .groupBy("listing_id", month())
+        .agg(night_count(), booked_nights(), revenue())
+        .join(located(listings), "listing_id")
+        .groupBy("neighborhood", "month")
+        .agg(*[F.sum(name).cast("double").alias(name) for name in _ACTIVITY])
+    )
+    by_month = Window.partitionBy("neighborhood").orderBy("month")
+    steps = months.withColumn("before", F.lag(F.struct("month", *_ACTIVITY)).over(by_month))
+    start, end = F.col("before.revenue"), F.col("revenue")
+    with_new_supply = start * F.col("nights") / F.col("before.nights")
+    with_new_occupancy = start * F.col("booked_nights") / F.col("before.booked_nights")
+    return steps.where("add_months(before.month, 1) = month AND before.booked_nights > 0").select(
+        "neighborhood",
+        "month",
+        start.alias("revenue_before"),
+        (with_new_supply - start).alias("supply_effect"),
+        (with_new_occupancy - with_new_supply).alias("occupancy_effect"),
+        (end - with_new_occupancy).alias("rate_effect"),
+        "revenue",
+    )
+
+
 def reservation_sketches(nights: DataFrame, listings: DataFrame) -> DataFrame:
     """Per neighborhood and month, sketches of a few kilobytes of who was booked and by whom."""
     return (

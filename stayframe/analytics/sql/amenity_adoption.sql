@@ -7,5 +7,7 @@ FROM (
     GROUP BY ALL
 )
 JOIN (
-    SELECT date AS month, neighborhood, count(amenities) AS known_listings FROM daily_fact GROUP BY ALL
+    SELECT date AS month, neighborhood, count(amenities) AS known_listings
+    FROM daily_fact
+    GROUP BY ALL
 ) USING (month, neighborhood)

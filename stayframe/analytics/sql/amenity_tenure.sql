@@ -7,7 +7,9 @@ WITH held AS (
     SELECT listing_id, amenity, valid_from AS since FROM held
     EXCEPT SELECT listing_id, amenity, valid_to + 1 FROM held
 )
-SELECT held.listing_id, held.amenity, since AS valid_from, max(valid_to) AS valid_to, count(*) AS versions
+SELECT
+    held.listing_id, held.amenity,
+    since AS valid_from, max(valid_to) AS valid_to, count(*) AS versions
 FROM held
 ASOF JOIN gained
     ON gained.listing_id = held.listing_id

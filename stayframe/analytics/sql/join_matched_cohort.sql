@@ -3,8 +3,11 @@
 SELECT
     listing_id,
     neighborhood,
-    CASE WHEN recent.date IS NULL THEN 'left' WHEN past.date IS NULL THEN 'entered' ELSE 'matched' END
-        AS cohort,
+    CASE
+        WHEN recent.date IS NULL THEN 'left'
+        WHEN past.date IS NULL THEN 'entered'
+        ELSE 'matched'
+    END AS cohort,
     past.price AS price_past,
     recent.price AS price_recent,
     recent.price - past.price AS price_change

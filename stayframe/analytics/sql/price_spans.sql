@@ -3,7 +3,8 @@
 WITH numbered AS (
     SELECT
         *,
-        row_number() OVER (ORDER BY listing_id, price, minimum_nights, maximum_nights, date) AS place
+        row_number() OVER (ORDER BY listing_id, price, minimum_nights, maximum_nights, date)
+            AS place
     FROM staged_calendar
     WHERE date IS NOT NULL
 )

@@ -1,8 +1,11 @@
 -- uses: daily_fact
 WITH suitable AS (
-    SELECT * EXCLUDE (amenities) FROM daily_fact WHERE is_available AND has_lockbox AND has_first_aid_kit
+    SELECT * EXCLUDE (amenities)
+    FROM daily_fact
+    WHERE is_available AND has_lockbox AND has_first_aid_kit
 ), check_outs AS (
-    SELECT listing_id, date + 1 AS check_out FROM suitable EXCEPT SELECT listing_id, date FROM suitable
+    SELECT listing_id, date + 1 AS check_out FROM suitable
+    EXCEPT SELECT listing_id, date FROM suitable
 )
 SELECT
     suitable.listing_id,

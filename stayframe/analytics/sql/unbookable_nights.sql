@@ -3,7 +3,8 @@
 WITH offered AS (
     FROM staged_calendar WHERE is_available AND date IS NOT NULL
 ), check_outs AS (
-    SELECT listing_id, date + 1 AS check_out FROM offered EXCEPT SELECT listing_id, date FROM offered
+    SELECT listing_id, date + 1 AS check_out FROM offered
+    EXCEPT SELECT listing_id, date FROM offered
 ), stays AS (
     SELECT offered.*, least(check_out - date, maximum_nights) AS longest
     FROM offered

@@ -2,7 +2,8 @@
 
 Amounts use all 38 digits of a decimal, so Spark makes room for a sum or product by dropping
 decimal places. These helpers narrow their operands first, which keeps all nine places for
-amounts below 10^24, and fall back to the coarser result beyond that.
+amounts below 10^24, and fall back to the coarser result beyond that. A result of 10^29 or more
+is null.
 """
 
 from pyspark.sql import Column
@@ -32,7 +33,7 @@ def addition(left: Column, right: Column) -> Column:
 def multiple(amount: Column, factor: int) -> Column:
     """``amount * factor``, for a whole factor of up to four digits."""
     times = F.lit(factor).cast("decimal(4,0)")
-    return _finest(_narrow(amount) * times, amount * times)
+    return _finest(_narrow(amount) * times, F.try_multiply(amount, times))
 
 
 def total(amount: Column) -> Column:

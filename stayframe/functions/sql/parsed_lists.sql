@@ -12,7 +12,10 @@ WITH texts AS (
 ), trimmed AS (
     SELECT
         raw_text,
-        [regexp_replace(item, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') FOR item IN raw_items] AS bare
+        [
+            regexp_replace(item, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+            FOR item IN raw_items
+        ] AS bare
     FROM decoded
 ), cleaned AS (
     SELECT raw_text, [item FOR item IN bare IF length(item) > 0] AS items FROM trimmed

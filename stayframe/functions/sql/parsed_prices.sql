@@ -6,7 +6,8 @@ WITH texts AS (
 ), stripped AS (
     SELECT
         price AS raw_text,
-        regexp_replace(translate(price, '$,', ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS bare
+        regexp_replace(translate(price, '$,', ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+            AS bare
     FROM texts
 )
 SELECT

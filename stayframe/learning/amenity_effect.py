@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stayframe.functions.nights import booked_price, is_booked, is_dated, night_count
 from stayframe.functions.tags import tag_set
 from stayframe.models.amenities import with_timeline
-from stayframe.sources.workspace import materialize
+from stayframe.operators.joins import join_summary
+from stayframe.workspace import materialize
 
 # A month with fewer nights says too little about a listing's revenue.
 _MIN_NIGHTS = 14
@@ -41,7 +42,7 @@ def amenity_revenue_effect(nights: DataFrame, timeline: DataFrame) -> DataFrame:
         .groupBy("neighborhood", "month")
         .agg(F.avg(F.col("revenue") - F.col("revenue_before")).alias("trend"))
     )
-    switches = _single_switches(steps, sets).join(trends, ["neighborhood", "month"])
+    switches = join_summary(_single_switches(steps, sets), trends, ["neighborhood", "month"])
     excess = F.col("revenue") - F.col("revenue_before") - F.col("trend")
     gained = F.col("gained")
     by_listing = switches.groupBy("amenity", "listing_id").agg(

@@ -10,14 +10,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayframe.frames import small_frame
 from stayframe.functions.nights import booked_nights, is_booked, is_dated, month, night_count
 from stayframe.learning.seasons import SEASON_FEATURES, with_seasons
-from stayframe.sources.frames import small_frame
-from stayframe.sources.workspace import materialize
+from stayframe.workspace import materialize
 
 # A listing starts with this many booked and this many free nights to its name.
 _PRIOR_NIGHTS = 8
 
+_COUNTS = ("nights", "booked_nights")
+
 
 @dataclass(frozen=True)
 class BookingModel:
@@ -36,7 +38,7 @@ class BookingModel:
         """
         dated = nights.where(is_dated()).select("listing_id", "date", "reservation_id", month())
         listing = Window.partitionBy("listing_id")
-        elsewhere = [F.sum(name).over(listing) - F.col(name) for name in ("nights", "booked_nights")]
+        elsewhere = [F.sum(name).over(listing) - F.col(name) for name in _COUNTS]
         records = (
             dated.groupBy("listing_id", "month")
             .agg(night_count(), booked_nights())
@@ -49,14 +51,14 @@ class BookingModel:
             .agg(F.count("*").alias("weight"))
         )
         # One night of either outcome keeps the fit finite when the history shows only one.
-        prior = small_frame(nights.sparkSession, [(0.0, 1), (1.0, 1)], "label double, weight bigint")
+        prior = small_frame(nights.sparkSession, [(0.0, 1), (1.0, 1)], "label double, weight long")
         examples = with_seasons(cells).unionByName(prior, allowMissingColumns=True).fillna(0)
 
         stages = [
             VectorAssembler(inputCols=["log_odds", *SEASON_FEATURES], outputCol="features"),
             LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4),
         ]
-        totals = [F.sum(name).alias(name) for name in ("nights", "booked_nights")]
+        totals = [F.sum(name).alias(name) for name in _COUNTS]
         regression = Pipeline(stages=stages).fit(materialize(examples))
         return cls(regression, records.groupBy("listing_id").agg(*totals))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayframe.frames import as_result
 from stayframe.functions.nights import NIGHT_KEY, is_booked
 from stayframe.learning import amenity_effect, forecast, prices
 from stayframe.learning.bookings import BookingModel
@@ -10,8 +11,8 @@ from stayframe.learning.orphan_match import match_orphans
 from stayframe.learning.seasons import split_last_days
 from stayframe.learning.segments import segment_listings
 from stayframe.models.rentals import Rentals
-from stayframe.sources.frames import as_result
-from stayframe.sources.workspace import materialize, scratch_folder
+from stayframe.quality.audits import prefilter_orphans
+from stayframe.workspace import materialize, scratch_folder
 
 
 def price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -60,5 +61,6 @@ def amenity_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_record_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendars that no delivery has a record for, linked to records that lost their id."""
     rentals = Rentals.from_folder(spark, data_dir)
+    rentals.use("calendar", prefilter_orphans(rentals.calendar, rentals.staged_listings))
     records = rentals.listings.unionByName(rentals.feeds.read("listing_updates").drop("loaded_at"))
     return as_result(match_orphans(rentals.staged_calendar, rentals.amenity_history, records))

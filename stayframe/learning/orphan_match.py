@@ -8,7 +8,7 @@ from stayframe.functions.parsing import parse_money, parse_tag_array
 from stayframe.functions.tags import tag_set
 from stayframe.operators.ranking import keep_best, top_per_group
 from stayframe.operators.similarity import nearest_sets
-from stayframe.sources.workspace import materialize
+from stayframe.workspace import materialize
 
 # A price adds this many tokens to an amenity set. Prices that differ by a factor of
 # exp(_PRICE_STEP) share one token less, so a price that is far off outweighs a similar list.
@@ -71,7 +71,8 @@ def match_orphans(
 
 def _orphan_evidence(nights: DataFrame, history: DataFrame, records: DataFrame) -> DataFrame:
     known = records.select(F.col("id").alias("listing_id"))
-    calendars = nights.groupBy("listing_id").agg(revenue(), F.avg(F.log("price")).alias("log_price"))
+    log_price = F.avg(F.log("price")).alias("log_price")
+    calendars = nights.groupBy("listing_id").agg(revenue(), log_price)
     lists = history.join(known, "listing_id", "left_anti").where(F.array_size("amenities") > 0)
     earliest = keep_best(lists, ["listing_id"], [F.asc_nulls_last("valid_from")])
     return (
@@ -95,22 +96,24 @@ def _lost_records(records: DataFrame) -> DataFrame:
 
 def _items(amenities: Column, log_price: Column) -> Column:
     """The amenity set, plus one token for each of several staggered price bands."""
+    steps = log_price / _PRICE_STEP
     bands = [
-        F.concat(F.lit(f"Price {shift}:"), F.floor((log_price / _PRICE_STEP + shift) / _PRICE_TOKENS))
+        F.concat(F.lit(f"Price {shift}:"), F.floor((steps + shift) / _PRICE_TOKENS))
         for shift in range(_PRICE_TOKENS)
     ]
-    return F.sort_array(F.concat(tag_set(amenities), F.array_compact(F.array(*bands)))).alias("items")
+    items = F.concat(tag_set(amenities), F.array_compact(F.array(*bands)))
+    return F.sort_array(items).alias("items")
 
 
 def _uncontested(claims: DataFrame, margin: float) -> DataFrame:
     """The clear claims that also lead every other claim to their record by ``margin``."""
     leading = top_per_group(claims, ["id"], [F.desc("similarity"), F.asc("listing_id")], 2)
-    lead = F.max("similarity") - F.min("similarity")
+    leads = (F.count("*") == 1) | (F.max("similarity") - F.min("similarity") >= margin)
     return (
         leading.groupBy("id")
         .agg(
             F.min_by("listing_id", "place").alias("listing_id"),
-            (F.min_by("is_clear", "place") & ((F.count("*") == 1) | (lead >= margin))).alias("wins"),
+            (F.min_by("is_clear", "place") & leads).alias("wins"),
         )
         .where("wins")
         .drop("wins")

@@ -6,9 +6,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.frames import small_frame
 from stayframe.functions.parsing import parse_tag_array
 from stayframe.functions.tags import tag_set
-from stayframe.sources.workspace import materialize
+from stayframe.workspace import materialize
 
 _CATEGORIES = ("neighborhood", "room_type", "property_type", "bathrooms")
 
@@ -28,23 +29,19 @@ _SHRINKAGE = 2.0
 def train_price_model(listings: DataFrame) -> PipelineModel:
     """Fit a ridge regression of the log price to the staged listings with a positive price."""
     priced = listings.where("listing_price > 0")
-    count = priced.count()
-    if not count:
-        default = listings.sparkSession.range(1).select(F.lit(_DEFAULT_PRICE).alias("listing_price"))
+    if priced.isEmpty():
+        default = small_frame(listings.sparkSession, [(_DEFAULT_PRICE,)], "listing_price int")
         priced = priced.unionByName(default, allowMissingColumns=True)
-    label = F.log("listing_price").alias("label")
-    examples = materialize(priced.select(*_features(), label))
-
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_vector", minDF=3, vocabSize=_MAX_TRAITS),
-        VectorAssembler(
-            inputCols=["trait_vector", *[f"log_{name}" for name in _TYPICAL]], outputCol="features"
-        ),
-        LinearRegression(solver="normal", regParam=_SHRINKAGE / max(count, 1), standardization=False),
-    ]
-    if count < 3:
-        stages[0].setMinDF(1)
-    return Pipeline(stages=stages).fit(examples)
+    examples = materialize(priced.select(*_features(), F.log("listing_price").alias("label")))
+    count = examples.count()
+
+    traits = CountVectorizer(
+        inputCol="traits", outputCol="trait_vector", minDF=min(3, count), vocabSize=_MAX_TRAITS
+    )
+    inputs = ["trait_vector", *[f"log_{name}" for name in _TYPICAL]]
+    features = VectorAssembler(inputCols=inputs, outputCol="features")
+    ridge = LinearRegression(solver="normal", regParam=_SHRINKAGE / count, standardization=False)
+    return Pipeline(stages=[traits, features, ridge]).fit(examples)
 
 
 def predict_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ _COLUMNS = {
     "price": "Rate for the night, the highest if several were sent; null if unreadable.",
     "minimum_nights": "Shortest stay that may start on this night.",
     "maximum_nights": "Longest stay that may start on this night.",
+    "loaded_at": "When the update that supplied the row was loaded; null for the first extract.",
+    "action": "Whether updates inserted or updated the row; null if none has touched it.",
     "change_ts": "When the edit took effect, without time zone.",
     "amenities": "Amenities in force. Null means unknown; an empty list means none.",
     "valid_from": "First day on which the list holds.",

@@ -106,3 +106,5 @@ RELATIONS = {
         key=("listing_id",),
     ),
 }
+
+REPORTS = tuple(name for name, relation in RELATIONS.items() if relation.layer == "reporting")

@@ -5,15 +5,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayframe.frames import public_columns
 from stayframe.models.descriptions import describe_columns
-from stayframe.models.relations import RELATIONS
+from stayframe.models.relations import RELATIONS, Relation
 from stayframe.models.rentals import Rentals
 from stayframe.sources import catalog
-from stayframe.sources.feeds import Feeds
 from stayframe.sources.files import Folder
-from stayframe.sources.frames import public_columns
 from stayframe.sources.tables import StoredTable
-from stayframe.sources.workspace import scratch_folder
+from stayframe.workspace import scratch_folder
 
 
 class Warehouse:
@@ -59,24 +58,27 @@ class Warehouse:
         catalog.publish_table(relation.catalog_name, table, relation.description, columns)
         return self.spark.table(relation.catalog_name)
 
-    def publish_view(self, name: str, feeds: Feeds) -> DataFrame:
-        """Define a relation in the catalog as a view that follows its source, and read it."""
-        relation = RELATIONS[name]
-        catalog.create_schema(self.spark, relation.layer, self.folder.path(relation.layer))
-        return define_view(name, feeds, temporary=False)
+    def publish_view(self, name: str, source: str | None = None) -> DataFrame:
+        """Define a relation in the catalog as a view, and read it from there."""
+        layer = RELATIONS[name].layer
+        catalog.create_schema(self.spark, layer, self.folder.path(layer))
+        return define_view(self.spark, name, source, temporary=False)
+
 
+def define_view(
+    spark: SparkSession, name: str, source: str | None = None, temporary: bool = True
+) -> DataFrame:
+    """Define a relation as a view over the SQL ``source``, by default its parent's view.
 
-def define_view(name: str, feeds: Feeds, temporary: bool) -> DataFrame:
-    """Define a relation as a view. A temporary one has no schema and ends with the session."""
+    A temporary view has no schema and ends with the session.
+    """
 
-    def view_name(relation_name: str) -> str:
-        relation = RELATIONS[relation_name]
+    def view_name(relation: Relation) -> str:
         return relation.table_name if temporary else relation.catalog_name
 
     relation = RELATIONS[name]
-    (parent,) = relation.depends_on
-    query = relation.view.sql(view_name(parent) if parent in RELATIONS else feeds.subquery(parent))
+    view = view_name(relation)
+    query = relation.view.sql(source or view_name(RELATIONS[relation.depends_on[0]]))
     columns = describe_columns(name, relation.view.columns)
-    spark = feeds.spark
-    catalog.publish_view(spark, view_name(name), query, relation.description, columns, temporary)
-    return spark.table(view_name(name))
+    catalog.publish_view(spark, view, query, relation.description, columns, temporary)
+    return spark.table(view)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.sources.workspace import materialize
+from stayframe.operators.joins import join_summary
+from stayframe.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = materialize(_simplify(edges))
     while not edges.isEmpty():
-        steps.append(_lowest_neighbors(edges, seed=len(steps)))
+        steps.append(materialize(_lowest_neighbors(edges, seed=len(steps))))
         edges = materialize(_simplify(_contract(edges, steps[-1])))
 
     labels = edges.toDF("node", "leader")
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     groups = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(groups, "leader").drop("leader")
+    return join_summary(labels, groups, ["leader"]).drop("leader")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.sources.frames import union_all
-from stayframe.sources.workspace import materialize
+from stayframe.frames import union_all
+from stayframe.workspace import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int) -> DataFrame:

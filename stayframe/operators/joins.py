@@ -1,10 +1,12 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.workspace import materialize
+
 # This many fixed-width keys make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -24,6 +26,17 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate of them by ``keys``, where one key may hold most of the rows.
+
+    Spark cannot split a skewed partition while the other side is an aggregate that shares its
+    shuffle. Once stored, the summary is broadcast if it is small, and hot keys are split if not.
+    """
+    return rows.join(materialize(summary), list(keys), how)
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -32,7 +45,7 @@ def prefilter(
     This shrinks a large input ahead of an expensive step. With more than ``max_keys`` keys the
     rows come back unfiltered, so the caller still has to join.
     """
-    wanted = wanted.select(*keys).distinct()
+    wanted = materialize(wanted.select(*keys).distinct())
     if wanted.count() > max_keys:
         return rows
     return join_null_safe(rows, F.broadcast(wanted), keys, "left_semi")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.sources.frames import small_frame
-from stayframe.sources.workspace import materialize
+from stayframe.frames import small_frame
+from stayframe.workspace import materialize
 
 
 def top_per_group(
@@ -18,7 +18,8 @@ def top_per_group(
     Spark applies the limit inside every input partition too, so a hot group sends at most
     ``limit`` rows per task through the shuffle.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
     return numbered.where(F.col(place) <= limit).withColumn(place, F.col(place).cast("long"))
 
 

@@ -1,4 +1,4 @@
-"""One-pass profiles of a raw feed. Only sketches of a fixed size are shuffled."""
+"""One-pass profiles of a table. Only sketches of a fixed size are shuffled."""
 
 import math
 
@@ -45,7 +45,8 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.005) -> DataFrame
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias("sketch"),
     )
-    merged = lanes.agg(
+    # Without a grouping key, an empty partition would emit a blank sketch that Spark cannot write.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("source_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -80,7 +80,7 @@ def span_conflicts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     neighbors = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
     first = F.struct(F.col("_previous").alias("prev_valid_to"), F.lit(1).alias("copies"))
-    twins = F.struct(F.col("valid_to").alias("prev_valid_to"), (F.col("copies") - 1).alias("copies"))
+    twins = F.struct(F.col("valid_to").alias("prev_valid_to"), F.expr("copies - 1 AS copies"))
     return expand_copies(
         distinct.withColumn("_previous", F.lag("valid_to").over(neighbors))
         .select(*bounds, F.inline(F.array(first, twins)))

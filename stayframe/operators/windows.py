@@ -15,12 +15,12 @@ def with_totals_through(
     row, while it adds up a sliding frame anew for every row.
     """
     by_day = Window.partitionBy(key).orderBy(F.unix_date(day))
-    totals = {
-        f"{measure}_{label}": F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, days))
-        for measure, value in measures.items()
-        for label, days in offsets.items()
-    }
-    return rows.withColumns({name: F.coalesce(total, F.lit(0)) for name, total in totals.items()})
+    totals = {}
+    for label, days in offsets.items():
+        frame = by_day.rangeBetween(Window.unboundedPreceding, days)
+        for measure, value in measures.items():
+            totals[f"{measure}_{label}"] = F.coalesce(F.sum(value).over(frame), F.lit(0))
+    return rows.withColumns(totals)
 
 
 def time_slot(time: str, minutes: int) -> Column:

@@ -24,7 +24,7 @@ EXTRACT_DATE = datetime.date(2021, 7, 12)
 
 def delivered_nights(calendar_updates: DataFrame) -> DataFrame:
     """The parsed updates that name both a listing and a night."""
-    return staging.parsed_nights(calendar_updates.where("listing_id IS NOT NULL AND date IS NOT NULL"))
+    return staging.parsed_nights(calendar_updates.dropna(subset=NIGHT_KEY))
 
 
 def latest_night_first() -> list[Column]:

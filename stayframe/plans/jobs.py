@@ -6,18 +6,19 @@ job has any, and reads the outcome back from storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayframe.frames import as_result, small_frame
 from stayframe.models.core import daily_fact
 from stayframe.models.relations import RELATIONS
 from stayframe.models.rentals import Rentals
 from stayframe.models.warehouse import Warehouse
-from stayframe.plans import corrections, deliveries, merges, partitions
+from stayframe.plans import corrections, deliveries, merges, partitions, update
 from stayframe.plans.build import build
 from stayframe.plans.deliveries import UpdatedRentals
+from stayframe.plans.dictionary import describe_warehouse
 from stayframe.quality.screens import SCREENS
 from stayframe.sources.feeds import Feeds
-from stayframe.sources.frames import as_result, small_frame
 from stayframe.sources.tables import StoredTable
-from stayframe.sources.workspace import scratch_folder
+from stayframe.workspace import scratch_folder
 
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,12 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, and document every published column with its meaning, checks and profile."""
+    build(spark, data_dir, scratch_folder(spark))
+    return describe_warehouse(spark)
+
+
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by month, and return control totals for each partition."""
     table = partitions.fact_by(Warehouse.scratch(spark), "month")
@@ -115,6 +122,16 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(corrections.restate_revenue(report, restated))
 
 
+def apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all later deliveries through the stored tables; count their rows before and after."""
+    rentals, warehouse = Rentals.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    names = [name for name, relation in RELATIONS.items() if not relation.view]
+    warehouse.store(rentals, *names)
+    update.apply_deliveries(rentals, warehouse)
+    counts = [(name, rentals[name].count(), warehouse.table(name).read().count()) for name in names]
+    return small_frame(spark, counts, "relation string, rows_before bigint, rows_after bigint")
+
+
 def _stored(spark: SparkSession, data_dir: str, name: str) -> tuple[StoredTable, Feeds]:
     """A scratch table that holds a relation as of the first extract, and the feeds."""
     rentals = Rentals.from_folder(spark, data_dir)

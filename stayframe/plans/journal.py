@@ -23,7 +23,7 @@ class Journal:
     def __init__(self, folder: Folder, inputs: dict):
         self._folder = folder
         self._inputs = inputs
-        self.run = max(map(int, folder.children("runs")), default=0) + 1
+        self.run = last_run(folder) + 1
         folder.create_json(f"{_run_folder(self.run)}/inputs.json", inputs)
 
     def record(self, outcome: Outcome) -> None:
@@ -51,5 +51,10 @@ class Journal:
         return outcomes
 
 
+def last_run(folder: Folder) -> int:
+    """The number of the latest run that was started in a warehouse folder, 0 if none was."""
+    return max(map(int, folder.children("runs")), default=0)
+
+
 def _run_folder(run: int) -> str:
     return f"runs/{run:06d}"

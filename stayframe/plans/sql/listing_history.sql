@@ -3,7 +3,10 @@
 WITH daily AS (
     SELECT DISTINCT ON (id, loaded_at::DATE)
         id AS listing_id, neighborhood, amount AS baseline_price, loaded_at::DATE AS valid_from
-    FROM (SELECT *, TIMESTAMP '2021-07-12' AS loaded_at FROM listings UNION ALL FROM listing_updates)
+    FROM (
+        SELECT *, TIMESTAMP '2021-07-12' AS loaded_at FROM listings
+        UNION ALL FROM listing_updates
+    )
     LEFT JOIN parsed_prices ON raw_text = price
     WHERE id IS NOT NULL
     ORDER BY loaded_at DESC, neighborhood, amount

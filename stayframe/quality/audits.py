@@ -7,6 +7,7 @@ from stayframe.functions import money
 from stayframe.functions.nights import (
     NIGHT_KEY,
     booked_nights,
+    booked_price,
     is_booked,
     is_dated,
     month,
@@ -16,10 +17,21 @@ from stayframe.functions.nights import (
 from stayframe.functions.parsing import parse_tag_array
 from stayframe.functions.tags import has_tag, tag_set
 from stayframe.models.amenities import FLAGGED_AMENITIES, with_timeline
+from stayframe.models.core import located
+from stayframe.models.staging import parsed_nights
+from stayframe.operators.checks import missing_parents
 from stayframe.operators.copies import count_copies
 from stayframe.operators.graph import connected_components
+from stayframe.operators.joins import join_null_safe, join_summary, prefilter
 from stayframe.operators.ranking import keep_best
 from stayframe.operators.spans import close_spans
+from stayframe.workspace import materialize
+
+
+def prefilter_orphans(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Drop the rows of known listings early, where that is cheap, so they need not be staged."""
+    orphans = missing_parents(rows, listings, "listing_id")
+    return prefilter(rows, orphans, ["listing_id"])
 
 
 def orphan_listings(nights: DataFrame, events: DataFrame, listings: DataFrame) -> DataFrame:
@@ -41,30 +53,19 @@ def orphan_listings(nights: DataFrame, events: DataFrame, listings: DataFrame) -
     )
 
 
-def shared_reservation_nights(nights: DataFrame) -> DataFrame:
-    """The nights whose reservation id several listings use, with its ``first_listing_id``."""
-    booked = nights.where(is_booked())
-    shared = (
-        booked.groupBy("reservation_id")
-        .agg(F.min("listing_id").alias("first_listing_id"), F.max("listing_id").alias("last"))
-        .where("first_listing_id < last")
-    )
-    return booked.join(shared.drop("last"), "reservation_id")
-
-
 def reused_reservations(nights: DataFrame) -> DataFrame:
     """The reservation ids under several listings: copied calendars, and revenue counted twice."""
-    return (
-        shared_reservation_nights(nights)
-        .groupBy("reservation_id")
-        .agg(
-            F.count_distinct("listing_id").alias("listing_count"),
-            F.min("listing_id").alias("first_listing_id"),
-            night_count(),
-            F.count_distinct("date").alias("distinct_dates"),
-            revenue(),
-        )
+    booked = nights.where(is_booked())
+    listings = booked.groupBy("reservation_id").agg(
+        F.count_distinct("listing_id").alias("listing_count"),
+        F.min("listing_id").alias("first_listing_id"),
+        night_count(),
+        revenue(),
     )
+    # Two distinct counts in one aggregate would make Spark triple the rows.
+    dates = booked.groupBy("reservation_id").agg(F.count_distinct("date").alias("distinct_dates"))
+    shared = listings.where("listing_count > 1").join(dates, "reservation_id")
+    return shared.select(*shared.drop("revenue").columns, "revenue")
 
 
 def copied_listings(nights: DataFrame, listing_ids: DataFrame) -> DataFrame:
@@ -73,8 +74,14 @@ def copied_listings(nights: DataFrame, listing_ids: DataFrame) -> DataFrame:
     Each listing is linked to the first listing of a reservation only, which connects the same
     groups as linking all pairs would.
     """
-    links = shared_reservation_nights(nights).select("listing_id", "first_listing_id")
-    groups = connected_components(links.toDF("source", "target"))
+    uses = materialize(nights.where(is_booked()).select("reservation_id", "listing_id").distinct())
+    shared = (
+        uses.groupBy("reservation_id")
+        .agg(F.min("listing_id").alias("target"), F.count("*").alias("listing_count"))
+        .where("listing_count > 1")
+    )
+    links = join_summary(uses, shared, ["reservation_id"]).withColumnRenamed("listing_id", "source")
+    groups = connected_components(links)
     return listing_ids.join(groups, F.col("listing_id") == F.col("node"), "left").select(
         "listing_id",
         F.coalesce("component", "listing_id").alias("group_id"),
@@ -180,14 +187,65 @@ def price_outliers(nights: DataFrame, factor: int = 5) -> DataFrame:
     twice_median = money.addition(F.col("lower"), F.col("upper"))
     too_high = money.multiple(price, 2) > money.multiple(twice_median, factor)
     too_low = money.multiple(price, 2 * factor) < twice_median
-    median = twice_median.cast("double") / 2
-    return (
-        priced.withColumns({"lower": F.min(middle).over(listing), "upper": F.max(middle).over(listing)})
-        .where(too_high | too_low)
-        .select(
-            *NIGHT_KEY, price, median.alias("median_price"), money.ratio(price, median).alias("ratio")
+    median = F.coalesce(twice_median.cast("double"), F.expr("double(lower) + double(upper)")) / 2
+    ratio = money.ratio(price, median)
+    # The ratio decides only for prices so large that their multiples overflow.
+    is_outlier = F.coalesce(too_high | too_low, ~ratio.between(1 / factor, factor))
+    middles = {"lower": F.min(middle).over(listing), "upper": F.max(middle).over(listing)}
+    outliers = priced.withColumns(middles).where(is_outlier)
+    return outliers.select(*NIGHT_KEY, price, median.alias("median_price"), ratio.alias("ratio"))
+
+
+def duplicate_rule_impact(calendar: DataFrame, nights: DataFrame) -> DataFrame:
+    """How much of each month's revenue rests on letting the highest-priced duplicate win.
+
+    ``revenue_low`` and ``revenue_high`` bound what any other choice of rows would give.
+    ``disputed_nights`` have rows that disagree on what was earned, ``double_booked_nights`` rows
+    with different reservations, and ``dropped_bookings`` a booked row that lost to a free one.
+    """
+    earned = F.zeroifnull(booked_price())
+    choices = (
+        parsed_nights(calendar.where("listing_id IS NOT NULL"))
+        .groupBy(*NIGHT_KEY)
+        .agg(
+            F.min(earned).alias("low"),
+            F.max(earned).alias("high"),
+            (F.min("reservation_id") < F.max("reservation_id")).alias("double_booked"),
         )
     )
+    bounds = choices.groupBy(month()).agg(
+        F.count_if(F.col("low") < F.col("high")).alias("disputed_nights"),
+        F.count_if("double_booked").alias("double_booked_nights"),
+        F.count("double_booked").alias("ever_booked"),
+        F.sum("low").alias("revenue_low"),
+        F.sum("high").alias("revenue_high"),
+    )
+    staged = nights.groupBy(month()).agg(booked_nights(), revenue())
+    return join_null_safe(bounds, staged, ["month"], "inner").select(
+        "month",
+        "disputed_nights",
+        "double_booked_nights",
+        (F.col("ever_booked") - F.col("booked_nights")).alias("dropped_bookings"),
+        "revenue_low",
+        "revenue",
+        "revenue_high",
+    )
+
+
+def neighborhood_misspellings(listings: DataFrame) -> DataFrame:
+    """The neighborhood names that differ from a more common one only in case or spacing.
+
+    Reports compare names exactly, so each of these splits off a small neighborhood of its own.
+    """
+    folded = F.lower(F.regexp_replace("neighborhood", r"\p{IsWhite_Space}", ""))
+    spellings = located(listings).groupBy("neighborhood").agg(F.count("*").alias("listing_count"))
+    by_use = Window.partitionBy(folded).orderBy(F.desc("listing_count"), "neighborhood")
+    return spellings.withColumns(
+        {
+            "usual_spelling": F.first("neighborhood").over(by_use),
+            "usual_listing_count": F.first("listing_count").over(by_use),
+        }
+    ).where("neighborhood != usual_spelling")
 
 
 def event_spans(events: DataFrame) -> DataFrame:

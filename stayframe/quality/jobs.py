@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayframe.frames import as_result, labelled_union
 from stayframe.functions.nights import NIGHT_KEY
 from stayframe.functions.parsing import parse_flag, parse_money, parse_tag_array
 from stayframe.models.rentals import Rentals
 from stayframe.models.warehouse import Warehouse
-from stayframe.operators import checks
+from stayframe.operators import checks, sketches
 from stayframe.operators.spans import span_conflicts
-from stayframe.quality import audits, profiles, reconciliation
+from stayframe.quality import audits, reconciliation
 from stayframe.quality.suite import CHECKS, PRICE_RULE, ROOM_TYPES, run_checks
 from stayframe.sources.feeds import Feeds
-from stayframe.sources.frames import as_result, labelled_union
 from stayframe.sources.schemas import SOURCES
-from stayframe.sources.workspace import materialize
+from stayframe.workspace import materialize
 
+_READ_BY_MANY_CHECKS = ("staged_calendar", "amenity_history", "amenity_timeline", "longest_stay")
 _LISTING_FEEDS = ("listings", "listing_updates")
 _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "amenity_updates")
 
@@ -23,9 +24,7 @@ _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "ameni
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the sources and the ten relations, counted and graded."""
     rentals = Rentals.from_folder(spark, data_dir)
-    for name in ("staged_calendar", "amenity_history", "amenity_timeline"):
-        rentals.use(name, materialize(rentals[name]))
-    for name in ("monthly_revenue_by_amenity", "neighborhood_price_change", "longest_stay"):
+    for name in _READ_BY_MANY_CHECKS:
         rentals.use(name, materialize(rentals[name]))
     return run_checks(rentals)
 
@@ -80,6 +79,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing ids without a listing record, in every relation that is checked for them."""
     rentals = Rentals.from_folder(spark, data_dir)
+    rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
     rentals.use("staged_calendar", materialize(rentals.staged_calendar))
     orphans = {
         name: check.violations(rentals[name], rentals).withColumn("severity", F.lit(check.severity))
@@ -144,6 +144,7 @@ def calendar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with activity but no record, and the revenue that hangs on them."""
     rentals = Rentals.from_folder(spark, data_dir)
+    rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
     nights, events = rentals.staged_calendar, rentals.staged_changelog
     return as_result(audits.orphan_listings(nights, events, rentals.staged_listings))
 
@@ -187,17 +188,28 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(audits.price_outliers(Rentals.from_folder(spark, data_dir).staged_calendar))
 
 
+def duplicate_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's revenue depends on which duplicate of a night is kept."""
+    rentals = Rentals.from_folder(spark, data_dir)
+    return as_result(audits.duplicate_rule_impact(rentals.calendar, rentals.staged_calendar))
+
+
+def neighborhood_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings that split a neighborhood in the reports."""
+    return audits.neighborhood_misspellings(Rentals.from_folder(spark, data_dir).staged_listings)
+
+
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, nulls and estimated distinct values of every source column."""
     feeds = Feeds(spark, data_dir)
-    columns = {feed: profiles.column_profile(feeds.read(feed)) for feed in SOURCES}
+    columns = {feed: sketches.column_profile(feeds.read(feed)) for feed in SOURCES}
     return labelled_union("source", columns)
 
 
 def approx_heavy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that send half a percent or more of a feed's rows."""
     feeds = Feeds(spark, data_dir)
-    heavy = {feed: profiles.heavy_keys(feeds.read(feed), "listing_id") for feed in _ACTIVITY_FEEDS}
+    heavy = {feed: sketches.heavy_keys(feeds.read(feed), "listing_id") for feed in _ACTIVITY_FEEDS}
     return labelled_union("source", heavy)
 
 

@@ -33,7 +33,7 @@ def quarantined_rows(calendar: DataFrame) -> DataFrame:
     judged = variants.join(winners.select("raw", F.lit(True).alias("won")), "raw", "left")
 
     no_listing = F.when(F.col("listing_id").isNull(), "no_listing")
-    first_reason = no_listing.when(F.col("won").isNull(), "outranked").when(_is_failing(), "failing")
+    first_reason = no_listing.when(F.isnull("won"), "outranked").when(_is_failing(), "failing")
     first_copy = F.struct(first_reason.alias("reason"), F.lit(1).alias("copies"))
     further_copies = F.struct(
         no_listing.otherwise("repeat").alias("reason"), (F.col("copies") - 1).alias("copies")

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.frames import union_all
 from stayframe.models.rentals import Rentals
 from stayframe.operators import checks
 from stayframe.operators.spans import span_conflicts
-from stayframe.sources.frames import union_all
 
 
 @dataclass(frozen=True)

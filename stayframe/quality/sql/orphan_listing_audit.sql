@@ -9,6 +9,9 @@ SELECT
     min(date) AS first_date,
     max(date) AS last_date,
     count(is_edit) AS change_events
-FROM (FROM staged_calendar UNION ALL BY NAME SELECT listing_id, true AS is_edit FROM staged_changelog)
+FROM (
+    FROM staged_calendar
+    UNION ALL BY NAME SELECT listing_id, true AS is_edit FROM staged_changelog
+)
 ANTI JOIN staged_listings USING (listing_id)
 GROUP BY listing_id

@@ -74,7 +74,8 @@ WITH nulls AS (
     FROM nulls
     WHERE relation IN ('staged_calendar', 'staged_changelog', 'daily_fact', 'longest_stay')
     UNION ALL
-    SELECT unnest(['staged_listings', 'listing_dimension']), 'accepted_values', 'room_type', count(*)
+    SELECT
+        unnest(['staged_listings', 'listing_dimension']), 'accepted_values', 'room_type', count(*)
     FROM check_accepted_values
     WHERE relation = 'listings'
     UNION ALL

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stayframe.frames import labelled_union
 from stayframe.models.rentals import Rentals
 from stayframe.quality.rules import (
     accepted_values,
@@ -12,7 +13,6 @@ from stayframe.quality.rules import (
     relationships,
     unique,
 )
-from stayframe.sources.frames import labelled_union
 
 # The room types that a listing may have.
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A calendar row compresses to a few bytes, so the default 4 MB floor leaves cores idle.
     "spark.sql.files.openCostInBytes": "256k",
+    # Let jobs and micro-batches reuse generated code, which the JVM has already optimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

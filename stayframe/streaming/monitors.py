@@ -1,5 +1,7 @@
 """Streams that watch the feeds: booking changes, hourly grades and bursts of edits."""
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +25,7 @@ _FEED_ERRORS = {
     "null_prices": "price IS NULL",
     "negative_prices": f"NOT ({PRICE_RULE})",
 }
+_COUNTERS = ("row_count", *_FEED_ERRORS, "orphan_rows")
 
 
 def booking_changes_table(warehouse: Warehouse) -> StoredTable:
@@ -83,27 +86,47 @@ def keep_feed_grades(
 ) -> DataStreamWriter:
     """Count the flawed updates of each hour of loading, and grade it pass, warn or error.
 
-    The stream's state is one row of counters per hour. ``listings`` are the staged listings.
+    ``listings`` are the staged listings. The table notes the last batch that it counted, so a
+    repeated batch adds nothing. It therefore belongs to one checkpoint folder.
     """
+    grades = feed_grades_table(warehouse)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts = _flaw_counts(batch, listings)
+        if grades.exists():
+            stored = grades.read()
+            if not stored.where(F.col("_batch") == batch_id).isEmpty():
+                return
+            counts = counts.unionByName(stored.select(*counts.columns))
+        grades.replace(_graded(counts).withColumn("_batch", F.lit(batch_id).cast("long")))
+
+    return calendar_updates.writeStream.foreachBatch(apply)
+
+
+def _flaw_counts(updates: DataFrame, listings: DataFrame) -> DataFrame:
+    """The counters per hour and listing. Counting first brings a flood to the join as one row."""
+    hour = F.window("loaded_at", "1 hour").start.alias("hour_start")
+    counts = updates.groupBy(hour, "listing_id").agg(
+        F.count("*").alias("row_count"),
+        *[F.count_if(F.expr(flaw)).alias(name) for name, flaw in _FEED_ERRORS.items()],
+    )
     known = listings.select("listing_id", F.lit(True).alias("is_known")).distinct()
     is_orphan = F.col("listing_id").isNotNull() & F.col("is_known").isNull()
-    hours = (
-        calendar_updates.join(known, "listing_id", "left")
-        .groupBy(F.window("loaded_at", "1 hour").start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(F.expr(flaw)).alias(name) for name, flaw in _FEED_ERRORS.items()],
-            F.count_if(is_orphan).alias("orphan_rows"),
-        )
+    return (
+        counts.join(known, "listing_id", "left")
+        .withColumn("orphan_rows", F.when(is_orphan, F.col("row_count")).otherwise(0))
+        .select("hour_start", *_COUNTERS)
     )
+
+
+def _graded(counts: DataFrame) -> DataFrame:
     status = (
         F.when(F.greatest(*_FEED_ERRORS) > 0, "error")
         .when(F.col("orphan_rows") > 0, "warn")
         .otherwise("pass")
     )
-    grades = feed_grades_table(warehouse)
-    writer = hours.withColumn("status", status).writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, _: grades.merge(batch))
+    hours = counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _COUNTERS])
+    return hours.withColumn("status", status)
 
 
 def keep_edit_sessions(
@@ -132,12 +155,14 @@ def edit_sessions(edits: DataFrame, pause_minutes: int) -> DataFrame:
     a listing that floods the log brings one row per slot to the window.
     """
     slots = edits.groupBy("listing_id", time_slot("change_at", pause_minutes).alias("slot")).agg(
-        F.min("change_at").alias("first"), F.max("change_at").alias("last"), F.count("*").alias("edits")
+        F.min("change_at").alias("first"),
+        F.max("change_at").alias("last"),
+        F.count("*").alias("edits"),
     )
     in_order = Window.partitionBy("listing_id").orderBy("slot")
-    pause = F.timestamp_diff("microsecond", F.lag("last").over(in_order), "first")
+    pause = F.col("first") - F.lag("last").over(in_order)
     return (
-        slots.withColumn("resumes", pause > pause_minutes * 60_000_000)
+        slots.withColumn("resumes", pause > datetime.timedelta(minutes=pause_minutes))
         .withColumn("session", F.count_if("resumes").over(in_order))
         .groupBy("listing_id", "session")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayframe.frames import union_all
 from stayframe.functions.nights import NIGHT_KEY, month
 from stayframe.models.core import daily_fact
 from stayframe.models.reports import earning_nights, longest_stay, with_monthly_share
@@ -11,7 +12,6 @@ from stayframe.models.staging import best_night_first, parsed_nights
 from stayframe.models.warehouse import Warehouse
 from stayframe.operators.joins import matching
 from stayframe.plans.merges import merge_calendar_updates, stored_rivals, winning_rows
-from stayframe.sources.frames import union_all
 from stayframe.sources.tables import StoredTable
 
 # With its counts, a segment can tell when it has lost its last night or its last price.

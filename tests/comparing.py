@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stayframe import plain_sql
 from stayframe.sources.schemas import SCHEMAS
 
 
@@ -18,6 +19,11 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(query))
 
 
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    """What the library's plain SQL statement of that name gives."""
+    return run_sql(plain_sql.statement(name), data_dir)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -38,8 +44,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    for found, wanted in zip(_surplus(actual, expected), _surplus(expected, actual), strict=True):
+        assert all(map(_close, found, wanted)), f"{found} != {wanted}"
+
+
+def _surplus(rows: pa.Table, others: pa.Table) -> list[tuple]:
+    """The rows that are left once every exact match in ``others`` has taken one away."""
+    with duckdb.connect() as database:
+        database.register("these", rows)
+        database.register("those", others)
+        return rows_of(pa.table(database.sql("FROM these EXCEPT ALL FROM those")))
 
 
 def _types(table: pa.Table) -> list[str]:
