@@ -137,10 +137,13 @@ def chained_stays(fact: DataFrame, needs: Sequence[str] = RENTER_NEEDS) -> DataF
         F.greatest("minimum_nights", F.lit(1)).alias("shortest"),
         F.col("possible_stay_length").alias("longest"),
     )
+    single_booking = F.max(F.when(F.col("bookable"), F.col("possible_stay_length")))
     runs = (
         possible_stays(suitable_nights(fact, needs))
         .groupBy("listing_id", "run_end")
-        .agg(F.sort_array(F.collect_list(start)).alias("starts"))
+        .agg(F.sort_array(F.collect_list(start)).alias("starts"), single_booking.alias("single"))
+        .withColumn("to_beat", F.max("single").over(Window.partitionBy("listing_id")))
+        .where(F.size("starts") >= F.col("to_beat"))
     )
     past_the_end = F.array(_chain(F.lit(0), F.lit(0)))
     best_chains = F.aggregate("starts", past_the_end, _add_earlier_start)

@@ -1,5 +1,10 @@
-"""Market segments: k-means over the common amenities that listings offer."""
+"""Market segments: clusters of listings by the common amenities that they offer."""
 
+import itertools
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -8,15 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.analytics.amenities import baseline_sets
+from stayframe.frames import small_frame
+
+_CLUSTERS_PER_SEGMENT = 4
+
+
+@dataclass(frozen=True, eq=False)
+class _Group:
+    clusters: list[int]
+    size: int
+    mean: np.ndarray
+
+    def cost_of_joining(self, other: Self) -> float:
+        """How much the sum of squared distances would grow."""
+        weight = self.size * other.size / (self.size + other.size)
+        return weight * np.sum((self.mean - other.mean) ** 2)
+
+    def joined(self, other: Self) -> Self:
+        size = self.size + other.size
+        mean = (self.size * self.mean + other.size * other.mean) / size
+        return _Group(self.clusters + other.clusters, size, mean)
 
 
 def segment_listings(
     listings: DataFrame, segments: int = 6, min_share: float = 0.05, seed: int = 1
 ) -> DataFrame:
-    """Give each staged listing with a readable amenity list a ``segment``.
+    """Give each staged listing with a readable amenity list a ``segment``; 0 is the largest.
 
     A listing is a vector of 0 and 1 over the amenities that at least ``min_share`` of the
     listings hold. ``squared_distance`` is its distance from the mean of its segment.
+
+    With one center per segment, k-means often splits one segment and lumps two others together.
+    So it runs once with surplus centers, and Ward's method joins the closest clusters.
     """
     sets = baseline_sets(listings)
     common = _common_amenities(sets, min_share)
@@ -25,15 +53,22 @@ def segment_listings(
         return sets.select("listing_id").withColumns(alike)
 
     vectors = CountVectorizerModel.from_vocabulary(common, "amenities", "features").transform(sets)
-    kmeans = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
-    assigned = kmeans.fit(vectors).transform(vectors)
+    kmeans = KMeans(k=segments * _CLUSTERS_PER_SEGMENT, maxIter=8, seed=seed)
+    clustered = kmeans.setPredictionCol("cluster").fit(vectors).transform(vectors)
+    summaries = clustered.groupBy("cluster").agg(F.count("*"), Summarizer.mean(F.col("features")))
+    groups = [_Group([n], size, mean.toArray()) for n, size, mean in sorted(summaries.collect())]
 
-    # The fitted centers lag one step behind the assignment, so the means are taken anew.
-    means = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features")).alias("mean"))
-    offsets = F.zip_with(vector_to_array("features"), vector_to_array("mean"), lambda x, m: x - m)
+    assignments = [
+        (cluster, segment, group.mean.tolist())
+        for segment, group in enumerate(_join_closest(groups, segments))
+        for cluster in group.clusters
+    ]
+    schema = "cluster int, segment bigint, mean array<double>"
+    lookup = F.broadcast(small_frame(listings.sparkSession, assignments, schema))
+    offsets = F.zip_with(vector_to_array("features"), "mean", lambda value, mean: value - mean)
     squared_distance = F.aggregate(offsets, F.lit(0.0), lambda total, step: total + step * step)
-    return assigned.join(F.broadcast(means), "segment").select(
-        "listing_id", F.col("segment").cast("long"), squared_distance.alias("squared_distance")
+    return clustered.join(lookup, "cluster").select(
+        "listing_id", "segment", squared_distance.alias("squared_distance")
     )
 
 
@@ -42,3 +77,10 @@ def _common_amenities(sets: DataFrame, min_share: float) -> list[str]:
     counts = sets.select(F.explode("amenities").alias("amenity")).groupBy("amenity").count()
     common = counts.where(F.try_divide("count", F.lit(sets.count())) >= min_share)
     return sorted(row.amenity for row in common.collect())
+
+
+def _join_closest(groups: list[_Group], wanted: int) -> list[_Group]:
+    while len(groups) > wanted:
+        pair = min(itertools.combinations(groups, 2), key=lambda two: _Group.cost_of_joining(*two))
+        groups = [group for group in groups if group not in pair] + [_Group.joined(*pair)]
+    return sorted(groups, key=lambda group: -group.size)

@@ -10,6 +10,7 @@ from stayframe.models.descriptions import describe_columns
 from stayframe.models.relations import RELATIONS, Relation
 from stayframe.models.rentals import Rentals
 from stayframe.sources import catalog
+from stayframe.sources.feeds import Feeds
 from stayframe.sources.files import Folder
 from stayframe.sources.tables import StoredTable
 from stayframe.workspace import scratch_folder
@@ -50,6 +51,13 @@ class Warehouse:
             table.replace(rentals[name])
             rentals.use(name, table.read())
 
+    def publish(self, name: str, feeds: Feeds) -> DataFrame:
+        """Publish a relation as it is declared: its stored table, or a view of its source."""
+        if not RELATIONS[name].view:
+            return self.publish_table(name)
+        (parent,) = RELATIONS[name].depends_on
+        return self.publish_view(name, None if parent in RELATIONS else feeds.subquery(parent))
+
     def publish_table(self, name: str) -> DataFrame:
         """Show the stored table's current rows in the catalog, and read them from there."""
         relation, table = RELATIONS[name], self.table(name)

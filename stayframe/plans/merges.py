@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayframe.models import core, staging
 from stayframe.models.amenities import amenity_history
-from stayframe.operators.joins import join_null_safe, matching
+from stayframe.operators.joins import join_null_safe
 from stayframe.operators.ranking import keep_best
 from stayframe.plans.deliveries import delivered_nights, latest_night_first, latest_record_first
 from stayframe.sources.schemas import LISTINGS
@@ -20,7 +20,7 @@ from stayframe.sources.tables import StoredTable
 
 def stored_rivals(table: StoredTable, incoming: DataFrame) -> DataFrame:
     """The stored rows that share a key with an incoming row."""
-    return matching(table.read(), incoming, table.key) if table.exists() else incoming.limit(0)
+    return table.matching(incoming) if table.exists() else incoming.limit(0)
 
 
 def winning_rows(
@@ -34,9 +34,9 @@ def winning_rows(
     return winners.where("_incoming").select(*incoming.columns)
 
 
-def merge_best(table: StoredTable, incoming: DataFrame, order: Sequence[Column]) -> None:
-    """Keep in the table, per key, the first in ``order`` of all rows seen so far."""
-    table.merge(winning_rows(incoming, stored_rivals(table, incoming), table.key, order))
+def merge_best(table: StoredTable, incoming: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Keep, per key, the first in ``order`` of all rows seen so far. Returns the new winners."""
+    return table.merge(winning_rows(incoming, stored_rivals(table, incoming), table.key, order))
 
 
 def merge_calendar_updates(nights: StoredTable, calendar_updates: DataFrame) -> None:
@@ -68,7 +68,7 @@ def merge_amenity_events(history: StoredTable, amenity_events: DataFrame) -> Non
     """
     events = staging.staged_changelog(amenity_events)
     if history.exists():
-        spans = matching(history.read(), events, ["listing_id"])
+        spans = history.matching(events, ["listing_id"])
         events = events.unionByName(spans.select("listing_id", "_event.*"))
     history.merge(amenity_history(events))
 

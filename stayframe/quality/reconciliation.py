@@ -9,6 +9,7 @@ from stayframe.operators.copies import count_copies, expand_copies
 from stayframe.operators.joins import matching
 from stayframe.operators.ranking import keep_best
 from stayframe.quality.suite import PRICE_RULE
+from stayframe.workspace import materialize
 
 REASONS = ("no_listing", "repeat", "outranked", "failing")
 
@@ -27,7 +28,7 @@ def quarantined_rows(calendar: DataFrame) -> DataFrame:
         .agg(((F.count("*") > 1) | F.bool_or(_is_failing())).alias("suspect"))
         .where("suspect OR listing_id IS NULL")
     )
-    suspects = count_copies(matching(calendar, suspect_nights, NIGHT_KEY))
+    suspects = materialize(count_copies(matching(calendar, suspect_nights, NIGHT_KEY)))
     variants = parsed_nights(suspects.withColumn("raw", F.struct(*calendar.columns)))
     winners = keep_best(variants, NIGHT_KEY, [*best_night_first(), F.asc("raw")])
     judged = variants.join(winners.select("raw", F.lit(True).alias("won")), "raw", "left")

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A calendar row compresses to a few bytes, so the default 4 MB floor leaves cores idle.
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason, file sizes understate what a broadcast would hold in memory.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # One sketch per neighborhood and month fits in a task; beyond this Spark sorts the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Let jobs and micro-batches reuse generated code, which the JVM has already optimized.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

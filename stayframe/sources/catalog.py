@@ -57,7 +57,9 @@ def publish_view(
     temporary: bool = False,
 ) -> None:
     """Create or replace a view, which runs ``query`` anew on every read."""
-    definitions = ", ".join(f"`{name}` COMMENT {_quoted(text)}" for name, text in columns.items())
+    definitions = ", ".join(
+        f"`{column}` COMMENT {_quoted(text)}" for column, text in columns.items()
+    )
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     spark.sql(
         f"CREATE OR REPLACE {kind} {name} ({definitions}) COMMENT {_quoted(description)} AS {query}"

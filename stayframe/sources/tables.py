@@ -5,19 +5,21 @@ no ``MERGE``. So each write goes to a new folder, and a small numbered file then
 folders that make up the table. A write that stops halfway is never named and never read.
 """
 
+import bisect
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from stayframe.operators.joins import join_null_safe
+from stayframe.operators.joins import join_null_safe, matching
 from stayframe.operators.ranking import keep_best
 from stayframe.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MERGE_COLUMNS = (StructField("_version", LongType()), StructField("_deleted", BooleanType()))
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,9 @@ class _Version:
     folders: list[str]
     merges: list[str]
 
+    def columns(self, *further: StructField) -> StructType:
+        return StructType([*StructType.fromJson(self.schema), *further])
+
 
 class StoredTable:
     """A table at ``path``, for one writer at a time and any number of readers.
@@ -53,26 +58,44 @@ class StoredTable:
         self.max_pending_merges = max_pending_merges
 
     def version(self) -> int:
-        """How many writes have completed."""
-        names = self.folder.children("versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """How many writes have completed. Bisection stays quick after years of micro-batches."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version() > 0
+        return self.folder.exists(_version_file(1))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not disturb the returned DataFrame."""
         current = self._current()
-        schema = StructType.fromJson(current.schema)
-        rows = self._scan(schema, current.folders)
+        rows = self._scan(current.columns(), current.folders)
         if not current.merges:
             return rows
-        merge_schema = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-        merged = self._scan(merge_schema, current.merges)
-        latest = keep_best(merged, self.key, [F.desc("_version"), F.asc("_deleted")])
+        merged = self._scan(current.columns(*_MERGE_COLUMNS), current.merges)
         untouched = join_null_safe(rows, merged.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(latest.where(~F.col("_deleted")).select(*schema.names))
+        return untouched.unionByName(self._latest(merged))
+
+    def look_up(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``select(self.read())``, for a ``select`` that picks rows by their key columns alone.
+
+        Pending merges are resolved among the picked rows only, which spares the large join.
+        """
+        current = self._current()
+        if not current.merges:
+            return select(self.read())
+        rows = self._scan(current.columns(*_MERGE_COLUMNS), current.folders + current.merges)
+        return self._latest(select(rows))
+
+    def matching(self, others: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or the given part of it, occurs in ``others``."""
+        return self.look_up(lambda rows: matching(rows, others, keys or self.key))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -87,19 +110,22 @@ class StoredTable:
         fresh = self._write_arranged(rows.where(F.col(self.partition_by) >= first))
         self._commit(_Version(current.number + 1, current.schema, kept + fresh, []))
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``deletes``, then insert or overwrite ``upserts`` by key.
 
         Only these rows are written, and readers lay them over the rest. After
         ``max_pending_merges`` the table is rewritten. New columns are null in older rows.
+        Returns the upserts as stored, so that using them again recomputes nothing.
         """
+        if self.partition_by:
+            raise ValueError("a partitioned table changes by whole partitions, not by merges")
         if not self.exists():
             self.replace(upserts)
-            return
+            return self.read()
+        if len(self._current().merges) >= self.max_pending_merges:
+            self.compact()
         current = self._current()
         number = current.number + 1
-        schema = StructType.fromJson(current.schema)
-        added = [field for field in upserts.schema if field.name not in schema.names]
 
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
@@ -109,10 +135,11 @@ class StoredTable:
         changes = changes.withColumn("_version", F.lit(number).cast("long"))
         changes.write.parquet(self.folder.path(name))
 
-        widened = StructType([*schema, *added]).jsonValue()
-        self._commit(_Version(number, widened, current.folders, [*current.merges, name]))
-        if len(current.merges) >= self.max_pending_merges:
-            self.compact()
+        known = current.columns().names
+        widened = current.columns(*[field for field in upserts.schema if field.name not in known])
+        merges = [*current.merges, name]
+        self._commit(_Version(number, widened.jsonValue(), current.folders, merges))
+        return self._scan(changes.schema, [name]).where("NOT _deleted").select(*upserts.columns)
 
     def compact(self) -> None:
         """Rewrite the table with its pending merges folded in."""
@@ -153,6 +180,10 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path("data"))
         return reader.parquet(*map(self.folder.path, folders)).select(*schema.names)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = keep_best(rows, self.key, [F.desc_nulls_last("_version"), F.asc("_deleted")])
+        return latest.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+
     def _current(self) -> _Version:
         number = self.version()
         if not number:

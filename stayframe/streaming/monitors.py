@@ -56,7 +56,7 @@ def keep_booking_changes(
 
     def apply(batch: DataFrame, _: int) -> None:
         merge_best(versions, batch, best_night_first())
-        touched = matching(versions.read(), batch, NIGHT_KEY)
+        touched = versions.matching(batch, NIGHT_KEY)
         changes.merge(booking_changes(touched, matching(nights, batch, NIGHT_KEY)), deletes=touched)
 
     return delivered_nights(calendar_updates).writeStream.foreachBatch(apply)
@@ -141,8 +141,8 @@ def keep_edit_sessions(
 
     def apply(batch: DataFrame, _: int) -> None:
         seen.merge(batch.distinct())
-        fresh = edit_sessions(matching(seen.read(), batch, ["listing_id"]), pause_minutes)
-        stale = matching(sessions.read(), batch, ["listing_id"]) if sessions.exists() else None
+        fresh = edit_sessions(seen.matching(batch, ["listing_id"]), pause_minutes)
+        stale = sessions.matching(batch, ["listing_id"]) if sessions.exists() else None
         sessions.merge(fresh, deletes=stale)
 
     return edits.writeStream.foreachBatch(apply)

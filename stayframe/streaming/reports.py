@@ -11,8 +11,9 @@ from stayframe.models.reports import earning_nights, longest_stay, with_monthly_
 from stayframe.models.staging import best_night_first, parsed_nights
 from stayframe.models.warehouse import Warehouse
 from stayframe.operators.joins import matching
-from stayframe.plans.merges import merge_calendar_updates, stored_rivals, winning_rows
+from stayframe.plans.merges import merge_best, merge_calendar_updates, winning_rows
 from stayframe.sources.tables import StoredTable
+from stayframe.workspace import materialize
 
 # With its counts, a segment can tell when it has lost its last night or its last price.
 _ENTRY = ("month", "has_ac", "total_revenue", "_nights", "_priced_nights")
@@ -30,17 +31,15 @@ def keep_monthly_revenue(
     report = warehouse.table("monthly_revenue_by_amenity")
 
     def apply(batch: DataFrame, _: int) -> None:
-        rivals = stored_rivals(nights, batch)
-        winners = winning_rows(batch, rivals, NIGHT_KEY, best_night_first()).persist()
-        entries = [_entries(winners, timeline)]
         if nights.exists():
-            entries.append(_reversed(_entries(matching(rivals, winners, NIGHT_KEY), timeline)))
-            entries.append(_opening_balance(report, nights, timeline))
-        try:
-            nights.merge(winners)
-            report.replace(_as_report(union_all(entries), nights.version()))
-        finally:
-            winners.unpersist()
+            rivals = materialize(nights.matching(batch))
+            opening = _opening_balance(report, nights, timeline)
+            winners = nights.merge(winning_rows(batch, rivals, NIGHT_KEY, best_night_first()))
+            displaced = _entries(matching(rivals, winners, NIGHT_KEY), timeline)
+            entries = union_all([opening, _entries(winners, timeline), _reversed(displaced)])
+        else:
+            entries = _entries(merge_best(nights, batch, best_night_first()), timeline)
+        report.replace(_as_report(entries, nights.version()))
 
     return parsed_nights(calendar.where("listing_id IS NOT NULL")).writeStream.foreachBatch(apply)
 

@@ -76,7 +76,7 @@ def test_applying_deliveries_equals_a_rebuild(spark, messy, warehouse):
     tables = [name for name, relation in RELATIONS.items() if not relation.view]
     warehouse.store(messy, *tables)
     update.apply_deliveries(messy, warehouse)
-    update.republish(warehouse)
+    update.republish(warehouse, messy.feeds)
 
     rebuilt = UpdatedRentals(messy.feeds)
     for name in [*tables, "listing_dimension"]:

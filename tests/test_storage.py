@@ -90,10 +90,12 @@ def test_merges_overlay_the_table_until_it_is_compacted(table, pairs):
     table.merge(pairs((3, "c")).withColumn("note", F.lit("back")), deletes=pairs((4, None)))
     expected = [(None, "b", None), (1, "a", None), (2, "b", None), (3, "c", "back")]
     assert rows_of(table.read()) == expected
+    assert rows_of(table.matching(pairs((None, ""), (1, ""), (4, "")))) == expected[:2]
     assert base_files < set(table.read().inputFiles())
 
     table.merge(pairs())
-    assert rows_of(table.spark.read.parquet(table.location())) == expected
+    assert rows_of(table.read()) == expected
+    assert base_files.isdisjoint(table.read().inputFiles())
 
 
 def test_replacing_partitions_also_drops_those_left_without_rows(spark, tmp_path, pairs):
