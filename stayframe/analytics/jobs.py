@@ -1,81 +1,80 @@
-"""Jobs that answer one question each from the feeds in ``data_dir``."""
+"""Jobs that answer one question each from the feeds or built warehouse in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.analytics import amenities, occupancy, pricing, stays
 from stayframe.analytics.price_index import matched_price_index
 from stayframe.frames import as_result
-from stayframe.models.rentals import Rentals
-from stayframe.models.warehouse import Warehouse
+from stayframe.models.warehouse import Warehouse, open_rentals
 
 
 def date_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's runs of consecutive booked, open, blocked or unknown nights."""
-    return stays.state_runs(Rentals.from_folder(spark, data_dir).staged_calendar)
+    return stays.state_runs(open_rentals(spark, data_dir).staged_calendar)
 
 
 def reservation_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations, with check-in, check-out, length and revenue."""
-    return as_result(stays.reservations(Rentals.from_folder(spark, data_dir).staged_calendar))
+    return as_result(stays.reservations(open_rentals(spark, data_dir).staged_calendar))
 
 
 def stay_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a renter who needs a lockbox and a first aid kit could stay, per check-in night."""
-    return stays.stay_options(Rentals.from_folder(spark, data_dir).daily_fact)
+    return stays.stay_options(open_rentals(spark, data_dir).daily_fact)
 
 
 def longest_stay_by_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's longest bookable stay, for every amenity that a renter might insist on."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return stays.longest_stay_by_amenity(rentals.staged_calendar, rentals.amenity_timeline)
 
 
 def cheapest_week_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's five cheapest listings for a week with a lockbox and a first aid kit."""
-    return as_result(stays.cheapest_stays(Rentals.from_folder(spark, data_dir).daily_fact))
+    return as_result(stays.cheapest_stays(open_rentals(spark, data_dir).daily_fact))
 
 
 def unbookable_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What night limits cost: the open nights that cannot be booked, per listing and month."""
-    return as_result(stays.unbookable_nights(Rentals.from_folder(spark, data_dir).staged_calendar))
+    return as_result(stays.unbookable_nights(open_rentals(spark, data_dir).staged_calendar))
 
 
 def chained_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest stay with a lockbox and a first aid kit, over back-to-back bookings."""
-    return stays.chained_stays(Rentals.from_folder(spark, data_dir).daily_fact)
+    return stays.chained_stays(open_rentals(spark, data_dir).daily_fact)
 
 
 def amenity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which amenity each listing gained or lost on which day."""
-    return amenities.amenity_changes(Rentals.from_folder(spark, data_dir).amenity_timeline)
+    return amenities.amenity_changes(open_rentals(spark, data_dir).amenity_timeline)
 
 
 def amenity_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which the change log shows a listing with each amenity."""
-    history = Rentals.from_folder(spark, data_dir).amenity_history
+    history = open_rentals(spark, data_dir).amenity_history
     return amenities.amenity_periods(history.where("valid_from IS NOT NULL"))
 
 
 def revenue_by_every_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's revenue that was earned on nights with each amenity."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     nights, timeline = rentals.staged_calendar, rentals.amenity_timeline
     return as_result(amenities.revenue_by_amenity(nights, timeline))
 
 
 def amenity_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each amenity is offered, per neighborhood and month."""
-    return amenities.amenity_adoption(Rentals.from_folder(spark, data_dir).daily_fact)
+    return amenities.amenity_adoption(open_rentals(spark, data_dir).daily_fact)
 
 
 def frequent_amenity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of up to four amenities that at least a tenth of the listings offer."""
-    return amenities.frequent_amenity_sets(Rentals.from_folder(spark, data_dir).staged_listings)
+    return amenities.frequent_amenity_sets(open_rentals(spark, data_dir).staged_listings)
 
 
 def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five comparable listings for each listing, by shared amenities."""
-    return amenities.similar_listings(Rentals.from_folder(spark, data_dir).staged_listings)
+    return amenities.similar_listings(open_rentals(spark, data_dir).staged_listings)
 
 
 def occupancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def occupancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's occupancy and revenue over the trailing 28 days, for every night."""
-    nights = Rentals.from_folder(spark, data_dir).staged_calendar
+    nights = open_rentals(spark, data_dir).staged_calendar
     return as_result(occupancy.rolling_occupancy(nights))
 
 
@@ -113,7 +112,7 @@ def approx_distinct_reservations(spark: SparkSession, data_dir: str) -> DataFram
 
 def price_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar as spans of constant price and night limits."""
-    return as_result(pricing.price_spans(Rentals.from_folder(spark, data_dir).staged_calendar))
+    return as_result(pricing.price_spans(open_rentals(spark, data_dir).staged_calendar))
 
 
 def join_matched_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ac_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and bookings in the four weeks around a gain or loss of air conditioning."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return pricing.before_and_after_switch(rentals.staged_calendar, rentals.amenity_timeline)
 
 
@@ -143,5 +142,5 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nights_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return rentals.staged_calendar, rentals.staged_listings

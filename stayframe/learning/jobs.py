@@ -1,4 +1,7 @@
-"""Jobs that learn from the feeds in ``data_dir``. Predictions come beside held-out truth."""
+"""Jobs that learn from the feeds or built warehouse in ``data_dir``.
+
+Predictions come beside the held-out truth, so each result shows how good its model is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,9 @@ from stayframe.learning.bookings import BookingModel
 from stayframe.learning.orphan_match import match_orphans
 from stayframe.learning.seasons import split_last_days
 from stayframe.learning.segments import segment_listings
-from stayframe.models.rentals import Rentals
+from stayframe.models.core import located
+from stayframe.models.warehouse import open_rentals
+from stayframe.plans.deliveries import UpdatedRentals
 from stayframe.quality.audits import prefilter_orphans
 from stayframe.workspace import materialize, scratch_folder
 
@@ -21,7 +26,7 @@ def price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     The model is stored in ``model_dir``, a new folder, from which ``PipelineModel`` loads it.
     """
     split = F.when(F.col("listing_id") % 5 == 0, "test").otherwise("train")
-    listings = Rentals.from_folder(spark, data_dir).staged_listings.withColumn("split", split)
+    listings = open_rentals(spark, data_dir).staged_listings.withColumn("split", split)
     model = prices.train_price_model(listings.where("split = 'train'"))
     model.save(model_dir or scratch_folder(spark))
     scored = prices.predict_prices(model, listings.where("listing_price > 0"))
@@ -33,7 +38,7 @@ def booking_model(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
     The model is stored in ``model_dir``, a new folder, from which ``BookingModel`` loads it.
     """
-    nights = Rentals.from_folder(spark, data_dir).staged_calendar
+    nights = open_rentals(spark, data_dir).staged_calendar
     past, recent = split_last_days(materialize(nights.select(*NIGHT_KEY, "reservation_id")), 56)
     model = BookingModel.train(past)
     model.save(model_dir or scratch_folder(spark))
@@ -42,25 +47,34 @@ def booking_model(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's occupancy in the last four weeks, as forecast from the days before."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     daily = forecast.daily_occupancy(rentals.staged_calendar, rentals.staged_listings)
     return forecast.forecast_occupancy(*split_last_days(materialize(daily), 28))
 
 
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings in six market segments, by the amenities they offer."""
-    return segment_listings(Rentals.from_folder(spark, data_dir).staged_listings)
+    return segment_listings(open_rentals(spark, data_dir).staged_listings)
 
 
 def amenity_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue per night that adding each amenity causes, with a 95% interval."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return amenity_effect.amenity_revenue_effect(rentals.staged_calendar, rentals.amenity_timeline)
 
 
 def orphan_record_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendars that no delivery has a record for, linked to records that lost their id."""
-    rentals = Rentals.from_folder(spark, data_dir)
-    rentals.use("calendar", prefilter_orphans(rentals.calendar, rentals.staged_listings))
-    records = rentals.listings.unionByName(rentals.feeds.read("listing_updates").drop("loaded_at"))
-    return as_result(match_orphans(rentals.staged_calendar, rentals.amenity_history, records))
+    """The calendars without a listing record, linked to delivered records that lost their id.
+
+    Where an update has since brought the record with its id, ``delivered_neighborhood`` shows
+    whether the link was right.
+    """
+    rentals = open_rentals(spark, data_dir)
+    extracted = rentals.listings.select(F.col("id").alias("listing_id"))
+    rentals.use("calendar", prefilter_orphans(rentals.calendar, extracted))
+    lost_updates = rentals.feeds.read("listing_updates").where("id IS NULL").drop("loaded_at")
+    records = rentals.listings.unionByName(lost_updates)
+    orphans = match_orphans(rentals.staged_calendar, rentals.amenity_history, records)
+    delivered = located(UpdatedRentals(rentals.feeds).staged_listings)
+    confirmations = delivered.withColumnRenamed("neighborhood", "delivered_neighborhood")
+    return as_result(orphans.join(confirmations, "listing_id", "left"))

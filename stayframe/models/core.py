@@ -7,6 +7,7 @@ from stayframe.functions.nights import NIGHT_KEY, is_dated
 from stayframe.models.amenities import FLAGGED_AMENITIES, with_timeline
 from stayframe.models.staging import NIGHT_VALUES, Projection
 
+# The columns of the dimension, each with the staged column that it comes from.
 listing_dimension = Projection(
     {
         "listing_id": "listing_id",

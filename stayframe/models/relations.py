@@ -107,4 +107,5 @@ RELATIONS = {
     ),
 }
 
+TABLES = tuple(name for name, relation in RELATIONS.items() if not relation.view)
 REPORTS = tuple(name for name, relation in RELATIONS.items() if relation.layer == "reporting")

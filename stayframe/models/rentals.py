@@ -32,6 +32,20 @@ class Rentals:
         """Over the unscreened feeds in ``data_dir``, with the default comparison dates."""
         return cls(Feeds(spark, data_dir))
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, settings: dict) -> Self:
+        """The inverse of :meth:`settings`."""
+        feeds = Feeds(spark, settings["feeds"], settings["screen"])
+        return cls(feeds, *map(datetime.date.fromisoformat, settings["dates"]))
+
+    def settings(self) -> dict:
+        """Where the feeds are, how they are screened and which dates are compared, as JSON."""
+        return {
+            "feeds": self.feeds.folder.root,
+            "screen": {feed: dict(rules) for feed, rules in self.feeds.screen.items()},
+            "dates": [self.past_date.isoformat(), self.recent_date.isoformat()],
+        }
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 

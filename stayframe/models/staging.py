@@ -32,6 +32,7 @@ class Projection:
         return [f"{value} AS {name}" for name, value in self.columns.items()]
 
 
+# The staged columns of a listing, each with the raw column that it comes from.
 staged_listings = Projection(
     {
         "listing_id": "id",

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.frames import public_columns
 from stayframe.models.descriptions import describe_columns
-from stayframe.models.relations import RELATIONS, Relation
+from stayframe.models.relations import RELATIONS, TABLES, Relation
 from stayframe.models.rentals import Rentals
-from stayframe.sources import catalog
+from stayframe.models.staging import staged_listings
+from stayframe.sources import catalog, journal
 from stayframe.sources.feeds import Feeds
 from stayframe.sources.files import Folder
 from stayframe.sources.tables import StoredTable
@@ -44,6 +45,27 @@ class Warehouse:
         """Any other table below the root, such as a quarantine or a stream's output."""
         return StoredTable(self.spark, self.folder.path(folder), key, cluster_by, partition_by)
 
+    def listing_records(self) -> StoredTable:
+        """The latest raw record of each listing, once updates have been applied to a build."""
+        return self.table_at(f"state/listing_records_{self.last_build()}", key=["id"])
+
+    def last_build(self) -> int:
+        """The number of the run that built the current fact, 0 if none has."""
+        return journal.last_run_of(self.folder, "daily_fact")
+
+    def reopen(self) -> Rentals:
+        """The built relations as they are stored now, over the sources of the last build."""
+        if not self.last_build():
+            raise FileNotFoundError(f"no warehouse has been built at {self.folder.root}")
+        settings = journal.inputs_of(self.folder, self.last_build())
+        rentals = Rentals.from_settings(self.spark, settings)
+        if self.listing_records().exists():
+            rentals.use("staged_listings", staged_listings(self.listing_records().read()))
+        for name in TABLES:
+            if self.table(name).exists():
+                rentals.use(name, self.table(name).read())
+        return rentals
+
     def store(self, rentals: Rentals, *names: str) -> None:
         """Replace the tables of these relations in turn. Each reads those stored before it."""
         for name in names:
@@ -73,6 +95,12 @@ class Warehouse:
         return define_view(self.spark, name, source, temporary=False)
 
 
+def open_rentals(spark: SparkSession, data_dir: str) -> Rentals:
+    """The stored relations if ``data_dir`` is a built warehouse, else those of the feeds in it."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.reopen() if warehouse.last_build() else Rentals.from_folder(spark, data_dir)
+
+
 def define_view(
     spark: SparkSession, name: str, source: str | None = None, temporary: bool = True
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.frames import as_result, small_frame
 from stayframe.models.core import daily_fact
-from stayframe.models.relations import RELATIONS
+from stayframe.models.relations import RELATIONS, TABLES
 from stayframe.models.rentals import Rentals
 from stayframe.models.warehouse import Warehouse
 from stayframe.plans import corrections, deliveries, merges, partitions, update
@@ -125,10 +125,11 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry all later deliveries through the stored tables; count their rows before and after."""
     rentals, warehouse = Rentals.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    names = [name for name, relation in RELATIONS.items() if not relation.view]
-    warehouse.store(rentals, *names)
-    update.apply_deliveries(rentals, warehouse)
-    counts = [(name, rentals[name].count(), warehouse.table(name).read().count()) for name in names]
+    warehouse.store(rentals, *TABLES)
+    update.apply_deliveries(rentals.feeds, warehouse, rentals)
+    counts = [
+        (name, rentals[name].count(), warehouse.table(name).read().count()) for name in TABLES
+    ]
     return small_frame(spark, counts, "relation string, rows_before bigint, rows_after bigint")
 
 

@@ -1,4 +1,4 @@
-"""Jobs that check, audit and profile the feeds in ``data_dir``."""
+"""Jobs that check, audit and profile the feeds or built warehouse in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from stayframe.frames import as_result, labelled_union
 from stayframe.functions.nights import NIGHT_KEY
 from stayframe.functions.parsing import parse_flag, parse_money, parse_tag_array
-from stayframe.models.rentals import Rentals
-from stayframe.models.warehouse import Warehouse
+from stayframe.models.warehouse import Warehouse, open_rentals
 from stayframe.operators import checks, sketches
 from stayframe.operators.spans import span_conflicts
 from stayframe.quality import audits, reconciliation
 from stayframe.quality.suite import CHECKS, PRICE_RULE, ROOM_TYPES, run_checks
-from stayframe.sources.feeds import Feeds
 from stayframe.sources.schemas import SOURCES
 from stayframe.workspace import materialize
 
@@ -23,7 +21,7 @@ _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "ameni
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the sources and the ten relations, counted and graded."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     for name in _READ_BY_MANY_CHECKS:
         rentals.use(name, materialize(rentals[name]))
     return run_checks(rentals)
@@ -31,7 +29,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing required values by listing, in the relation where each first becomes an error."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     required = {
         "listings": ["host_id", "neighborhood"],
         "calendar": ["date"],
@@ -59,7 +57,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that the raw calendar holds more than once, and how far their prices differ."""
     return as_result(
         checks.conflicting_copies(
-            Feeds(spark, data_dir).read("calendar"),
+            open_rentals(spark, data_dir).calendar,
             NIGHT_KEY,
             F.min(parse_money("price")).alias("lowest_price"),
             F.max(parse_money("price")).alias("highest_price"),
@@ -78,7 +76,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing ids without a listing record, in every relation that is checked for them."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
     rentals.use("staged_calendar", materialize(rentals.staged_calendar))
     orphans = {
@@ -92,13 +90,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, data_dir: str, rule: str = PRICE_RULE) -> DataFrame:
     """The staged nights for which the SQL condition ``rule`` is false."""
-    nights = Rentals.from_folder(spark, data_dir).staged_calendar
+    nights = open_rentals(spark, data_dir).staged_calendar
     return as_result(checks.rows_breaking(nights, rule))
 
 
 def check_span_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted or overlapping spans in the amenity history, its raw edits and the reservations."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     history = rentals.amenity_history.select("listing_id", "valid_from", "valid_to").dropna()
     span_sets = {
         "history": history.withColumn("copies", F.lit(1)),
@@ -110,7 +108,7 @@ def check_span_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a price in the sources, how often it occurs and what it is read as."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_rentals(spark, data_dir).feeds
     spellings = {feed: _spellings(feeds.read(feed), "price") for feed in ("calendar", "listings")}
     amount = parse_money("raw_text").alias("amount")
     counted = labelled_union("source", spellings)
@@ -119,13 +117,13 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the availability flag, how often it occurs and what it is read as."""
-    spellings = _spellings(Feeds(spark, data_dir).read("calendar"), "available")
+    spellings = _spellings(open_rentals(spark, data_dir).calendar, "available")
     return spellings.select("raw_text", parse_flag("raw_text").alias("is_available"), "row_count")
 
 
 def clean_tag_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed amenity list of every listing record and every edit."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_rentals(spark, data_dir).feeds
     baselines = _with_listing_id(feeds.read("listings")).select(
         "listing_id", F.lit(None).cast("timestamp_ntz").alias("change_at"), "amenities"
     )
@@ -135,7 +133,7 @@ def clean_tag_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw calendar rows that staging cannot use, and account for all by month."""
-    calendar = Feeds(spark, data_dir).read("calendar")
+    calendar = open_rentals(spark, data_dir).calendar
     quarantine = Warehouse.scratch(spark).table_at("quarantine/unstaged_calendar")
     quarantine.replace(reconciliation.quarantined_rows(calendar))
     return reconciliation.reconcile(calendar, quarantine.read())
@@ -143,7 +141,7 @@ def calendar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with activity but no record, and the revenue that hangs on them."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
     nights, events = rentals.staged_calendar, rentals.staged_changelog
     return as_result(audits.orphan_listings(nights, events, rentals.staged_listings))
@@ -151,64 +149,64 @@ def orphan_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservation_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservation ids that more than one listing uses."""
-    nights = Rentals.from_folder(spark, data_dir).staged_calendar
+    nights = open_rentals(spark, data_dir).staged_calendar
     return as_result(audits.reused_reservations(nights))
 
 
 def copied_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar listing with its group of likely copies, linked by shared reservations."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     listing_ids = rentals.calendar.select("listing_id").dropna().distinct()
     return audits.copied_listings(rentals.staged_calendar, listing_ids)
 
 
 def stay_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations that break their listing's minimum or maximum nights."""
-    return audits.stay_rule_violations(Rentals.from_folder(spark, data_dir).staged_calendar)
+    return audits.stay_rule_violations(open_rentals(spark, data_dir).staged_calendar)
 
 
 def changelog_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose amenity version was picked from edits that tie and disagree."""
-    return audits.tied_amenity_versions(Rentals.from_folder(spark, data_dir).staged_changelog)
+    return audits.tied_amenity_versions(open_rentals(spark, data_dir).staged_changelog)
 
 
 def amenity_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's amenity lists come from, and how much revenue has none."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return as_result(audits.amenity_provenance(rentals.staged_calendar, rentals.amenity_timeline))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates missing inside each listing's calendar, which cut its stays short."""
-    return audits.calendar_gaps(Feeds(spark, data_dir).read("calendar"))
+    return audits.calendar_gaps(open_rentals(spark, data_dir).calendar)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely typing errors: nightly prices far from their listing's median."""
-    return as_result(audits.price_outliers(Rentals.from_folder(spark, data_dir).staged_calendar))
+    return as_result(audits.price_outliers(open_rentals(spark, data_dir).staged_calendar))
 
 
 def duplicate_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's revenue depends on which duplicate of a night is kept."""
-    rentals = Rentals.from_folder(spark, data_dir)
+    rentals = open_rentals(spark, data_dir)
     return as_result(audits.duplicate_rule_impact(rentals.calendar, rentals.staged_calendar))
 
 
 def neighborhood_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variant spellings that split a neighborhood in the reports."""
-    return audits.neighborhood_misspellings(Rentals.from_folder(spark, data_dir).staged_listings)
+    return audits.neighborhood_misspellings(open_rentals(spark, data_dir).staged_listings)
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, nulls and estimated distinct values of every source column."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_rentals(spark, data_dir).feeds
     columns = {feed: sketches.column_profile(feeds.read(feed)) for feed in SOURCES}
     return labelled_union("source", columns)
 
 
 def approx_heavy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that send half a percent or more of a feed's rows."""
-    feeds = Feeds(spark, data_dir)
+    feeds = open_rentals(spark, data_dir).feeds
     heavy = {feed: sketches.heavy_keys(feeds.read(feed), "listing_id") for feed in _ACTIVITY_FEEDS}
     return labelled_union("source", heavy)
 
@@ -218,7 +216,7 @@ def _with_listing_id(rows: DataFrame) -> DataFrame:
 
 
 def _listing_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    feeds = Feeds(spark, data_dir)
+    feeds = open_rentals(spark, data_dir).feeds
     return {
         feed: _with_listing_id(feeds.read(feed).where("id IS NOT NULL")) for feed in _LISTING_FEEDS
     }

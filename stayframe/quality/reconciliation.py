@@ -31,7 +31,7 @@ def quarantined_rows(calendar: DataFrame) -> DataFrame:
     suspects = materialize(count_copies(matching(calendar, suspect_nights, NIGHT_KEY)))
     variants = parsed_nights(suspects.withColumn("raw", F.struct(*calendar.columns)))
     winners = keep_best(variants, NIGHT_KEY, [*best_night_first(), F.asc("raw")])
-    judged = variants.join(winners.select("raw", F.lit(True).alias("won")), "raw", "left")
+    ranked = variants.join(winners.select("raw", F.lit(True).alias("won")), "raw", "left")
 
     no_listing = F.when(F.col("listing_id").isNull(), "no_listing")
     first_reason = no_listing.when(F.isnull("won"), "outranked").when(_is_failing(), "failing")
@@ -39,7 +39,7 @@ def quarantined_rows(calendar: DataFrame) -> DataFrame:
     further_copies = F.struct(
         no_listing.otherwise("repeat").alias("reason"), (F.col("copies") - 1).alias("copies")
     )
-    reasons = judged.select("raw.*", F.inline(F.array(first_copy, further_copies)))
+    reasons = ranked.select("raw.*", F.inline(F.array(first_copy, further_copies)))
     return expand_copies(reasons.where("reason IS NOT NULL"))
 
 

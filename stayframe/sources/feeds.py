@@ -45,9 +45,8 @@ class Feeds:
         return f"(SELECT {columns} FROM parquet.`{self._path(feed)}`{admitted})"
 
     def fingerprint(self, feed: str) -> dict:
-        """A summary that changes when the feed's files or its screening rules do."""
-        files = self.folder.summary(f"{feed}.parquet")
-        return {"path": self._path(feed), "screen": dict(self.screen.get(feed, {})), **files}
+        """A summary that changes when the feed's files do."""
+        return self.folder.summary(f"{feed}.parquet")
 
     def _path(self, feed: str) -> str:
         return self.folder.path(f"{feed}.parquet")

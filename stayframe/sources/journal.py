@@ -23,7 +23,7 @@ class Journal:
     def __init__(self, folder: Folder, inputs: dict):
         self._folder = folder
         self._inputs = inputs
-        self.run = last_run(folder) + 1
+        self.run = max(map(int, folder.children("runs")), default=0) + 1
         folder.create_json(f"{_run_folder(self.run)}/inputs.json", inputs)
 
     def record(self, outcome: Outcome) -> None:
@@ -43,7 +43,7 @@ class Journal:
             files = self._folder.children(folder)
             if "finished.json" in files or "inputs.json" not in files:
                 break
-            if self._folder.read_json(f"{folder}/inputs.json") != self._inputs:
+            if inputs_of(self._folder, run) != self._inputs:
                 break
             for name in self._folder.children(f"{folder}/relations"):
                 outcome = Outcome(**self._folder.read_json(f"{folder}/relations/{name}"))
@@ -51,9 +51,17 @@ class Journal:
         return outcomes
 
 
-def last_run(folder: Folder) -> int:
-    """The number of the latest run that was started in a warehouse folder, 0 if none was."""
-    return max(map(int, folder.children("runs")), default=0)
+def last_run_of(folder: Folder, relation: str) -> int:
+    """The number of the latest run that built a relation, 0 if none did."""
+    for run in map(int, reversed(folder.children("runs"))):
+        if folder.exists(f"{_run_folder(run)}/relations/{relation}.json"):
+            return run
+    return 0
+
+
+def inputs_of(folder: Folder, run: int) -> dict:
+    """The inputs with which a run was opened."""
+    return folder.read_json(f"{_run_folder(run)}/inputs.json")
 
 
 def _run_folder(run: int) -> str:

@@ -1,4 +1,4 @@
-"""The declared columns of every feed. All are nullable; the data checks judge the nulls."""
+"""The declared columns of every feed. All are nullable; the data checks find the nulls."""
 
 LISTINGS = {
     "id": "bigint",

@@ -104,7 +104,6 @@ class StoredTable:
 
     def replace_partitions_from(self, first: str, rows: DataFrame) -> None:
         """Replace the partitions named ``first`` or later, even those left without rows."""
-        self.compact()
         current = self._current()
         kept = [name for name in current.folders if (_partition_value(name) or "") < first]
         fresh = self._write_arranged(rows.where(F.col(self.partition_by) >= first))
@@ -160,9 +159,9 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The paths that only earlier versions or unfinished writes use."""
         current = self._current()
-        used = {name.split("/")[1] for name in current.folders + current.merges}
-        unused = [name for name in self.folder.children("data") if name not in used]
-        return [self.folder.path(f"data/{name}") for name in unused]
+        writes = [f"data/{name}" for name in self.folder.children("data")]
+        written = {leaf for name in writes for leaf in self._leaves(name) or [name]}
+        return sorted(map(self.folder.path, written - {*current.folders, *current.merges}))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for writing. Ranges split a large partition and share out small ones."""
@@ -172,6 +171,9 @@ class StoredTable:
     def _write_arranged(self, rows: DataFrame) -> list[str]:
         name = _new_folder()
         self.arrange(rows).write.parquet(self.folder.path(name), partitionBy=self.partition_by)
+        return self._leaves(name)
+
+    def _leaves(self, name: str) -> list[str]:
         if self.partition_by:
             return [f"{name}/{partition}" for partition in self.folder.children(name)]
         return [name]

@@ -31,7 +31,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(samples) -> str:
-    """Sample feeds with a few hundred listings, enough to judge a model."""
+    """Sample feeds with a few hundred listings, enough to score a model."""
     return str(samples / "sf0.01")
 
 

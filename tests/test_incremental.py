@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayframe.analytics import occupancy
+from stayframe.cli import JOBS, main
 from stayframe.frames import as_result
-from stayframe.models.relations import RELATIONS
-from stayframe.plans import corrections, jobs, merges, partitions, update
+from stayframe.models.relations import RELATIONS, TABLES
+from stayframe.plans import corrections, jobs, merges, partitions
 from stayframe.plans.deliveries import UpdatedRentals
 from tests.comparing import assert_same_rows, rows_of, stated_result
 from tests.datasets import day
@@ -72,21 +74,37 @@ def test_a_backfill_equals_a_rebuild_and_a_second_one_finds_nothing(messy, wareh
     assert corrections.backfill_fact(fact, rebuilt.amenity_timeline, every_listing).isEmpty()
 
 
-def test_applying_deliveries_equals_a_rebuild(spark, messy, warehouse):
-    tables = [name for name, relation in RELATIONS.items() if not relation.view]
-    warehouse.store(messy, *tables)
-    update.apply_deliveries(messy, warehouse)
-    update.republish(warehouse, messy.feeds)
+def test_an_updated_warehouse_equals_a_rebuild(spark, messy, messy_dir, warehouse, capsys):
+    root = warehouse.folder.root
+    main(["build", "--feeds", messy_dir, "--warehouse", root], spark)
+    main(["update", "--feeds", messy_dir, "--warehouse", root], spark)
 
     rebuilt = UpdatedRentals(messy.feeds)
-    for name in [*tables, "listing_dimension"]:
+    expected = occupancy.top_listings(rebuilt.staged_calendar, rebuilt.staged_listings)
+    from_stored_tables = JOBS["top_listings"](spark, root)
+    assert not any(messy_dir in path for path in from_stored_tables.inputFiles())
+    assert_same_rows(from_stored_tables, as_result(expected))
+
+    main(["publish", "--warehouse", root], spark)
+    for name in [*TABLES, "listing_dimension"]:
         published = spark.table(RELATIONS[name].catalog_name).drop("loaded_at", "action")
         assert_same_rows(as_result(published), as_result(rebuilt[name]))
 
+    capsys.readouterr()
+    assert main(["check", "--warehouse", root], spark) == 1
+    negative = rebuilt.daily_fact.where("price < 0").count()
+    assert f"expression on price of daily_fact, {negative} failing" in capsys.readouterr().out
+
+
+def test_deliveries_need_a_built_warehouse(spark, worked_dir, warehouse):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["update", "--feeds", worked_dir, "--warehouse", warehouse.folder.root], spark)
+
 
-def test_deliveries_need_a_built_warehouse(worked, warehouse):
-    with pytest.raises(FileNotFoundError):
-        update.apply_deliveries(worked, warehouse)
+def test_delivering_nothing_changes_no_table(spark, worked_dir):
+    counts = rows_of(jobs.apply_deliveries(spark, worked_dir))
+    assert ("daily_fact", 19, 19) in counts
+    assert all(before == after for _, before, after in counts)
 
 
 def test_without_deliveries_no_figure_is_restated(spark, worked_dir):

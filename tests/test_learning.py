@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and estimates on data with a known answer."""
+"""Models are scored on held-out rows, and estimates on data with a known answer."""
 
 import json
 import random
@@ -156,8 +156,8 @@ def test_doubtful_orphans_are_not_matched(spark, tmp_path):
     folder = write_feeds(
         tmp_path,
         listings=[listing(None, where, lists[name], price=price) for name, where, price in lost],
-        listing_updates=[listing(7)],
-        calendar=[night(key, "2022-01-01", "f", key) for key in range(1, 8)],
+        listing_updates=[listing(2, "South")],
+        calendar=[night(key, "2022-01-01", "f", key) for key in range(1, 7)],
         amenities_changelog=[edit(key, "2022-01-01", lists[x]) for key, x in enumerate("abcdd", 1)],
     )
     orphans = jobs.orphan_record_match(spark, folder)
@@ -169,3 +169,4 @@ def test_doubtful_orphans_are_not_matched(spark, tmp_path):
         (5, "ambiguous", None, 100),
         (6, "no_evidence", None, 100),
     ]
+    assert rows_of(orphans.where("delivered_neighborhood = 'South'"), "listing_id") == [(2,)]

@@ -106,6 +106,8 @@ def test_replacing_partitions_also_drops_those_left_without_rows(spark, tmp_path
     table.replace_partitions_from("b", pairs((10, "a"), (20, "b"), (40, "d")))
     assert rows_of(table.read()) == [(0, None), (1, "a"), (20, "b"), (40, "d")]
     assert table.partitions() == ["a", "b", "d"]
+    unused = [path.rpartition("/")[2] for path in table.unused_folders()]
+    assert sorted(name for name in unused if name.startswith("value")) == ["value=b", "value=c"]
 
 
 def test_clustered_files_hold_disjoint_sorted_ranges(spark, tmp_path):
