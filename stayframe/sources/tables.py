@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -19,6 +19,7 @@ from stayframe.operators.ranking import keep_best
 from stayframe.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_PENDING_SHARE = 0.2
 _MERGE_COLUMNS = (StructField("_version", LongType()), StructField("_deleted", BooleanType()))
 
 
@@ -112,9 +113,8 @@ class StoredTable:
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``deletes``, then insert or overwrite ``upserts`` by key.
 
-        Only these rows are written, and readers lay them over the rest. After
-        ``max_pending_merges`` the table is rewritten. New columns are null in older rows.
-        Returns the upserts as stored, so that using them again recomputes nothing.
+        Only these rows are written, and readers lay them over the rest. New columns are null in
+        older rows. Returns the upserts as stored, so that using them again recomputes nothing.
         """
         if self.partition_by:
             raise ValueError("a partitioned table changes by whole partitions, not by merges")
@@ -122,7 +122,7 @@ class StoredTable:
             self.replace(upserts)
             return self.read()
         if len(self._current().merges) >= self.max_pending_merges:
-            self.compact()
+            self._consolidate()
         current = self._current()
         number = current.number + 1
 
@@ -168,6 +168,21 @@ class StoredTable:
         columns = list(dict.fromkeys(filter(None, [self.partition_by, *self.cluster_by])))
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows
 
+    def _consolidate(self) -> None:
+        """Join the pending merges into one. The table is only rewritten once they are large."""
+        current = self._current()
+        pending, settled = (
+            sum(self.folder.summary(name)["bytes"] for name in names)
+            for names in (current.merges, current.folders)
+        )
+        if pending > _MAX_PENDING_SHARE * settled:
+            self.compact()
+            return
+        name = _new_folder()
+        merged = self._scan(current.columns(*_MERGE_COLUMNS), current.merges)
+        keep_best(merged, self.key, _last_change_first()).write.parquet(self.folder.path(name))
+        self._commit(_Version(current.number + 1, current.schema, current.folders, [name]))
+
     def _write_arranged(self, rows: DataFrame) -> list[str]:
         name = _new_folder()
         self.arrange(rows).write.parquet(self.folder.path(name), partitionBy=self.partition_by)
@@ -183,7 +198,7 @@ class StoredTable:
         return reader.parquet(*map(self.folder.path, folders)).select(*schema.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = keep_best(rows, self.key, [F.desc_nulls_last("_version"), F.asc("_deleted")])
+        latest = keep_best(rows, self.key, _last_change_first())
         return latest.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
     def _current(self) -> _Version:
@@ -196,6 +211,10 @@ class StoredTable:
         self.folder.create_json(_version_file(version.number), asdict(version))
 
 
+def _last_change_first() -> list[Column]:
+    return [F.desc_nulls_last("_version"), F.asc("_deleted")]
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

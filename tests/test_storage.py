@@ -98,6 +98,18 @@ def test_merges_overlay_the_table_until_it_is_compacted(table, pairs):
     assert base_files.isdisjoint(table.read().inputFiles())
 
 
+def test_small_merges_never_rewrite_a_large_table(spark, table, pairs):
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    base_files = set(table.read().inputFiles())
+    for number in range(1, 5):
+        table.merge(pairs((0, f"merge {number}")), deletes=pairs((number, None)))
+
+    merge_files = set(table.read().inputFiles()) - base_files
+    assert base_files < set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in merge_files}) == 2
+    assert rows_of(table.read().where("key < 5")) == [(0, "merge 4")]
+
+
 def test_replacing_partitions_also_drops_those_left_without_rows(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path), partition_by="value")
     table.replace(pairs())
