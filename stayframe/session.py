@@ -1,13 +1,23 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses. The library gives the same results in any other."""
 
 import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let jobs and micro-batches reuse generated code, which the JVM has already optimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,19 +28,17 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # One sketch per neighborhood and month fits in a task; beyond this Spark sorts the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Let jobs and micro-batches reuse generated code, which the JVM has already optimized.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("stayframe")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(

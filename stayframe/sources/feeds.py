@@ -60,6 +60,8 @@ class Feeds:
 
     def _checked_columns(self, feed: str) -> dict[str, str]:
         if feed not in self._columns:
+            if not self.folder.exists(f"{feed}.parquet"):
+                raise FileNotFoundError(f"there is no feed at {self._path(feed)}")
             stored = self.spark.read.parquet(self._path(feed)).dtypes
             found = {name.lower(): data_type for name, data_type in stored}
             missing = [name for name in SCHEMAS[feed] if name not in found]

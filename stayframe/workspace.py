@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder path below ``spark.checkpoint.dir``.
+    """A new path in this application's folder below ``spark.checkpoint.dir``.
 
     A local session without that setting gets a temporary folder that lasts as long as the
     process. A cluster must name one, since its machines share no disk.
@@ -19,7 +19,7 @@ def scratch_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{_local_folder().name}"
-    return f"{shared.rstrip('/')}/stayframe-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/stayframe-{context.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -96,9 +96,9 @@ def test_an_updated_warehouse_equals_a_rebuild(spark, messy, messy_dir, warehous
     assert f"expression on price of daily_fact, {negative} failing" in capsys.readouterr().out
 
 
-def test_deliveries_need_a_built_warehouse(spark, worked_dir, warehouse):
-    with pytest.raises(FileNotFoundError, match="no warehouse"):
-        main(["update", "--feeds", worked_dir, "--warehouse", warehouse.folder.root], spark)
+def test_deliveries_need_a_built_warehouse(spark, worked_dir, warehouse, capsys):
+    assert main(["update", "--feeds", worked_dir, "--warehouse", warehouse.folder.root], spark) == 2
+    assert "no warehouse has been built" in capsys.readouterr().err
 
 
 def test_delivering_nothing_changes_no_table(spark, worked_dir):
