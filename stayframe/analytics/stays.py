@@ -130,7 +130,8 @@ def chained_stays(fact: DataFrame, needs: Sequence[str] = RENTER_NEEDS) -> DataF
 
     The earliest such stay is returned, with the fewest bookings that make it up. Taking the
     longest booking first can strand the renter before a high minimum, so each run of suitable
-    nights is solved by dynamic programming, from its end backwards.
+    nights is solved by dynamic programming, from its end backwards. Runs that are shorter than
+    the listing's best single booking cannot win and are skipped.
     """
     start = F.struct(
         F.col("remaining_nights").alias("remaining"),
@@ -169,6 +170,7 @@ def _add_earlier_start(best: Column, start: Column) -> Column:
     """Extend ``best``, whose item n is the best chain that starts with n nights remaining."""
     choices = start.longest - start.shortest + 1
     onward = F.array_min(F.slice(best, start.remaining - start.longest + 1, choices))
+    # The one-item array gives ``onward`` a name, so that it is evaluated once for both fields.
     booked = F.transform(F.array(onward), lambda rest: _chain(rest.unused, rest.bookings + 1))
     stranded = F.array(_chain(start.remaining, F.lit(0)))
     return F.concat(best, F.when(start.longest >= start.shortest, booked).otherwise(stranded))

@@ -22,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(materialize(_lowest_neighbors(edges, seed=len(steps))))
         edges = materialize(_simplify(_contract(edges, steps[-1])))
 
+    # No edges are left. Walking back through the steps gives each node its last leader.
     labels = edges.toDF("node", "leader")
     for leaders in reversed(steps):
         labels = leaders.join(labels.toDF("leader", "final"), "leader", "left").select(

@@ -65,7 +65,9 @@ def reused_reservations(nights: DataFrame) -> DataFrame:
     # Two distinct counts in one aggregate would make Spark triple the rows.
     dates = booked.groupBy("reservation_id").agg(F.count_distinct("date").alias("distinct_dates"))
     shared = listings.where("listing_count > 1").join(dates, "reservation_id")
-    return shared.select(*shared.drop("revenue").columns, "revenue")
+    return shared.select(
+        "reservation_id", "listing_count", "first_listing_id", "nights", "distinct_dates", "revenue"
+    )
 
 
 def copied_listings(nights: DataFrame, listing_ids: DataFrame) -> DataFrame:
@@ -174,6 +176,7 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
 
 def price_outliers(nights: DataFrame, factor: int = 5) -> DataFrame:
     """The nights priced more than ``factor`` times above or below their listing's median."""
+    # Doubles compare much faster than wide decimals, which then only settle ties.
     by_price = Window.partitionBy("listing_id").orderBy(F.col("price").cast("double"), "price")
     whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Zero at the middle row of an odd count; -1 and 1 at the middle two of an even count.

@@ -48,7 +48,7 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session_on(master):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert scratch_folder(session_on("local[2]")).startswith("file://")
