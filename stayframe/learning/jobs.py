@@ -16,7 +16,7 @@ from stayframe.learning.segments import segment_listings
 from stayframe.models.core import located
 from stayframe.models.warehouse import open_rentals
 from stayframe.plans.deliveries import UpdatedRentals
-from stayframe.quality.audits import prefilter_orphans
+from stayframe.quality.audits import stage_orphans_only
 from stayframe.workspace import materialize, scratch_folder
 
 
@@ -70,8 +70,7 @@ def orphan_record_match(spark: SparkSession, data_dir: str) -> DataFrame:
     whether the link was right.
     """
     rentals = open_rentals(spark, data_dir)
-    extracted = rentals.listings.select(F.col("id").alias("listing_id"))
-    rentals.use("calendar", prefilter_orphans(rentals.calendar, extracted))
+    stage_orphans_only(rentals)
     lost_updates = rentals.feeds.read("listing_updates").where("id IS NULL").drop("loaded_at")
     records = rentals.listings.unionByName(lost_updates)
     orphans = match_orphans(rentals.staged_calendar, rentals.amenity_history, records)

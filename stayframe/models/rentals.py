@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.models import amenities, core, reports, staging
 from stayframe.sources.feeds import Feeds
+from stayframe.workspace import materialize
 
 
 class Rentals:
@@ -26,6 +27,7 @@ class Rentals:
         self.feeds = feeds
         self.past_date = past_date
         self.recent_date = recent_date
+        self._given: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -52,6 +54,16 @@ class Rentals:
     def use(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` stand for the relation from now on."""
         setattr(self, name, rows)
+        self._given.add(name)
+
+    def is_derived(self, name: str) -> bool:
+        """Whether reading the relation still means computing it from its inputs."""
+        return name not in self._given
+
+    def keep(self, *names: str) -> None:
+        """Compute these relations once, in turn, for the sake of several readers."""
+        for name in filter(self.is_derived, names):
+            self.use(name, materialize(self[name]))
 
     @cached_property
     def listings(self) -> DataFrame:

@@ -18,7 +18,8 @@ from stayframe.functions.parsing import parse_tag_array
 from stayframe.functions.tags import has_tag, tag_set
 from stayframe.models.amenities import FLAGGED_AMENITIES, with_timeline
 from stayframe.models.core import located
-from stayframe.models.staging import parsed_nights
+from stayframe.models.rentals import Rentals
+from stayframe.models.staging import parsed_nights, staged_calendar
 from stayframe.operators.checks import missing_parents
 from stayframe.operators.copies import count_copies
 from stayframe.operators.graph import connected_components
@@ -28,10 +29,11 @@ from stayframe.operators.spans import close_spans
 from stayframe.workspace import materialize
 
 
-def prefilter_orphans(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """Drop the rows of known listings early, where that is cheap, so they need not be staged."""
-    orphans = missing_parents(rows, listings, "listing_id")
-    return prefilter(rows, orphans, ["listing_id"])
+def stage_orphans_only(rentals: Rentals) -> None:
+    """Where that is cheap, drop known listings from a calendar that is yet to be staged."""
+    if rentals.is_derived("staged_calendar"):
+        orphans = missing_parents(rentals.calendar, rentals.staged_listings, "listing_id")
+        rentals.use("calendar", prefilter(rentals.calendar, orphans, ["listing_id"]))
 
 
 def orphan_listings(nights: DataFrame, events: DataFrame, listings: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def price_outliers(nights: DataFrame, factor: int = 5) -> DataFrame:
     return outliers.select(*NIGHT_KEY, price, median.alias("median_price"), ratio.alias("ratio"))
 
 
-def duplicate_rule_impact(calendar: DataFrame, nights: DataFrame) -> DataFrame:
+def duplicate_rule_impact(calendar: DataFrame) -> DataFrame:
     """How much of each month's revenue rests on letting the highest-priced duplicate win.
 
     ``revenue_low`` and ``revenue_high`` bound what any other choice of rows would give.
@@ -223,7 +225,7 @@ def duplicate_rule_impact(calendar: DataFrame, nights: DataFrame) -> DataFrame:
         F.sum("low").alias("revenue_low"),
         F.sum("high").alias("revenue_high"),
     )
-    staged = nights.groupBy(month()).agg(booked_nights(), revenue())
+    staged = staged_calendar(calendar).groupBy(month()).agg(booked_nights(), revenue())
     return join_null_safe(bounds, staged, ["month"], "inner").select(
         "month",
         "disputed_nights",

@@ -12,9 +12,7 @@ from stayframe.operators.spans import span_conflicts
 from stayframe.quality import audits, reconciliation
 from stayframe.quality.suite import CHECKS, PRICE_RULE, ROOM_TYPES, run_checks
 from stayframe.sources.schemas import SOURCES
-from stayframe.workspace import materialize
 
-_READ_BY_MANY_CHECKS = ("staged_calendar", "amenity_history", "amenity_timeline", "longest_stay")
 _LISTING_FEEDS = ("listings", "listing_updates")
 _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "amenity_updates")
 
@@ -22,8 +20,7 @@ _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "ameni
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the sources and the ten relations, counted and graded."""
     rentals = open_rentals(spark, data_dir)
-    for name in _READ_BY_MANY_CHECKS:
-        rentals.use(name, materialize(rentals[name]))
+    rentals.keep("staged_calendar", "amenity_history", "amenity_timeline", "longest_stay")
     return run_checks(rentals)
 
 
@@ -77,8 +74,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing ids without a listing record, in every relation that is checked for them."""
     rentals = open_rentals(spark, data_dir)
-    rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
-    rentals.use("staged_calendar", materialize(rentals.staged_calendar))
+    audits.stage_orphans_only(rentals)
+    rentals.keep("staged_calendar")
     orphans = {
         name: check.violations(rentals[name], rentals).withColumn("severity", F.lit(check.severity))
         for name, declared in CHECKS.items()
@@ -142,7 +139,7 @@ def calendar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with activity but no record, and the revenue that hangs on them."""
     rentals = open_rentals(spark, data_dir)
-    rentals.use("calendar", audits.prefilter_orphans(rentals.calendar, rentals.staged_listings))
+    audits.stage_orphans_only(rentals)
     nights, events = rentals.staged_calendar, rentals.staged_changelog
     return as_result(audits.orphan_listings(nights, events, rentals.staged_listings))
 
@@ -156,7 +153,8 @@ def reservation_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def copied_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar listing with its group of likely copies, linked by shared reservations."""
     rentals = open_rentals(spark, data_dir)
-    listing_ids = rentals.calendar.select("listing_id").dropna().distinct()
+    nights = rentals.calendar if rentals.is_derived("staged_calendar") else rentals.staged_calendar
+    listing_ids = nights.select("listing_id").dropna().distinct()
     return audits.copied_listings(rentals.staged_calendar, listing_ids)
 
 
@@ -188,8 +186,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's revenue depends on which duplicate of a night is kept."""
-    rentals = open_rentals(spark, data_dir)
-    return as_result(audits.duplicate_rule_impact(rentals.calendar, rentals.staged_calendar))
+    return as_result(audits.duplicate_rule_impact(open_rentals(spark, data_dir).calendar))
 
 
 def neighborhood_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
