@@ -42,6 +42,7 @@ def annotate(
     start_task: Callable[[], Callable[[pa.Array], Sequence]],
     schema: str,
     keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema`` to every row, without a shuffle.
 
@@ -57,7 +58,7 @@ def annotate(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start_task()
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes):
             values = compute(part.column(0))
             new = [pa.array(value, kind) for value, kind in zip(values, added_types, strict=True)]
             yield pa.record_batch(part.columns[1:] + new, names=names)

@@ -9,9 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import bpe, mixing, pii, secret_scan
+from stayframe.llm import (
+    bpe,
+    language_id,
+    mixing,
+    near_duplicates,
+    perplexity,
+    pii,
+    quality,
+    search,
+    secret_scan,
+)
 
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +38,59 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 or more between their word triples."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, shingle_words=3, threshold=0.85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from four fifths of them."""
+    held_out = _in_fold(1, of=5)
+    scores = perplexity.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and language spans, learned from three quarters of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = language_id.train(documents.where(~held_out))
+    return language_id.identify(documents, model, keep=["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        _spans_as_text(F.col("lang_spans"), "lang").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of four fifths of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = quality.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("quality_score")
+    return quality.score(documents, model, keep=["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, its 20 best matches among all, in whole sixty-fourths."""
+
+    def quantised(component: Column) -> Column:
+        scaled = 64 * component.cast("double")
+        # FLOOR would turn NaN and infinity into integers. Very large doubles are whole already.
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    matches = search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+    return matches.withColumn("score", F.col("score").try_cast("long"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the known shapes, and all spans."""
     documents = read_table(spark, data_dir, "documents")
@@ -58,18 +122,24 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(F.col("pii"), core_kinds))
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to one of so many folds, which a checksum of its id decides."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
+def _spans_as_text(spans: Column, label: str = "kind") -> Column:
+    each = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
+    return F.array_join(each, ",")
+
+
 def _span_summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     """A count for each base kind, a digest of the spans of those kinds, and all spans as text."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
-    def as_text(chosen: Column) -> Column:
-        each = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(each, ",")
-
     return [
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
-        F.sha2(as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
-        as_text(spans).alias("spans"),
+        F.sha2(_spans_as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        _spans_as_text(spans).alias("spans"),
     ]

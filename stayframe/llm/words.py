@@ -10,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+from stayframe.llm.arrays import GOLDEN, positions_within, scramble
 
-# The increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 class Words(NamedTuple):
@@ -37,6 +35,13 @@ class Words(NamedTuple):
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def code_points(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Offsets into ``data`` as numbers of code points from the start of the given texts."""
+        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        origins = self.first_byte[texts]
+        skipped = np.searchsorted(continuations, offsets) - np.searchsorted(continuations, origins)
+        return offsets - origins - skipped
+
 
 def split_words(texts: pa.Array) -> Words:
     """Locate and hash the words of texts without nulls."""
@@ -53,29 +58,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, first_byte, np.searchsorted(starts, first_byte), starts, ends, hashes)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of 64-bit integers in which every bit depends on all the others."""
-    mixed = values.astype(np.uint64)
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
-def positions_within(lengths: np.ndarray) -> np.ndarray:
-    """For runs of the given lengths, each element's position in its run."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
-def run_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarray:
-    """The sums of ``values[bounds[i]:bounds[i + 1]]``, where the runs cover all the values."""
-    sums = np.zeros((len(bounds) - 1, *values.shape[1:]), dtype)
-    filled = np.flatnonzero(np.diff(bounds))
-    sums[filled] = np.add.reduceat(values, bounds[filled], dtype=dtype)
-    return sums
-
-
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time. Most words need only their first eight."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
