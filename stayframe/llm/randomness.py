@@ -4,6 +4,8 @@ Each test takes the token as an array of positions in an alphabet of even ``size
 p-value of the hypothesis that the symbols are independent and uniform.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,19 @@ _EXPECTED_PER_CELL = 4
 
 def uniformity(symbols: Column, size: Column) -> Column:
     """Pearson's chi-squared test. Short tokens pool neighbouring symbols to fill the cells."""
-    length = F.size(symbols)
-    cells = F.greatest(F.lit(2), F.least(size, F.floor(length / _EXPECTED_PER_CELL))).cast("int")
+    cells = F.greatest(F.lit(2), F.least(size, F.floor(F.size(symbols) / _EXPECTED_PER_CELL)))
+    edges = F.transform(F.sequence(F.lit(0), cells), lambda cell: F.ceil(cell * size / cells))
+    return _once(edges, lambda known: uniformity_over(symbols, known))
+
+
+def uniformity_over(symbols: Column, edges: Column) -> Column:
+    """The chi-squared test on the cells between ``edges``, which run from 0 to the size."""
+    cells = F.size(edges) - 1
 
     def deviation(cell: Column) -> Column:
-        low, high = F.ceil(cell * size / cells), F.ceil((cell + 1) * size / cells)
-        observed = F.size(F.filter(symbols, lambda symbol: F.floor(symbol * cells / size) == cell))
-        expected = length * (high - low) / size
+        low, high = edges[cell], edges[cell + 1]
+        observed = F.size(F.filter(symbols, lambda symbol: (symbol >= low) & (symbol < high)))
+        expected = F.size(symbols) / edges[cells] * (high - low)
         return F.pow(observed - expected, 2) / expected
 
     statistic = _sum(F.transform(F.sequence(F.lit(0), cells - 1), deviation))
@@ -43,10 +51,15 @@ def serial_correlation(symbols: Column, size: Column) -> Column:
     return _neighbour_test(F.transform(symbols, lambda symbol: (symbol - mean) / deviation))
 
 
-def combined(first: Column, second: Column, third: Column) -> Column:
-    """One p-value from three by Simes's rule, which allows for their positive dependence."""
-    ordered = F.sort_array(F.array(first, second, third))
-    return F.array_min(F.transform(ordered, lambda p_value, place: 3 * p_value / (place + 1)))
+def combined(*p_values: Column) -> Column:
+    """One p-value from several by Simes's rule, which allows for their positive dependence."""
+    ordered = F.sort_array(F.array(*p_values))
+    return F.array_min(F.transform(ordered, lambda p, place: len(p_values) * p / (place + 1)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value evaluated once and not wherever ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _neighbour_test(values: Column) -> Column:
@@ -69,5 +82,4 @@ def _upper_tail(score: Column) -> Column:
         beyond = series * F.exp(-z * z / 2) / F.sqrt(2 * F.pi())
         return F.when(z >= 0, beyond).otherwise(1 - beyond)
 
-    # Passing the score through an array evaluates it once and not at each of its uses.
-    return F.transform(F.array(score), tail)[0]
+    return _once(score, tail)

@@ -129,14 +129,21 @@ def _tested(matches: DataFrame) -> DataFrame:
     fitting = [
         F.when(
             token.rlike(f"^[{re.escape(alphabet)}]+$"),
-            F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")),
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(alphabet).alias("alphabet"),
+                F.lit(_class_edges(alphabet)).alias("class_edges"),
+            ),
         )
         for name, alphabet in ENCODINGS.items()
     ]
     alphabet = F.col("inferred.alphabet")
     symbols = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
     battery = (randomness.uniformity, randomness.runs, randomness.serial_correlation)
-    p_value = randomness.combined(*[test(F.col("symbols"), F.col("size")) for test in battery])
+    p_value = randomness.combined(
+        *[test(F.col("symbols"), F.col("size")) for test in battery],
+        randomness.uniformity_over(F.col("symbols"), F.col("inferred.class_edges")),
+    )
     level = F.greatest(F.lit(1), F.ceil(-F.log2("p_value")))
     return (
         matches.withColumn("inferred", F.coalesce(*fitting))
@@ -154,18 +161,23 @@ def _tested(matches: DataFrame) -> DataFrame:
     )
 
 
+def _class_edges(alphabet: str) -> list[int]:
+    """Where upper and lower case begin. Identifiers stand out most by their mix of classes."""
+    return sorted({0, alphabet.find("A"), alphabet.find("a"), len(alphabet)} - {-1})
+
+
 def _cutoffs(matches: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The most lenient level that each stratum can afford: at most 8 encodings by 62 lengths.
 
     Random tokens have uniform p-values, while others gather near zero, the less so the shorter
     they are. Twice the count above one half therefore estimates the random tokens of a stratum
     (Storey, 2002), and whatever passes a threshold beyond their share is a false discovery. The
-    estimate is raised by two standard errors, so that a lone key is not lost to chance.
+    estimate is raised by its standard error, so that a lone key is not lost to chance.
     """
     strata = ["encoding", "length_class"]
     so_far = Window.partitionBy(*strata).orderBy("level")
     upper_half = F.sum(F.when(F.col("level") == 1, F.col("count")).otherwise(0)).over(so_far) + 1
-    random_tokens = 2 * (upper_half + 2 * F.sqrt(upper_half))
+    random_tokens = 2 * (upper_half + F.sqrt(upper_half))
     true_share = random_tokens * (1 - F.pow(0.5, "level")) / F.sum("count").over(so_far)
     return (
         matches.where(F.col("level").isNotNull())
