@@ -83,5 +83,6 @@ def _further_tables(
         log_odds += np.where(1 + at_first + at_others < customers, step, -step)
     mean = -weights / discount * np.expm1(-discount * np.logaddexp(0, log_odds))
     spread = at_others * (1 + at_first) + at_first / rest
-    trials = np.clip(np.ceil(mean**2 * spread / at_others**2), 1, customers - 1)
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    trials = np.clip(np.ceil(mean**2 * spread / at_others**2), 1, 2.0**53)
+    drawn = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    return np.minimum(drawn, customers - 1)
