@@ -73,8 +73,8 @@ def _further_tables(
     """The tables beyond the first customer's, by a saddle-point approximation.
 
     They form a Poisson process once table sizes are damped by ``z ** size``. Bisection finds the
-    ``z`` at which the expected customers are the actual ones, and the draw is binomial with the
-    mean and the conditional variance that hold there.
+    ``z`` at which the expected customers are the actual ones. The draw is a shifted Poisson with
+    the mean and the conditional variance that hold there, skewed away from the nearer limit.
     """
     log_odds = np.zeros(len(customers))
     for step in 32 * 0.5 ** np.arange(40):
@@ -82,7 +82,8 @@ def _further_tables(
         at_first, at_others = z * (1 - discount) / rest, weights * z * rest ** (discount - 1)
         log_odds += np.where(1 + at_first + at_others < customers, step, -step)
     mean = -weights / discount * np.expm1(-discount * np.logaddexp(0, log_odds))
-    spread = at_others * (1 + at_first) + at_first / rest
-    trials = np.clip(np.ceil(mean**2 * spread / at_others**2), 1, 2.0**53)
-    drawn = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
-    return np.minimum(drawn, customers - 1)
+    variance = mean - at_others**2 / (at_others * (1 + at_first) + at_first / rest)
+    variance = np.maximum(variance, 0)
+    skew = np.where(2 * mean < customers, 1, -1)
+    drawn = mean + skew * (random.poisson(variance) - variance) + random.random(len(customers))
+    return np.clip(np.floor(drawn).astype(np.int64), 0, customers - 1)
