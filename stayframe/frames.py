@@ -19,9 +19,9 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of frames that have the same column names, or get nulls for those they lack."""
+    return functools.reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,3 +38,8 @@ def as_result(rows: DataFrame) -> DataFrame:
     """The rows as a job hands them over: public columns only, exact amounts as doubles."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return public_columns(rows.withColumns({name: F.col(name).cast("double") for name in amounts}))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions, however few they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,118 +1,166 @@
 """What an amenity adds to revenue, by difference in differences.
 
-A listing that gains or loses exactly one amenity is compared with itself two months earlier,
-which removes everything constant about it. The same difference among its neighborhood's
-unchanged listings is then subtracted, which removes the season and local trends. What is left
-is causal provided that the listing would otherwise have moved like its neighbors.
+A listing's revenue per night after a change of its amenities is compared with that before, which
+removes everything constant about the listing. The course of revenue among its neighborhood's
+unchanged listings is subtracted, which removes the season and local trends. All such steps are
+then fitted together, so amenities that change at the same time are told apart. What is left is
+causal provided that the listing would otherwise have moved like its neighbors.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.functions.nights import booked_price, is_booked, is_dated, night_count
+from stayframe.frames import small_frame
+from stayframe.functions.nights import booked_price, is_dated
 from stayframe.functions.tags import tag_set
+from stayframe.learning.regression import fit_changes
 from stayframe.models.amenities import with_timeline
 from stayframe.operators.joins import join_summary
+from stayframe.operators.spans import in_span_order
 from stayframe.workspace import materialize
 
-# A month with fewer nights says too little about a listing's revenue.
-_MIN_NIGHTS = 14
 
-# With fewer listings than this, their spread is no guide to the error.
-_MIN_LISTINGS = 5
+def amenity_revenue_effect(
+    nights: DataFrame, timeline: DataFrame, min_listings: int = 5
+) -> DataFrame:
+    """For every amenity that any listing gained or lost, the revenue per night that it adds.
 
+    ``switches`` counts the steps behind ``effect_per_night``, in which a loss is a gain in
+    reverse, and ``listing_count`` their listings. Steps weigh by their nights, however few.
+    ``revenue_without`` is those listings' revenue per night without the amenity.
+    ``standard_error`` is clustered by listing, and ``effect_low`` and ``effect_high`` bound a 95%
+    interval. ``status`` is ``estimated``, or says why the effect is null:
 
-def amenity_revenue_effect(nights: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Per amenity, the revenue per calendar night that offering it adds.
-
-    ``switches`` counts the comparisons behind ``effect_per_night``; a loss counts as a gain in
-    reverse. ``revenue_without`` is the same listings' revenue per night without the amenity.
-    ``standard_error`` is clustered by listing, and ``effect_low`` and ``effect_high`` bound a
-    95% interval. These three are null for an amenity that too few listings switched.
+    - ``no_comparison``: no change has nights on both sides and unchanged neighbors beside it;
+    - ``too_few_listings``: fewer than ``min_listings`` changed it. Such amenities share one
+      effect in the fit, so that they do not distort the others;
+    - ``always_changed_with_others``: its effect cannot be told apart from theirs.
     """
+    known = timeline.where("amenities IS NOT NULL").withColumn("amenities", tag_set("amenities"))
     sets = materialize(
-        timeline.where("neighborhood IS NOT NULL AND amenities IS NOT NULL")
-        .select("listing_id", "valid_from", "valid_to", "neighborhood", "amenities")
-        .withColumn("amenities", tag_set("amenities"))
-        .withColumn("set_key", F.xxhash64("amenities"))
+        known.select("listing_id", "valid_from", "valid_to", "neighborhood", "amenities")
     )
-    steps = materialize(_two_month_steps(_steady_months(nights, sets)))
-    trends = (
-        steps.where("set_key = set_key_before")
-        .groupBy("neighborhood", "month")
-        .agg(F.avg(F.col("revenue") - F.col("revenue_before")).alias("trend"))
+    steps = materialize(_steps(nights, sets))
+    summary = materialize(_switch_summary(steps))
+
+    common = summary.where(F.col("listing_count") >= min_listings)
+    names = [row.amenity for row in common.orderBy(F.desc("listing_count"), "amenity").collect()]
+    fitted = zip(names, *fit_changes(steps, "listing_id", names))
+    schema = "amenity string, effect_per_night double, standard_error double"
+    effects = small_frame(nights.sparkSession, fitted, schema).where("NOT isnan(effect_per_night)")
+
+    listings, center = F.col("listing_count"), F.col("effect_per_night")
+    error = F.col("standard_error") * F.sqrt(F.try_divide(listings, listings - 1))
+    margin = F.col("standard_error") * _t_quantile(listings - 1)
+    status = (
+        F.when(center.isNotNull(), "estimated")
+        .when(listings == 0, "no_comparison")
+        .when(listings < min_listings, "too_few_listings")
+        .otherwise("always_changed_with_others")
     )
-    switches = join_summary(_single_switches(steps, sets), trends, ["neighborhood", "month"])
-    excess = F.col("revenue") - F.col("revenue_before") - F.col("trend")
-    gained = F.col("gained")
-    by_listing = switches.groupBy("amenity", "listing_id").agg(
-        F.count("*").alias("count"),
-        F.sum(F.when(gained, excess).otherwise(-excess)).alias("effect"),
-        F.sum(F.when(gained, F.col("revenue_before")).otherwise(F.col("revenue"))).alias("without"),
+    return (
+        _changed_amenities(sets)
+        .join(summary, "amenity", "left")
+        .fillna({"switches": 0, "listing_count": 0})
+        .join(effects, "amenity", "left")
+        .withColumn("standard_error", error)
+        .withColumns({"effect_low": center - margin, "effect_high": center + margin})
+        .withColumn("status", status)
     )
-    return _estimates(by_listing)
 
 
-def _steady_months(nights: DataFrame, sets: DataFrame) -> DataFrame:
-    """Revenue per night in the listing months that had one known amenity set throughout.
+def _changed_amenities(sets: DataFrame) -> DataFrame:
+    paired = sets.withColumn("before", F.lag("amenities").over(in_span_order("listing_id")))
+    changed = F.concat(F.array_except("amenities", "before"), F.array_except("before", "amenities"))
+    return paired.select(F.explode(changed).alias("amenity")).distinct()
+
+
+def _daily_revenue(nights: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each located night's ``revenue``, and its ``spell``: a listing's time with one amenity set.
 
-    Booked nights count at their geometric mean price, which one mistyped price hardly moves.
+    ``growth`` is the difference from the night before, if that is in the same spell.
     """
-    month_number = (F.year("date") * 12 + F.month("date")).alias("month")
-    typical_price = F.zeroifnull(F.exp(F.avg(F.log(booked_price()))))
+    by_date = Window.partitionBy("listing_id").orderBy("date")
+    keyed = sets.withColumn("set_key", F.xxhash64("amenities")).drop("amenities")
+    follows = F.col("is_steady") & (F.datediff("date", F.lag("date").over(by_date)) == 1)
     return (
-        with_timeline(nights.where(is_dated()), sets.drop("amenities"))
-        .groupBy("listing_id", "neighborhood", month_number)
-        .agg(
-            night_count(),
-            F.min("set_key").alias("set_key"),
-            F.max("set_key").alias("other_set_key"),
-            (F.avg(is_booked().cast("double")) * typical_price).alias("revenue"),
+        with_timeline(nights.where(is_dated()), keyed)
+        .where("neighborhood IS NOT NULL")
+        .withColumn("revenue", F.zeroifnull(booked_price()).cast("double"))
+        .withColumn("is_steady", F.col("set_key").eqNullSafe(F.lag("set_key").over(by_date)))
+        .select(
+            "listing_id",
+            "date",
+            "neighborhood",
+            "set_key",
+            "revenue",
+            F.count_if(~F.col("is_steady")).over(by_date).alias("spell"),
+            F.when(follows, F.col("revenue") - F.lag("revenue").over(by_date)).alias("growth"),
         )
-        .where((F.col("set_key") == F.col("other_set_key")) & (F.col("nights") >= _MIN_NIGHTS))
-        .drop("nights", "other_set_key")
     )
 
 
-def _two_month_steps(months: DataFrame) -> DataFrame:
-    """Each month with the listing's month before last. The month between is left to the change."""
-    before_last = Window.partitionBy("listing_id").orderBy("month").rangeBetween(-2, -2)
-    earlier = {f"{name}_before": F.first(name).over(before_last) for name in ("set_key", "revenue")}
-    return months.withColumns(earlier).where("set_key_before IS NOT NULL")
+def _market_levels(daily: DataFrame) -> DataFrame:
+    """Each neighborhood's ``level`` of revenue by date, chained from its steady listings' growth.
+
+    A date without any breaks the chain, so levels compare only within one ``stretch``.
+    """
+    so_far = Window.partitionBy("neighborhood").orderBy("date")
+    growth = daily.groupBy("neighborhood", "date").agg(F.avg("growth").alias("growth"))
+    return growth.select(
+        "neighborhood",
+        "date",
+        F.sum(F.zeroifnull("growth")).over(so_far).alias("level"),
+        F.count_if(F.col("growth").isNull()).over(so_far).alias("stretch"),
+    )
 
 
-def _single_switches(steps: DataFrame, sets: DataFrame) -> DataFrame:
-    """The steps across which just one ``amenity`` differs, and whether it was ``gained``."""
-    after = sets.select("listing_id", "set_key", "amenities").distinct()
-    before = after.toDF("listing_id", "set_key_before", "amenities_before")
-    gains = F.array_except("amenities", "amenities_before")
-    differences = F.concat(gains, F.array_except("amenities_before", "amenities"))
+def _steps(nights: DataFrame, sets: DataFrame) -> DataFrame:
+    """From each spell to the next: what was ``gained`` and ``lost``, and the net ``change``."""
+    daily = materialize(_daily_revenue(nights, sets))
+    lists = sets.select("listing_id", F.xxhash64("amenities").alias("set_key"), "amenities")
+    spells = (
+        join_summary(daily, _market_levels(daily), ["neighborhood", "date"])
+        .groupBy("listing_id", "stretch", "spell", "set_key")
+        .agg(
+            F.count("*").alias("nights"),
+            F.avg("revenue").alias("revenue"),
+            F.avg(F.col("revenue") - F.col("level")).alias("excess"),
+        )
+        .join(lists.distinct(), ["listing_id", "set_key"])
+    )
+    in_turn = Window.partitionBy("listing_id", "stretch").orderBy("spell")
+    before = F.lag(F.struct("nights", "revenue", "excess", "amenities")).over(in_turn)
     return (
-        steps.where("set_key != set_key_before")
-        .join(after, ["listing_id", "set_key"])
-        .join(before, ["listing_id", "set_key_before"])
-        .where(F.size(differences) == 1)
-        .withColumns({"amenity": F.get(differences, 0), "gained": F.size(gains) == 1})
+        spells.withColumn("before", before)
+        .where("before IS NOT NULL")
+        .select(
+            "listing_id",
+            F.array_except("amenities", "before.amenities").alias("gained"),
+            F.array_except("before.amenities", "amenities").alias("lost"),
+            (F.col("excess") - F.col("before.excess")).alias("change"),
+            # A difference of two means is as precise as one mean of this many nights.
+            (1 / (1 / F.col("nights") + 1 / F.col("before.nights"))).alias("weight"),
+            F.col("before.revenue").alias("revenue_before"),
+            "revenue",
+        )
     )
 
 
-def _estimates(by_listing: DataFrame) -> DataFrame:
-    """Pool each listing's ``count`` of switches and summed ``effect`` into one row per amenity."""
-    count, effect = F.col("count"), F.col("effect")
-    listings = F.count("*")
-    mean = F.sum(effect) / F.sum(count)
-    scatter = F.sum(effect**2) - 2 * mean * F.sum(effect * count) + mean**2 * F.sum(count**2)
-    error = F.sqrt(F.greatest(scatter, F.lit(0)) * listings / (listings - 1)) / F.sum(count)
-    estimates = by_listing.groupBy("amenity").agg(
-        F.sum(count).alias("switches"),
-        listings.alias("listing_count"),
-        (F.sum("without") / F.sum(count)).alias("revenue_without"),
-        mean.alias("effect_per_night"),
-        F.when(listings >= _MIN_LISTINGS, error).alias("standard_error"),
+def _switch_summary(steps: DataFrame) -> DataFrame:
+    gains, losses = (
+        steps.select(F.explode(side).alias("amenity"), F.col(without).alias("without"), "*")
+        for side, without in (("gained", "revenue_before"), ("lost", "revenue"))
+    )
+    return (
+        gains.union(losses)
+        .groupBy("amenity")
+        .agg(
+            F.count("*").alias("switches"),
+            F.count_distinct("listing_id").alias("listing_count"),
+            (F.sum(F.col("without") * F.col("weight")) / F.sum("weight")).alias("revenue_without"),
+        )
     )
-    margin = F.col("standard_error") * _t_quantile(F.col("listing_count") - 1)
-    center = F.col("effect_per_night")
-    return estimates.withColumns({"effect_low": center - margin, "effect_high": center + margin})
 
 
 def _t_quantile(degrees: Column) -> Column:

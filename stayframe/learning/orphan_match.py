@@ -37,7 +37,8 @@ def match_orphans(
     orphans = materialize(_orphan_evidence(nights, history, records))
     lost = materialize(_lost_records(records))
     probes = orphans.where("items IS NOT NULL").select(F.col("listing_id").alias("id"), "items")
-    candidates = nearest_sets(probes, lost.select("id", "items"), 2, threshold)
+    # The margin needs the true runner-up, not just some second record over the threshold.
+    candidates = nearest_sets(probes, lost.select("id", "items"), 2, threshold, thorough=True)
 
     best, second = F.get("neighbors", 0), F.get("neighbors", 1)
     claims = candidates.select(

@@ -19,28 +19,32 @@ _TYPICAL = {"capacity_accommodated": 3, "bedrooms": 1, "beds": 2, "listing_ratin
 # What the model predicts when it has seen no price at all.
 _DEFAULT_PRICE = 100
 
-# The one-pass solver takes up to 4,096 features. Rarer traits count as unseen.
-_MAX_TRAITS = 2000
+# A size outside this range is a typing error. Like a missing one, it becomes a trait of its own.
+PLAUSIBLE_SIZES = (0, 1000)
 
 # Each trait's effect is shrunk as if this many more listings had shown it to have none.
 _SHRINKAGE = 2.0
 
 
 def train_price_model(listings: DataFrame) -> PipelineModel:
-    """Fit a ridge regression of the log price to the staged listings with a positive price."""
+    """Fit a ridge regression of the log price to the staged listings with a positive price.
+
+    Every category and amenity that occurs is a feature, however rare. Spark solves the regression
+    in one pass while there are few, and by L-BFGS beyond; the optimum is the same.
+    """
     priced = listings.where("listing_price > 0")
     if priced.isEmpty():
         default = small_frame(listings.sparkSession, [(_DEFAULT_PRICE,)], "listing_price int")
         priced = priced.unionByName(default, allowMissingColumns=True)
     examples = materialize(priced.select(*_features(), F.log("listing_price").alias("label")))
-    count = examples.count()
+    count, deviation = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+    # Spark divides the penalty by the deviation of the labels, which is undone here.
+    penalty = _SHRINKAGE * (deviation or 1) / count
 
-    traits = CountVectorizer(
-        inputCol="traits", outputCol="trait_vector", minDF=min(3, count), vocabSize=_MAX_TRAITS
-    )
+    traits = CountVectorizer(inputCol="traits", outputCol="trait_vector", vocabSize=2**31 - 1)
     inputs = ["trait_vector", *[f"log_{name}" for name in _TYPICAL]]
     features = VectorAssembler(inputCols=inputs, outputCol="features")
-    ridge = LinearRegression(solver="normal", regParam=_SHRINKAGE / count, standardization=False)
+    ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=500)
     return Pipeline(stages=[traits, features, ridge]).fit(examples)
 
 
@@ -53,10 +57,11 @@ def predict_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
 def _features() -> list[Column]:
     categories = [F.concat_ws("=", F.lit(name), F.lower(F.trim(name))) for name in _CATEGORIES]
     amenities = F.coalesce(tag_set(parse_tag_array("amenities")), F.array(F.lit("amenities=")))
+    known = {name: F.when(F.col(name).between(*PLAUSIBLE_SIZES), F.col(name)) for name in _TYPICAL}
+    unknown = [F.when(size.isNull(), f"{name}=") for name, size in known.items()]
     sizes = [
-        F.log1p(F.when(F.col(name).between(0, 1000), F.col(name)).otherwise(typical)).alias(
-            f"log_{name}"
-        )
-        for name, typical in _TYPICAL.items()
+        F.log1p(F.coalesce(size, F.lit(_TYPICAL[name]))).alias(f"log_{name}")
+        for name, size in known.items()
     ]
-    return [F.concat(F.array(*categories), amenities).alias("traits"), *sizes]
+    traits = F.concat(F.array_compact(F.array(*categories, *unknown)), amenities)
+    return [traits.alias("traits"), *sizes]

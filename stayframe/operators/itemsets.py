@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.frames import union_all
+from stayframe.frames import spread, union_all
 from stayframe.workspace import materialize
 
 
@@ -37,8 +37,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int) ->
     levels = [frequent(masks, items)]
     singles = materialize(masks.join(levels[0], items, "left_semi"))
 
-    # The masks are small but multiply in the joins, so they are spread over all cores first.
-    masks = singles.repartition(baskets.sparkSession.sparkContext.defaultParallelism, "block")
+    # The masks are small but multiply in the joins, so they are spread out first.
+    masks = spread(singles, "block")
     for size in range(2, max_size + 1):
         added = f"item_{size}"
         extensions = singles.withColumnsRenamed({"item_1": added, "mask": "added_mask"})

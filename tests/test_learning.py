@@ -14,7 +14,8 @@ from stayframe.learning import jobs
 from stayframe.learning.amenity_effect import amenity_revenue_effect
 from stayframe.learning.bookings import BookingModel
 from stayframe.learning.orphan_match import match_orphans
-from stayframe.learning.prices import predict_prices
+from stayframe.learning.prices import predict_prices, train_price_model
+from stayframe.learning.regression import fit_changes
 from stayframe.models.rentals import Rentals
 from tests.comparing import rows_of, stated_result
 from tests.datasets import day, edit, listing, messy_feeds, night, write_feeds
@@ -34,6 +35,19 @@ def test_the_stored_price_model_beats_the_mean_and_scores_anything(
     assert [20 < price < 2000 for (price,) in rows_of(scored, "predicted_price")] == [True, True]
 
 
+def test_the_price_model_learns_the_rarest_of_thousands_of_traits(rentals_of):
+    rng = random.Random(1)
+    lists = [json.dumps([f"extra {n}" for n in rng.sample(range(4500), 5)]) for _ in range(9000)]
+    listings = [listing(key, amenities=items) for key, items in enumerate(lists)]
+    listings += [listing(-key, amenities='["Helipad"]', price="900") for key in range(1, 5)]
+    staged = rentals_of(listings=listings).staged_listings
+    model = train_price_model(staged)
+    assert model.stages[0].vocabulary.index("helipad") > 4096
+    scored = predict_prices(model, staged.where("listing_id IN (-1, 1)"))
+    (_, dear), (_, usual) = rows_of(scored, "listing_id", "predicted_price")
+    assert dear > 350 and usual == pytest.approx(100, rel=0.05)
+
+
 def test_the_stored_booking_model_ranks_booked_nights_higher(spark, sample_dir, tmp_path):
     rows = jobs.booking_model(spark, sample_dir, str(tmp_path / "model")).toArrow().to_pandas()
     booked, free = rows.booked.sum(), (~rows.booked).sum()
@@ -136,6 +150,46 @@ def test_a_planted_effect_is_told_apart_from_level_and_trend(rentals_of):
     assert 17 < sauna.effect_low < 20 < sauna.effect_high < 23
 
 
+def test_amenities_that_change_in_pairs_over_a_few_nights_are_told_apart(rentals_of):
+    """Half of the nights are booked, so an amenity earns half of what it adds to the price."""
+    markups = {"sauna": 40, "pool": 20, "piano": 0, "left": 9, "right": 9, "rare": 50}
+    changes = [([], ["sauna", "pool"]), (["pool"], ["piano"]), ([], ["pool", "piano"]), ([], [])]
+    changes = [*changes, ([], ["left", "right"])] * 6 + [([], ["sauna", "rare"])] * 2
+    feeds = {"listings": [], "calendar": [], "amenities_changelog": []}
+    for key, (before, after) in enumerate(changes):
+        feeds["listings"].append(listing(key, amenities=json.dumps(before)))
+        feeds["amenities_changelog"].append(edit(key, "2022-03-05", json.dumps(after)))
+        for number in range(1, 9):
+            markup = sum(markups[name] for name in (before if number < 5 else after))
+            price, booking = str(100 + 3 * number + markup), (number // 2 + key) % 2 or None
+            feeds["calendar"].append(night(key, f"2022-03-0{number}", "f", booking, price))
+    feeds["amenities_changelog"].append(edit(3, "2023-01-01", '["late"]'))
+
+    rentals = rentals_of(**feeds)
+    effects = amenity_revenue_effect(rentals.staged_calendar, rentals.amenity_timeline)
+    assert rows_of(effects, "amenity", "status", "effect_per_night") == [
+        ("late", "no_comparison", None),
+        ("left", "always_changed_with_others", None),
+        ("piano", "estimated", pytest.approx(0, abs=1e-6)),
+        ("pool", "estimated", pytest.approx(10)),
+        ("rare", "too_few_listings", None),
+        ("right", "always_changed_with_others", None),
+        ("sauna", "estimated", pytest.approx(20)),
+    ]
+
+
+def test_fitting_in_blocks_gives_the_joint_solution(spark):
+    rng, names = np.random.default_rng(2), np.array(list("abcd"))
+    design, changes = rng.integers(-1, 2, (300, 4)), rng.normal(size=300)
+    rows = [
+        (key // 3, list(names[signs > 0]), list(names[signs < 0]), change, 1.0)
+        for key, (signs, change) in enumerate(zip(design, changes))
+    ]
+    schema = "key int, gained array<string>, lost array<string>, change double, weight double"
+    effects, _ = fit_changes(small_frame(spark, rows, schema), "key", list("abcd"), block_size=3)
+    assert effects == pytest.approx(np.linalg.lstsq(design, changes)[0], abs=1e-5)
+
+
 def test_records_whose_id_is_hidden_find_their_own_calendar(spark, sample_dir):
     rentals = Rentals.from_folder(spark, sample_dir)
     hidden = F.col("id") % 4 == 0
