@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.analytics import amenities, occupancy, pricing, stays
+from stayframe.analytics import amenities, occupancy, pace, pricing, stays
 from stayframe.analytics.price_index import matched_price_index
 from stayframe.frames import as_result
+from stayframe.models.staging import staged_calendar
 from stayframe.models.warehouse import Warehouse, open_rentals
 
 
@@ -141,6 +142,14 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_price_index(*_nights_and_listings(spark, data_dir))
 
 
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's bookings and revenue as known at the end of every delivery day."""
+    rentals = open_rentals(spark, data_dir)
+    # A warehouse's own staged calendar may hold the updates already, so the extract is staged.
+    opening = staged_calendar(rentals.calendar)
+    return as_result(pace.booking_pace(opening, rentals.feeds.read("calendar_updates")))
+
+
 def _nights_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rentals = open_rentals(spark, data_dir)
     return rentals.staged_calendar, rentals.staged_listings

@@ -23,6 +23,7 @@ from stayframe.models.core import located
 from stayframe.operators.ranking import top_per_group, with_standings
 from stayframe.operators.sketches import HLL_PRECISION
 from stayframe.operators.windows import with_totals_through
+from stayframe.workspace import materialize
 
 _ACTIVITY = ("nights", "booked_nights", "revenue")
 
@@ -116,8 +117,9 @@ def revenue_bridge(nights: DataFrame, listings: DataFrame) -> DataFrame:
     """Explain each neighborhood's change in revenue from the month before.
 
     Revenue is nights times occupancy times the revenue per booked night. Moving these to their
-    new values one after the other gives three effects that add up to the change. Months that
-    follow one without a booking have nothing to compare with.
+    new values one after the other gives three effects that add up to the change. Every month
+    but the first is explained in full: a neighborhood that enters or leaves has its whole change
+    under supply, and one that starts from no bookings has it under occupancy.
     """
     months = (
         nights.where(is_dated())
@@ -127,12 +129,18 @@ def revenue_bridge(nights: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("neighborhood", "month")
         .agg(*[F.sum(name).cast("double").alias(name) for name in _ACTIVITY])
     )
-    by_month = Window.partitionBy("neighborhood").orderBy("month")
-    steps = months.withColumn("before", F.lag(F.struct("month", *_ACTIVITY)).over(by_month))
-    start, end = F.col("before.revenue"), F.col("revenue")
-    with_new_supply = start * F.col("nights") / F.col("before.nights")
-    with_new_occupancy = start * F.col("booked_nights") / F.col("before.booked_nights")
-    return steps.where("add_months(before.month, 1) = month AND before.booked_nights > 0").select(
+    months = materialize(months)
+    earlier = months.select(
+        "neighborhood", F.add_months("month", 1).alias("month"), F.struct(*_ACTIVITY).alias("before")
+    )
+    first, last = (months.agg(bound("month")).scalar() for bound in (F.min, F.max))
+    steps = months.join(earlier, ["neighborhood", "month"], "full").fillna(0, list(_ACTIVITY))
+
+    start, end = F.zeroifnull("before.revenue"), F.col("revenue")
+    with_new_supply = F.coalesce(start * F.col("nights") / F.col("before.nights"), end)
+    at_old_rate = F.try_divide(start * F.col("booked_nights"), F.col("before.booked_nights"))
+    with_new_occupancy = F.coalesce(at_old_rate, end)
+    return steps.where((F.col("month") > first) & (F.col("month") <= last)).select(
         "neighborhood",
         "month",
         start.alias("revenue_before"),

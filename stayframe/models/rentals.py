@@ -1,6 +1,7 @@
 """The relations wired to their inputs."""
 
 import datetime
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
@@ -56,14 +57,21 @@ class Rentals:
         setattr(self, name, rows)
         self._given.add(name)
 
+    def derive(self, *names: str) -> Self:
+        """Undo :meth:`use`, so that these relations are computed from their inputs again."""
+        for name in names:
+            vars(self).pop(name, None)
+            self._given.discard(name)
+        return self
+
     def is_derived(self, name: str) -> bool:
         """Whether reading the relation still means computing it from its inputs."""
         return name not in self._given
 
-    def keep(self, *names: str) -> None:
-        """Compute these relations once, in turn, for the sake of several readers."""
+    def keep(self, *names: str, without: Sequence[str] = ()) -> None:
+        """Compute these relations once, in turn, for readers that need none of ``without``."""
         for name in filter(self.is_derived, names):
-            self.use(name, materialize(self[name]))
+            self.use(name, materialize(self[name].drop(*without)))
 
     @cached_property
     def listings(self) -> DataFrame:

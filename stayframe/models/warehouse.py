@@ -9,31 +9,60 @@ from stayframe.frames import public_columns
 from stayframe.models.descriptions import describe_columns
 from stayframe.models.relations import RELATIONS, TABLES, Relation
 from stayframe.models.rentals import Rentals
-from stayframe.models.staging import staged_listings
 from stayframe.sources import catalog, journal
 from stayframe.sources.feeds import Feeds
 from stayframe.sources.files import Folder
-from stayframe.sources.tables import StoredTable
+from stayframe.sources.schemas import SCHEMAS
+from stayframe.sources.tables import StoredTable, Version
 from stayframe.workspace import scratch_folder
 
+# The views that read a source directly, each with the key of the warehouse's copy of that source.
+# Edits have no key of their own, so delivered ones are told apart by load time and copy number.
+SOURCE_VIEWS = {
+    "staged_listings": ("id",),
+    "staged_changelog": ("listing_id", "change_at", "amenities", "loaded_at", "_copy"),
+}
+
+# Merges note these on the nights that they write. They are not part of any relation.
+_MERGE_NOTES = ("loaded_at", "action")
+
 
 class Warehouse:
-    """Tables live in ``<root>/<layer>/<table>`` and are published as ``<layer>.<table>``."""
+    """Tables live in ``<root>/<layer>/<table>`` and are published as ``<layer>.<table>``.
+
+    Given the number of a ``build``, the tables show nothing that later builds wrote.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, build: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.build = build
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the session's scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, name: str) -> StoredTable:
-        """The stored table of one of the ten relations."""
+    @classmethod
+    def built(cls, spark: SparkSession, root: str) -> Self:
+        """The warehouse as its last build that reached the fact left it, with all changes since.
+
+        A build that stopped or failed its gate earlier may have renewed some tables. These are
+        passed over, so that the tables agree with each other.
+        """
+        build = cls(spark, root).last_build()
+        if not build:
+            raise FileNotFoundError(f"no warehouse has been built at {root}")
+        return cls(spark, root, build)
+
+    def table(self, name: str, by_day: bool | None = None) -> StoredTable:
+        """The stored table of one of the ten relations, by default in the layout that it has."""
         relation = RELATIONS[name]
         folder = f"{relation.layer}/{relation.table_name}"
-        return self.table_at(folder, relation.key, relation.cluster_by)
+        table = self.table_at(folder, relation.key, relation.cluster_by, "date" if by_day else None)
+        if by_day is None and table.exists():
+            table.partition_by = table.at(table.version()).partition_by
+        return table
 
     def table_at(
         self,
@@ -42,57 +71,73 @@ class Warehouse:
         cluster_by: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> StoredTable:
-        """Any other table below the root, such as a quarantine or a stream's output."""
-        return StoredTable(self.spark, self.folder.path(folder), key, cluster_by, partition_by)
+        """Any other table below the root, such as a stream's output."""
+        path = self.folder.path(folder)
+        return StoredTable(self.spark, path, key, cluster_by, partition_by, counts=self._counts)
+
+    def source_copy(self, view: str) -> StoredTable:
+        """The raw rows behind one of the ``SOURCE_VIEWS``: those built from and those delivered."""
+        return self.table_at(f"state/{_source_of(view)}", SOURCE_VIEWS[view])
 
-    def listing_records(self) -> StoredTable:
-        """The latest raw record of each listing, once updates have been applied to a build."""
-        return self.table_at(f"state/listing_records_{self.last_build()}", key=["id"])
+    def quarantine(self, feed: str) -> StoredTable:
+        """The rows of a feed that the screen turned away, each with its ``reason``."""
+        return self.table_at(f"quarantine/{feed}", [*SCHEMAS[feed], "_copy"])
 
     def last_build(self) -> int:
         """The number of the run that built the current fact, 0 if none has."""
         return journal.last_run_of(self.folder, "daily_fact")
 
     def reopen(self) -> Rentals:
-        """The built relations as they are stored now, over the sources of the last build."""
-        if not self.last_build():
-            raise FileNotFoundError(f"no warehouse has been built at {self.folder.root}")
-        settings = journal.inputs_of(self.folder, self.last_build())
+        """The relations of :meth:`built` with the settings of that build. No feed is opened."""
+        built = self.built(self.spark, self.folder.root)
+        settings = journal.inputs_of(self.folder, built.build)
+        tables = {name: built.table(name) for name in TABLES}
+        tables = {name: table for name, table in tables.items() if table.exists()}
+        if "neighborhood_price_change" in tables:
+            settings |= tables["neighborhood_price_change"].current().labels
         rentals = Rentals.from_settings(self.spark, settings)
-        if self.listing_records().exists():
-            rentals.use("staged_listings", staged_listings(self.listing_records().read()))
-        for name in TABLES:
-            if self.table(name).exists():
-                rentals.use(name, self.table(name).read())
+        for view in SOURCE_VIEWS:
+            rentals.use(view, RELATIONS[view].view(built.source_copy(view).read()))
+        for name, table in tables.items():
+            rentals.use(name, table.read().drop(*_MERGE_NOTES))
         return rentals
 
     def store(self, rentals: Rentals, *names: str) -> None:
         """Replace the tables of these relations in turn. Each reads those stored before it."""
         for name in names:
             table = self.table(name)
-            table.replace(rentals[name])
+            table.adopt(draft_relation(table, rentals, name, self.build or 0))
             rentals.use(name, table.read())
 
-    def publish(self, name: str, feeds: Feeds) -> DataFrame:
-        """Publish a relation as it is declared: its stored table, or a view of its source."""
-        if not RELATIONS[name].view:
-            return self.publish_table(name)
-        (parent,) = RELATIONS[name].depends_on
-        return self.publish_view(name, None if parent in RELATIONS else feeds.subquery(parent))
-
-    def publish_table(self, name: str) -> DataFrame:
-        """Show the stored table's current rows in the catalog, and read them from there."""
-        relation, table = RELATIONS[name], self.table(name)
-        columns = describe_columns(name, public_columns(table.read()).columns)
+    def publish(self, name: str, feeds: Feeds | None = None) -> DataFrame:
+        """Publish a relation as it is declared, and read it from the catalog.
+
+        A view of a source follows ``feeds`` if they are given, else the warehouse's own copy.
+        """
+        relation = RELATIONS[name]
         catalog.create_schema(self.spark, relation.layer, self.folder.path(relation.layer))
+        if name in SOURCE_VIEWS:
+            source, copy = _source_of(name), self.source_copy(name)
+            rows = feeds.subquery(source) if feeds else f"({copy.query(list(SCHEMAS[source]))})"
+            return define_view(self.spark, name, rows, temporary=False)
+        if relation.view:
+            return define_view(self.spark, name, temporary=False)
+        table = self.table(name)
+        columns = describe_columns(name, public_columns(table.read().drop(*_MERGE_NOTES)).columns)
         catalog.publish_table(relation.catalog_name, table, relation.description, columns)
         return self.spark.table(relation.catalog_name)
 
-    def publish_view(self, name: str, source: str | None = None) -> DataFrame:
-        """Define a relation in the catalog as a view, and read it from there."""
-        layer = RELATIONS[name].layer
-        catalog.create_schema(self.spark, layer, self.folder.path(layer))
-        return define_view(self.spark, name, source, temporary=False)
+    def _counts(self, version: Version) -> bool:
+        return self.build is None or version.labels.get("build", 0) <= self.build
+
+
+def draft_relation(table: StoredTable, rentals: Rentals, name: str, build: int) -> Version:
+    """Write a relation, labelled with its build and the dates that its report compares."""
+    guide = None
+    if name == "daily_fact":
+        is_stored = not rentals.is_derived("staged_calendar")
+        guide = rentals.staged_calendar if is_stored else rentals.calendar
+    return table.draft(rentals[name], guide, build=build, dates=rentals.settings()["dates"])
 
 
 def open_rentals(spark: SparkSession, data_dir: str) -> Rentals:
@@ -118,3 +163,7 @@ def define_view(
     columns = describe_columns(name, relation.view.columns)
     catalog.publish_view(spark, view, query, relation.description, columns, temporary)
     return spark.table(view)
+
+
+def _source_of(view: str) -> str:
+    return RELATIONS[view].depends_on[0]

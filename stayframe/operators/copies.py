@@ -9,12 +9,18 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
-    """Repeat each row ``copies`` times. Large counts are dealt out to many tasks in chunks."""
+def expand_copies(
+    rows: DataFrame, chunk_size: int = 10_000, number_as: str | None = None
+) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 1 in the column ``number_as`` if given.
+
+    Large counts are dealt out to many tasks in chunks.
+    """
     copies = F.col("copies")
     chunks = rows.where(copies > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size)))
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + chunk_size - 1, copies))
-    expanded = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(numbers))
-    return expanded.drop("copies", "_first", "_copy")
+    spread = chunks.repartition(*chunks.columns)
+    expanded = spread.withColumn(number_as or "_number", F.explode(numbers))
+    return expanded.drop("copies", "_first", "_number")

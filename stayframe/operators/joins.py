@@ -1,6 +1,6 @@
 """Joins on keys that may be null or hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from stayframe.workspace import materialize
 # This many fixed-width keys make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to about this many values of a key column are handed to the scan one by one.
+MAX_LISTED_VALUES = 200
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null. The key columns appear once, as in ``USING``."""
@@ -37,15 +40,36 @@ def join_summary(
     return rows.join(materialize(summary), list(keys), how)
 
 
-def prefilter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Drop rows that cannot match ``wanted``, if that takes no shuffle.
+def broadcast_keys(keys: DataFrame, count: int | None) -> DataFrame:
+    """Mark a table of keys for broadcast if its ``count`` is known and small enough."""
+    return F.broadcast(keys) if count is not None and count <= MAX_BROADCAST_KEYS else keys
+
 
-    This shrinks a large input ahead of an expensive step. With more than ``max_keys`` keys the
-    rows come back unfiltered, so the caller still has to join.
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """:func:`matching` as a function, for picking a batch's keys out of a far larger table.
+
+    The range of each key column, and its values if they are few, become filters that reach the
+    scan and skip files and row groups. A semi-join then picks the exact keys; it shuffles what is
+    left only if they are too many to broadcast. The rows are the same at every size.
     """
-    wanted = materialize(wanted.select(*keys).distinct())
-    if wanted.count() > max_keys:
-        return rows
-    return join_null_safe(rows, F.broadcast(wanted), keys, "left_semi")
+    wanted = wanted.select(*keys).distinct()
+    measures = (F.min, F.max, F.count, F.approx_count_distinct)
+    # Integers and dates survive being written as text, which makes a long list cheap to send.
+    types = {key: kind for key, kind in wanted.dtypes if kind in ("int", "bigint", "date")}
+    extents = [F.array(*[measure(key).cast("string") for measure in measures]) for key in types]
+    count, *found = wanted.agg(F.count("*"), *extents).first()
+
+    conditions = ["true" if count else "false"]
+    for (key, kind), (low, high, filled, values) in zip(types.items(), found):
+        literal = f"CAST('{{}}' AS {kind})".format
+        if not int(filled):
+            known = "false"
+        elif int(values) <= MAX_LISTED_VALUES:
+            listed = wanted.agg(F.collect_set(F.col(key).cast("string"))).first()[0]
+            known = f"`{key}` IN ({', '.join(map(literal, sorted(listed)))})"
+        else:
+            known = f"`{key}` >= {literal(low)} AND `{key}` <= {literal(high)}"
+        conditions.append(known if int(filled) == count else f"({known} OR `{key}` IS NULL)")
+
+    in_extent, wanted = " AND ".join(conditions), broadcast_keys(wanted, count)
+    return lambda rows: join_null_safe(rows.where(in_extent), wanted, keys, "left_semi")

@@ -48,11 +48,14 @@ class UpdatedRentals(Rentals):
         return staging.staged_listings(keep_best(versions, ["id"], latest_record_first()))
 
     @cached_property
-    def staged_calendar(self) -> DataFrame:
+    def night_versions(self) -> DataFrame:
         extract = staging.parsed_nights(self.calendar.where("listing_id IS NOT NULL"))
         updates = delivered_nights(self.feeds.read("calendar_updates"))
-        versions = extract.unionByName(updates, allowMissingColumns=True)
-        return keep_best(versions, NIGHT_KEY, latest_night_first()).drop("loaded_at")
+        return extract.unionByName(updates, allowMissingColumns=True)
+
+    @cached_property
+    def staged_calendar(self) -> DataFrame:
+        return keep_best(self.night_versions, NIGHT_KEY, latest_night_first()).drop("loaded_at")
 
     @cached_property
     def staged_changelog(self) -> DataFrame:

@@ -1,20 +1,26 @@
 """Jobs that take the feeds in ``data_dir`` through a build, refresh or merge.
 
 Each starts a scratch warehouse from the first extract, applies the later deliveries where the
-job has any, and reads the outcome back from storage.
+job has any, and reads the outcome back from storage. ``build_all``, ``refresh_warehouse`` and
+``rerun_report`` publish that warehouse in the session's catalog; the others leave it alone.
 """
 
+import datetime
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayframe.frames import as_result, small_frame
+from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models.core import daily_fact
-from stayframe.models.relations import RELATIONS, TABLES
+from stayframe.models.relations import RELATIONS, REPORTS, TABLES
 from stayframe.models.rentals import Rentals
-from stayframe.models.warehouse import Warehouse
-from stayframe.plans import corrections, deliveries, merges, partitions, update
+from stayframe.models.warehouse import Warehouse, open_rentals
+from stayframe.plans import comparison, corrections, deliveries, merges, partitions, update
 from stayframe.plans.build import build
+from stayframe.plans.concurrency import side_by_side
 from stayframe.plans.deliveries import UpdatedRentals
-from stayframe.plans.dictionary import describe_warehouse
+from stayframe.plans.dictionary import describe_relations
 from stayframe.quality.screens import SCREENS
 from stayframe.sources.feeds import Feeds
 from stayframe.sources.tables import StoredTable
@@ -34,26 +40,49 @@ def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a gated build under each screen, to show how far each lets the sources get."""
-    rows = []
-    for run, screen in SCREENS.items():
-        report = build(spark, data_dir, scratch_folder(spark), screen=screen, gated=True)
-        rows += [
-            (run, name, outcome.status, outcome.failed_checks, outcome.row_count)
-            for name, outcome in report.outcomes.items()
-        ]
+    trial = functools.partial(build, spark, data_dir, gated=True, publish=False)
+    trials = [functools.partial(trial, scratch_folder(spark), screen=s) for s in SCREENS.values()]
+    rows = [
+        (run, name, outcome.status, outcome.failed_checks, outcome.row_count)
+        for run, report in zip(SCREENS, side_by_side(spark, *trials))
+        for name, outcome in report.outcomes.items()
+    ]
     schema = "run string, relation string, status string, failed_checks bigint, row_count bigint"
     return small_frame(spark, rows, schema)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, and document every published column with its meaning, checks and profile."""
-    build(spark, data_dir, scratch_folder(spark))
-    return describe_warehouse(spark)
+    """Document every column of the feeds' or a built warehouse's relations, with its checks."""
+    rentals = open_rentals(spark, data_dir)
+    rentals.keep(*TABLES)
+    return describe_relations(rentals)
+
+
+def rerun_report(
+    spark: SparkSession,
+    data_dir: str,
+    past_date: datetime.date = datetime.date(2021, 10, 15),
+    recent_date: datetime.date = datetime.date(2022, 4, 15),
+) -> DataFrame:
+    """Build, then publish the price report for other dates from the stored fact alone."""
+    root = scratch_folder(spark)
+    build(spark, data_dir, root)
+    report = update.rerun_report(spark, root, "neighborhood_price_change", past_date, recent_date)
+    return as_result(report)
+
+
+def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the strictest screen changes in every relation and column, against no screen."""
+    roots = {screen: scratch_folder(spark) for screen in ("raw", "clean")}
+    trial = functools.partial(build, spark, data_dir, publish=False)
+    trials = [functools.partial(trial, root, screen=SCREENS[name]) for name, root in roots.items()]
+    side_by_side(spark, *trials)
+    return comparison.compare_builds(spark, *roots.values(), scratch_folder(spark))
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by month, and return control totals for each partition."""
-    table = partitions.fact_by(Warehouse.scratch(spark), "month")
+    table = partitions.fact_by_month(Warehouse.scratch(spark))
     partitions.write_by_month(table, Rentals.from_folder(spark, data_dir).daily_fact)
     return as_result(partitions.month_summary(table))
 
@@ -63,13 +92,27 @@ def refresh_incremental(
 ) -> DataFrame:
     """The fact, stored by day, after its last days have been refreshed with calendar updates."""
     rentals = Rentals.from_folder(spark, data_dir)
-    table = partitions.fact_by(Warehouse.scratch(spark), "date")
-    partitions.refresh(table, rentals.daily_fact)
+    table = Warehouse.scratch(spark).table("daily_fact", by_day=True)
+    table.replace(rentals.daily_fact, guide=rentals.calendar)
     nights = UpdatedRentals(rentals.feeds).staged_calendar
     partitions.refresh(table, daily_fact(nights, rentals.amenity_timeline), lookback_days)
     return as_result(table.read())
 
 
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, lookback_days: int = partitions.LOOKBACK_DAYS
+) -> DataFrame:
+    """The three published reports after a refresh of the last days of the partitioned fact."""
+    root = scratch_folder(spark)
+    build(spark, data_dir, root, by_day=True)
+    update.refresh_warehouse(spark, data_dir, root, lookback_days)
+    published = [
+        spark.table(RELATIONS[name].catalog_name).select(F.lit(name).alias("report"), "*")
+        for name in REPORTS
+    ]
+    return as_result(union_all(published, fill_missing=True))
+
+
 def calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged calendar after late bookings, cancellations, prices and nights are merged in."""
     nights, feeds = _stored(spark, data_dir, "staged_calendar")
@@ -123,13 +166,12 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry all later deliveries through the stored tables; count their rows before and after."""
-    rentals, warehouse = Rentals.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.store(rentals, *TABLES)
-    update.apply_deliveries(rentals.feeds, warehouse, rentals)
-    counts = [
-        (name, rentals[name].count(), warehouse.table(name).read().count()) for name in TABLES
-    ]
+    """Build, carry all later deliveries through, and count the relations before and after."""
+    warehouse = Warehouse.scratch(spark)
+    built = build(spark, data_dir, warehouse.folder.root, publish=False).outcomes
+    update.apply_deliveries(spark, data_dir, warehouse.folder.root)
+    updated = warehouse.reopen()
+    counts = [(name, built[name].row_count, updated[name].count()) for name in RELATIONS]
     return small_frame(spark, counts, "relation string, rows_before bigint, rows_after bigint")
 
 

@@ -6,11 +6,12 @@ change. Deliveries may come in any batches, in any order and more than once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.models import core, staging
 from stayframe.models.amenities import amenity_history
+from stayframe.operators.copies import count_copies, expand_copies
 from stayframe.operators.joins import join_null_safe
 from stayframe.operators.ranking import keep_best
 from stayframe.plans.deliveries import delivered_nights, latest_night_first, latest_record_first
@@ -55,6 +56,11 @@ def merge_listing_updates(dimension: StoredTable, listing_updates: DataFrame) ->
     _merge_latest(dimension, incoming, latest_record_first("_record."))
 
 
+def merge_counted_rows(table: StoredTable, rows: DataFrame) -> None:
+    """Add rows that have no key. Repeats in one batch all stay; a batch sent again adds nothing."""
+    table.merge(expand_copies(count_copies(rows), number_as="_copy"))
+
+
 def read_merged(table: StoredTable) -> DataFrame:
     """A table that took updates, with each row's ``action``: kept, updated or inserted."""
     return table.read().fillna({"action": "kept"})
@@ -88,10 +94,14 @@ def span_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _merge_latest(table: StoredTable, incoming: DataFrame, order: Sequence[Column]) -> None:
     """:func:`merge_best`, noting in ``action`` whether the first extract had the key."""
-    rivals = stored_rivals(table, incoming)
-    extracted = rivals
-    if "action" in rivals.columns:
-        extracted = rivals.where("action IS DISTINCT FROM 'inserted'")
-    actions = extracted.select(*table.key, F.lit("updated").alias("action"))
-    winners = winning_rows(incoming, rivals, table.key, order)
-    table.merge(winners.join(actions, table.key, "left").fillna({"action": "inserted"}))
+    rivals = stored_rivals(table, incoming).withColumn("_incoming", F.lit(False))
+    # Reduced to one row per key, a hot key in the batch cannot crowd the windows below.
+    challengers = keep_best(incoming, table.key, order).withColumns(
+        {"_incoming": F.lit(True), "action": F.lit("inserted")}
+    )
+    is_new = F.bool_and(F.col("action").eqNullSafe("inserted")).over(Window.partitionBy(*table.key))
+    contest = challengers.unionByName(rivals, allowMissingColumns=True).withColumn(
+        "action", F.when(is_new, "inserted").otherwise("updated")
+    )
+    winners = keep_best(contest, table.key, [*order, F.asc("_incoming")]).where("_incoming")
+    table.merge(winners.select(*incoming.columns, "action"))

@@ -23,17 +23,17 @@ from stayframe.models.staging import parsed_nights, staged_calendar
 from stayframe.operators.checks import missing_parents
 from stayframe.operators.copies import count_copies
 from stayframe.operators.graph import connected_components
-from stayframe.operators.joins import join_null_safe, join_summary, prefilter
+from stayframe.operators.joins import join_null_safe, join_summary
 from stayframe.operators.ranking import keep_best
 from stayframe.operators.spans import close_spans
 from stayframe.workspace import materialize
 
 
 def stage_orphans_only(rentals: Rentals) -> None:
-    """Where that is cheap, drop known listings from a calendar that is yet to be staged."""
+    """Drop known listings from a calendar that is yet to be staged."""
     if rentals.is_derived("staged_calendar"):
         orphans = missing_parents(rentals.calendar, rentals.staged_listings, "listing_id")
-        rentals.use("calendar", prefilter(rentals.calendar, orphans, ["listing_id"]))
+        rentals.use("calendar", rentals.calendar.join(materialize(orphans), "listing_id", "semi"))
 
 
 def orphan_listings(nights: DataFrame, events: DataFrame, listings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stayframe.frames import as_result, labelled_union
 from stayframe.functions.nights import NIGHT_KEY
 from stayframe.functions.parsing import parse_flag, parse_money, parse_tag_array
+from stayframe.models.relations import REPORTS
 from stayframe.models.warehouse import Warehouse, open_rentals
 from stayframe.operators import checks, sketches
 from stayframe.operators.spans import span_conflicts
@@ -20,7 +21,8 @@ _ACTIVITY_FEEDS = ("calendar", "amenities_changelog", "calendar_updates", "ameni
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the sources and the ten relations, counted and graded."""
     rentals = open_rentals(spark, data_dir)
-    rentals.keep("staged_calendar", "amenity_history", "amenity_timeline", "longest_stay")
+    rentals.keep("staged_calendar", "amenity_history", "amenity_timeline")
+    rentals.keep("daily_amenities", "daily_fact", *REPORTS, without=["amenities"])
     return run_checks(rentals)
 
 

@@ -17,49 +17,61 @@ class Check:
     """A rule about one relation.
 
     A rule about single rows is a SQL condition, ``fails_when``; all of a relation's conditions
-    are counted in one scan. Any other rule gives its ``violations``, each of which adds
-    ``weight`` to the failures.
+    are counted in one scan, by failing rows or, ``by_value``, by failing values. Any other rule
+    gives its ``violations``, each of which adds ``weight`` to the failures.
     """
 
     kind: str
-    subject: str
+    columns: tuple[str, ...]
     severity: str = "error"
+    on_key: bool = False
     fails_when: str | None = None
+    by_value: bool = False
     violations: Callable[[DataFrame, Rentals], DataFrame] | None = None
     weight: str = "1"
 
+    @property
+    def subject(self) -> str:
+        """What reports say the check is about."""
+        return "key" if self.on_key else self.columns[0]
+
+    @property
+    def label(self) -> str:
+        """The kind, with the columns if there are several."""
+        return self.kind if len(self.columns) == 1 else f"{self.kind}({', '.join(self.columns)})"
+
 
 def not_null(*columns: str) -> list[Check]:
     """Each column is filled in every row."""
-    return [Check("not_null", column, fails_when=f"{column} IS NULL") for column in columns]
+    return [Check("not_null", (column,), fails_when=f"{column} IS NULL") for column in columns]
 
 
 def expression(column: str, rule: str) -> Check:
     """A SQL condition on the column is never false."""
-    return Check("expression", column, fails_when=f"NOT ({rule})")
+    return Check("expression", (column,), fails_when=f"NOT ({rule})")
 
 
 def unique(*key: str, where: str = "true") -> Check:
     """No key repeats among the rows that meet ``where``. Counts keys."""
     return Check(
-        "unique", "key", violations=lambda rows, _: checks.repeated_keys(rows.where(where), key)
+        "unique",
+        key,
+        on_key=True,
+        violations=lambda rows, _: checks.repeated_keys(rows.where(where), key),
     )
 
 
-def accepted_values(column: str, accepted: Sequence) -> Check:
+def accepted_values(column: str, accepted: Sequence[str | bool]) -> Check:
     """The column holds only the accepted values, or null. Counts distinct values."""
-    return Check(
-        "accepted_values",
-        column,
-        violations=lambda rows, _: checks.unaccepted_values(rows, column, accepted),
-    )
+    outside = f"{column} NOT IN ({', '.join(map(repr, accepted))})"
+    return Check("accepted_values", (column,), fails_when=outside, by_value=True)
 
 
 def relationships(column: str, parent: str, severity: str = "error") -> Check:
     """Every value occurs in the same column of the parent relation. Counts rows."""
     return Check(
         "relationships",
-        column,
+        (column,),
         severity,
         violations=lambda rows, rentals: checks.missing_parents(rows, rentals[parent], column),
         weight="failing_rows",
@@ -68,7 +80,12 @@ def relationships(column: str, parent: str, severity: str = "error") -> Check:
 
 def no_overlap(*key: str) -> Check:
     """No span of a key is inverted or overlaps the one before. Counts spans."""
-    return Check("no_overlap", "key", violations=lambda rows, _: span_conflicts(rows, key))
+    return Check(
+        "no_overlap",
+        (*key, "valid_from", "valid_to"),
+        on_key=True,
+        violations=lambda rows, _: span_conflicts(rows, key),
+    )
 
 
 def grade(rows: DataFrame, rules: Sequence[Check], rentals: Rentals) -> DataFrame:
@@ -78,9 +95,7 @@ def grade(rows: DataFrame, rules: Sequence[Check], rentals: Rentals) -> DataFram
         for rule in rules
         if rule.violations
     ]
-    row_tallies = [
-        _tally(rule, F.count_if(F.expr(rule.fails_when))) for rule in rules if rule.fails_when
-    ]
+    row_tallies = [_tally(rule, _row_failures(rule)) for rule in rules if rule.fails_when]
     if row_tallies:
         tallies.append(rows.agg(F.array(*row_tallies)))
 
@@ -89,6 +104,12 @@ def grade(rows: DataFrame, rules: Sequence[Check], rentals: Rentals) -> DataFram
     return counted.withColumn("status", status)
 
 
+def _row_failures(rule: Check) -> Column:
+    if rule.by_value:
+        return F.count_distinct(F.when(F.expr(rule.fails_when), F.col(rule.subject)))
+    return F.count_if(F.expr(rule.fails_when))
+
+
 def _tally(rule: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(rule.kind).alias("kind"),

@@ -4,7 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from stayframe.sources.tables import StoredTable
+from stayframe.sources.tables import StoredTable, partition_value
+
+# The table property that says which version of a partitioned table the catalog shows.
+_SHOWN_VERSION = "stayframe.version"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -17,35 +20,46 @@ def publish_table(
 ) -> None:
     """Point ``name`` at the table's current files, exposing the described ``columns``.
 
-    While the columns stay the same, only the location moves, so readers always find a table.
+    While the columns stay the same, only locations move, so readers always find a table. Of a
+    partitioned table, only the partitions with pending merges are rewritten. Any other table
+    with pending merges is not rewritten at all, but shown as a view that lays them over it.
     """
     spark = table.spark
-    table.compact()
-    location = _quoted(table.location())
-    types = dict(table.read().dtypes)
-    wanted = [(column, types[column], text) for column, text in columns.items()]
+    if table.partition_by:
+        table.compact()
+    table.limit_merges(1)
+    current = table.current()
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    # Dropping a managed table would delete files that are not ours.
+    if kind not in (None, "EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} exists and is not an external table")
 
-    if spark.catalog.tableExists(name):
-        # Dropping a managed table would delete files that are not ours.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        published = [
-            (field.name, field.dataType.simpleString(), field.metadata.get("comment"))
-            for field in spark.table(name).schema
-        ]
-        if published == wanted:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(description)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
+    if current.merges:
+        query = table.query(list(columns))
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        publish_view(spark, name, query, description, columns)
+        return
 
-    definitions = ", ".join(
-        f"`{column}` {data_type} COMMENT {_quoted(text)}" for column, data_type, text in wanted
-    )
-    spark.sql(
-        f"CREATE TABLE {name} ({definitions}) USING parquet"
-        f" LOCATION {location} COMMENT {_quoted(description)}"
-    )
+    types = {field.name: field.dataType.simpleString() for field in current.columns()}
+    wanted = [(column, types[column], text) for column, text in columns.items()]
+    location = _quoted(table.folder.path("data" if table.partition_by else current.folders[0]))
+    if kind == "EXTERNAL" and _has_layout(spark, name, wanted, table.partition_by):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(description)}")
+    else:
+        definitions = ", ".join(
+            f"`{column}` {data_type} COMMENT {_quoted(text)}" for column, data_type, text in wanted
+        )
+        partitioning = f" PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
+        if kind:
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({definitions}) USING parquet{partitioning}"
+            f" LOCATION {location} COMMENT {_quoted(description)}"
+        )
+    if table.partition_by:
+        _move_partitions(name, table)
 
 
 def publish_view(
@@ -66,6 +80,46 @@ def publish_view(
     )
 
 
+def _has_layout(
+    spark: SparkSession, name: str, columns: list[tuple[str, str, str]], partition_by: str | None
+) -> bool:
+    published = spark.catalog.listColumns(name)
+    found = {(c.name, c.dataType, c.description, c.isPartition) for c in published}
+    return found == {(*column, column[0] == partition_by) for column in columns}
+
+
+def _move_partitions(name: str, table: StoredTable) -> None:
+    """Bring the partitions that changed since the version last shown up to date, one by one.
+
+    That version is noted last, so a run that stops halfway is completed by the next.
+    """
+    spark, current = table.spark, table.current()
+
+    def partition(value: str | None) -> str:
+        return f"PARTITION (`{table.partition_by}` = {'null' if value is None else _quoted(value)})"
+
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    root, _, number = properties.get(_SHOWN_VERSION, "").rpartition("#")
+    is_ours = root == table.folder.root and int(number) <= table.version()
+    shown = table.at(int(number)).folders if is_ours else []
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+    added = []
+    for value, folder in current.partitions().items():
+        spec, location = folder.rpartition("/")[2], _quoted(table.folder.path(folder))
+        if spec not in listed:
+            added.append(f"{partition(value)} LOCATION {location}")
+        elif folder not in shown:
+            spark.sql(f"ALTER TABLE {name} {partition(value)} SET LOCATION {location}")
+        listed.discard(spec)
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    for spec in listed:
+        spark.sql(f"ALTER TABLE {name} DROP {partition(partition_value(spec))}")
+    shown_now = _quoted(f"{table.folder.root}#{current.number}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_quoted(_SHOWN_VERSION)} = {shown_now})")
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.sources.files import Folder
-from stayframe.sources.schemas import SCHEMAS, TEXT_OR_NATIVE, ddl
+from stayframe.sources.schemas import SCHEMAS, SOURCE_OF_UPDATE, TEXT_OR_NATIVE, ddl
 
 # Per feed, the reasons to turn a row away, each with the SQL condition that detects it.
 Screen = Mapping[str, Mapping[str, str]]
@@ -17,7 +17,10 @@ class MissingColumnsError(ValueError):
 
 
 class Feeds:
-    """Reads feeds with their declared schemas, leaving out the rows that ``screen`` rejects."""
+    """Reads feeds with their declared schemas, leaving out the rows that ``screen`` rejects.
+
+    The rules for a source also hold for its updates.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, screen: Screen | None = None):
         self.spark = spark
@@ -27,8 +30,15 @@ class Feeds:
 
     def read(self, feed: str) -> DataFrame:
         """The admitted rows of a feed."""
-        rows = self._scan(feed)
-        return rows.where(f"{self._reason(feed)} IS NULL") if feed in self.screen else rows
+        return self.admit(self._scan(feed), feed)
+
+    def admit(self, rows: DataFrame, feed: str) -> DataFrame:
+        """Those of a feed's rows that pass the screen, wherever they come from."""
+        return rows.where(f"{self._reason(feed)} IS NULL") if self.is_screened(feed) else rows
+
+    def is_screened(self, feed: str) -> bool:
+        """Whether the screen has rules for the feed."""
+        return SOURCE_OF_UPDATE.get(feed, feed) in self.screen
 
     def rejected(self, feed: str) -> DataFrame:
         """The rows of a screened feed that are turned away, each with its first ``reason``."""
@@ -41,7 +51,7 @@ class Feeds:
             f"CAST(`{name}` AS {data_type}) AS `{name}`"
             for name, data_type in self._checked_columns(feed).items()
         )
-        admitted = f" WHERE {self._reason(feed)} IS NULL" if feed in self.screen else ""
+        admitted = f" WHERE {self._reason(feed)} IS NULL" if self.is_screened(feed) else ""
         return f"(SELECT {columns} FROM parquet.`{self._path(feed)}`{admitted})"
 
     def fingerprint(self, feed: str) -> dict:
@@ -55,7 +65,8 @@ class Feeds:
         return self.spark.read.schema(ddl(self._checked_columns(feed))).parquet(self._path(feed))
 
     def _reason(self, feed: str) -> str:
-        cases = " ".join(f"WHEN {rule} THEN '{why}'" for why, rule in self.screen[feed].items())
+        rules = self.screen[SOURCE_OF_UPDATE.get(feed, feed)]
+        cases = " ".join(f"WHEN {rule} THEN '{why}'" for why, rule in rules.items())
         return f"CASE {cases} END"
 
     def _checked_columns(self, feed: str) -> dict[str, str]:

@@ -7,7 +7,10 @@ from stayframe.sources.files import Folder
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of a source or relation: ``passed``, ``failed`` or ``skipped``."""
+    """What became of a source or relation: ``passed``, ``failed`` or ``skipped``.
+
+    ``withheld`` names the folders of a table that failed its gate and was not published.
+    """
 
     relation: str
     run: int
@@ -15,6 +18,7 @@ class Outcome:
     row_count: int | None = None
     failed_checks: int | None = None
     checks: list[dict] = field(default_factory=list)
+    withheld: list[str] = field(default_factory=list)
 
 
 class Journal:
@@ -52,9 +56,10 @@ class Journal:
 
 
 def last_run_of(folder: Folder, relation: str) -> int:
-    """The number of the latest run that built a relation, 0 if none did."""
+    """The number of the latest run that built a relation and did not withhold it, or 0."""
     for run in map(int, reversed(folder.children("runs"))):
-        if folder.exists(f"{_run_folder(run)}/relations/{relation}.json"):
+        name = f"{_run_folder(run)}/relations/{relation}.json"
+        if folder.exists(name) and not Outcome(**folder.read_json(name)).withheld:
             return run
     return 0
 

@@ -49,6 +49,13 @@ SCHEMAS = {
 # The feeds of a full build; the others are later deliveries.
 SOURCES = ("listings", "calendar", "amenities_changelog")
 
+# The later deliveries, each with the source that it continues.
+SOURCE_OF_UPDATE = {
+    "listing_updates": "listings",
+    "calendar_updates": "calendar",
+    "amenity_updates": "amenities_changelog",
+}
+
 # The columns that a feed may deliver either as text or in a native type.
 TEXT_OR_NATIVE = ("available", "price")
 

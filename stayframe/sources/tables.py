@@ -8,13 +8,14 @@ folders that make up the table. A write that stops halfway is never named and ne
 import bisect
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from stayframe.operators.joins import join_null_safe, matching
+from stayframe.operators.joins import broadcast_keys, join_null_safe, key_filter
+from stayframe.operators.ranges import repartition_like
 from stayframe.operators.ranking import keep_best
 from stayframe.sources.files import Folder
 
@@ -24,22 +25,32 @@ _MERGE_COLUMNS = (StructField("_version", LongType()), StructField("_deleted", B
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One state of a table. Merges keep the ``labels`` that its last full write gave it."""
+
     number: int
     schema: dict
     folders: list[str]
     merges: list[str]
+    merged_rows: int | None = None
+    partition_by: str | None = None
+    labels: dict = field(default_factory=dict)
 
     def columns(self, *further: StructField) -> StructType:
         return StructType([*StructType.fromJson(self.schema), *further])
 
+    def partitions(self) -> dict[str | None, str]:
+        """The folder of each value of the partition column."""
+        return {partition_value(name): name for name in self.folders}
+
 
 class StoredTable:
     """A table at ``path``, for one writer at a time and any number of readers.
 
     ``key`` identifies a row in :meth:`merge`. Files cover disjoint, sorted ranges of
-    ``cluster_by``, so filters on those columns skip files. Nothing is ever deleted:
-    :meth:`unused_folders` lists what a retention job may remove.
+    ``cluster_by``, so filters on those columns skip files. Versions that ``counts`` rejects are
+    passed over as if they had not been written. Nothing is ever deleted: :meth:`unused_folders`
+    lists what a retention job may remove.
     """
 
     def __init__(
@@ -50,6 +61,7 @@ class StoredTable:
         cluster_by: Sequence[str] = (),
         partition_by: str | None = None,
         max_pending_merges: int = 16,
+        counts: Callable[[Version], bool] = bool,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -57,6 +69,7 @@ class StoredTable:
         self.cluster_by = list(cluster_by)
         self.partition_by = partition_by
         self.max_pending_merges = max_pending_merges
+        self._counts = counts
 
     def version(self) -> int:
         """How many writes have completed. Bisection stays quick after years of micro-batches."""
@@ -73,42 +86,67 @@ class StoredTable:
         """Whether any write has completed."""
         return self.folder.exists(_version_file(1))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not disturb the returned DataFrame."""
-        current = self._current()
-        rows = self._scan(current.columns(), current.folders)
-        if not current.merges:
+    def at(self, number: int) -> Version:
+        """The state after so many writes."""
+        return Version(**self.folder.read_json(_version_file(number)))
+
+    def current(self) -> Version:
+        """The latest state that counts."""
+        latest = next(filter(self._counts, map(self.at, range(self.version(), 0, -1))), None)
+        if not latest:
+            raise FileNotFoundError(f"no table has been written at {self.folder.root}")
+        return latest
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows as of now, or of ``version``. Later writes do not disturb the DataFrame."""
+        version = version or self.current()
+        rows = self._scan(version.columns(), version.folders)
+        if not version.merges:
             return rows
-        merged = self._scan(current.columns(*_MERGE_COLUMNS), current.merges)
-        untouched = join_null_safe(rows, merged.select(*self.key), self.key, "left_anti")
+        merged = self._scan(version.columns(*_MERGE_COLUMNS), version.merges)
+        changed = broadcast_keys(merged.select(*self.key), version.merged_rows)
+        untouched = join_null_safe(rows, changed, self.key, "left_anti")
         return untouched.unionByName(self._latest(merged))
 
-    def look_up(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``select(self.read())``, for a ``select`` that picks rows by their key columns alone.
+    def matching(self, others: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or the given part of it, occurs in ``others``, by a pruned scan."""
+        return self.look_up(key_filter(others, keys or self.key))
+
+    def look_up(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``pick(self.read())``, for a function that picks rows by their key columns alone.
 
         Pending merges are resolved among the picked rows only, which spares the large join.
         """
-        current = self._current()
+        current = self.current()
         if not current.merges:
-            return select(self.read())
-        rows = self._scan(current.columns(*_MERGE_COLUMNS), current.folders + current.merges)
-        return self._latest(select(rows))
+            return pick(self.read(current))
+        columns = current.columns(*_MERGE_COLUMNS)
+        settled, merged = (self._scan(columns, part) for part in (current.folders, current.merges))
+        return self._latest(pick(settled.union(merged)))
 
-    def matching(self, others: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows whose key, or the given part of it, occurs in ``others``."""
-        return self.look_up(lambda rows: matching(rows, others, keys or self.key))
-
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, guide: DataFrame | None = None, **labels) -> None:
         """Replace the whole table."""
-        number = self.version() + 1
-        self._commit(_Version(number, rows.schema.jsonValue(), self._write_arranged(rows), []))
+        self.adopt(self.draft(rows, guide, **labels))
+
+    def draft(self, rows: DataFrame, guide: DataFrame | None = None, **labels) -> Version:
+        """Write a replacement that can be read and checked, but shows only once it is adopted.
+
+        ``guide`` is a cheap table from which to take the ranges of ``cluster_by``.
+        """
+        folders = self._write_arranged(rows, guide)
+        return Version(0, rows.schema.jsonValue(), folders, [], 0, self.partition_by, labels)
+
+    def adopt(self, version: Version, **changes) -> None:
+        """Make ``version``, with these changes to its fields, the current one."""
+        self._commit(replace(version, number=self.version() + 1, **changes))
 
     def replace_partitions_from(self, first: str, rows: DataFrame) -> None:
         """Replace the partitions named ``first`` or later, even those left without rows."""
-        current = self._current()
-        kept = [name for name in current.folders if (_partition_value(name) or "") < first]
+        self.compact()
+        current = self.current()
+        kept = [name for value, name in current.partitions().items() if (value or "") < first]
         fresh = self._write_arranged(rows.where(F.col(self.partition_by) >= first))
-        self._commit(_Version(current.number + 1, current.schema, kept + fresh, []))
+        self.adopt(current, folders=kept + fresh)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``deletes``, then insert or overwrite ``upserts`` by key.
@@ -116,82 +154,102 @@ class StoredTable:
         Only these rows are written, and readers lay them over the rest. New columns are null in
         older rows. Returns the upserts as stored, so that using them again recomputes nothing.
         """
-        if self.partition_by:
-            raise ValueError("a partitioned table changes by whole partitions, not by merges")
         if not self.exists():
             self.replace(upserts)
             return self.read()
-        if len(self._current().merges) >= self.max_pending_merges:
-            self._consolidate()
-        current = self._current()
-        number = current.number + 1
+        self.limit_merges(self.max_pending_merges - 1)
+        current = self.current()
 
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         name = _new_folder()
-        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+        changes = changes.withColumn("_version", F.lit(self.version() + 1).cast("long"))
         changes.write.parquet(self.folder.path(name))
+        written = self._scan(changes.schema, [name])
 
         known = current.columns().names
-        widened = current.columns(*[field for field in upserts.schema if field.name not in known])
+        widened = current.columns(*[new for new in upserts.schema if new.name not in known])
         merges = [*current.merges, name]
-        self._commit(_Version(number, widened.jsonValue(), current.folders, merges))
-        return self._scan(changes.schema, [name]).where("NOT _deleted").select(*upserts.columns)
+        merged_rows = self._scan(changes.schema, merges).count()
+        self.adopt(current, schema=widened.jsonValue(), merges=merges, merged_rows=merged_rows)
+        return written.where("NOT _deleted").select(*upserts.columns)
+
+    def limit_merges(self, most: int) -> None:
+        """Join more than ``most`` pending merges into one, or fold them in once they are large."""
+        current = self.current()
+        if len(current.merges) <= most:
+            return
+        pending, settled = (
+            sum(self.folder.summary(name)["bytes"] for name in names)
+            for names in (current.merges, current.folders)
+        )
+        if pending > _MAX_PENDING_SHARE * settled:
+            self.compact()
+            return
+        name = _new_folder()
+        merged = self._scan(current.columns(*_MERGE_COLUMNS), current.merges)
+        keep_best(merged, self.key, _last_change_first()).write.parquet(self.folder.path(name))
+        self.adopt(current, merges=[name])
 
     def compact(self) -> None:
-        """Rewrite the table with its pending merges folded in."""
-        if self._current().merges:
-            self.replace(self.read())
+        """Fold the pending merges in, by rewriting the table or just the partitions they touch."""
+        current = self.current()
+        if not current.merges:
+            return
+        rows, kept = self.read(current), []
+        if self.partition_by:
+            value = F.col(self.partition_by).cast("string")
+            merged = self._scan(current.columns(), current.merges)
+            touched = {row[0] for row in merged.select(value).distinct().collect()}
+            kept = [name for known, name in current.partitions().items() if known not in touched]
+            rows = rows.where(value.isin(*touched) | (value.isNull() & F.lit(None in touched)))
+        self.adopt(current, folders=kept + self._write_arranged(rows), merges=[], merged_rows=0)
 
     def partitions(self) -> list[str]:
         """The non-null values of the partition column, found without reading any row."""
-        return sorted(filter(None, map(_partition_value, self._current().folders)))
+        return sorted(filter(None, self.current().partitions()))
 
-    def location(self) -> str:
-        """The one Parquet folder that holds an unpartitioned table without pending merges."""
-        current = self._current()
-        if current.merges or self.partition_by:
-            raise ValueError(f"{self.folder.root} is spread over several folders")
-        return self.folder.path(current.folders[0])
+    def query(self, columns: Sequence[str]) -> str:
+        """SQL for some columns of the current rows, which takes no rewrite of the table."""
+        self.limit_merges(1)
+        current, chosen = self.current(), ", ".join(f"`{name}`" for name in columns)
+        (settled,) = (f"parquet.`{self.folder.path(name)}`" for name in current.folders)
+        if not current.merges:
+            return f"SELECT {chosen} FROM {settled}"
+        merged = f"parquet.`{self.folder.path(current.merges[0])}`"
+        same_key = " AND ".join(f"settled.`{name}` <=> merged.`{name}`" for name in self.key)
+        return (
+            f"SELECT {chosen} FROM {settled} settled ANTI JOIN {merged} merged ON {same_key}"
+            f" UNION ALL SELECT {chosen} FROM {merged} WHERE NOT _deleted"
+        )
 
     def unused_folders(self) -> list[str]:
-        """The paths that only earlier versions or unfinished writes use."""
-        current = self._current()
+        """The paths that only earlier versions, or writes that were never adopted, use."""
         writes = [f"data/{name}" for name in self.folder.children("data")]
-        written = {leaf for name in writes for leaf in self._leaves(name) or [name]}
-        return sorted(map(self.folder.path, written - {*current.folders, *current.merges}))
+        written = {leaf for name in writes for leaf in self._partitions_in(name) or [name]}
+        for version in map(self.at, range(self.current().number, self.version() + 1)):
+            written -= {*version.folders, *version.merges}
+        return sorted(map(self.folder.path, written))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, guide: DataFrame | None = None) -> DataFrame:
         """Lay rows out for writing. Ranges split a large partition and share out small ones."""
         columns = list(dict.fromkeys(filter(None, [self.partition_by, *self.cluster_by])))
-        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows
-
-    def _consolidate(self) -> None:
-        """Join the pending merges into one. The table is only rewritten once they are large."""
-        current = self._current()
-        pending, settled = (
-            sum(self.folder.summary(name)["bytes"] for name in names)
-            for names in (current.merges, current.folders)
-        )
-        if pending > _MAX_PENDING_SHARE * settled:
-            self.compact()
-            return
-        name = _new_folder()
-        merged = self._scan(current.columns(*_MERGE_COLUMNS), current.merges)
-        keep_best(merged, self.key, _last_change_first()).write.parquet(self.folder.path(name))
-        self._commit(_Version(current.number + 1, current.schema, current.folders, [name]))
+        if not columns:
+            return rows
+        if guide is None:
+            return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        return repartition_like(rows, guide, columns).sortWithinPartitions(*columns)
 
-    def _write_arranged(self, rows: DataFrame) -> list[str]:
+    def _write_arranged(self, rows: DataFrame, guide: DataFrame | None = None) -> list[str]:
         name = _new_folder()
-        self.arrange(rows).write.parquet(self.folder.path(name), partitionBy=self.partition_by)
-        return self._leaves(name)
+        writer = self.arrange(rows, guide).write
+        writer.parquet(self.folder.path(name), partitionBy=self.partition_by)
+        return self._partitions_in(name) if self.partition_by else [name]
 
-    def _leaves(self, name: str) -> list[str]:
-        if self.partition_by:
-            return [f"{name}/{partition}" for partition in self.folder.children(name)]
-        return [name]
+    def _partitions_in(self, name: str) -> list[str]:
+        return [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path("data"))
@@ -201,13 +259,7 @@ class StoredTable:
         latest = keep_best(rows, self.key, _last_change_first())
         return latest.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
-    def _current(self) -> _Version:
-        number = self.version()
-        if not number:
-            raise FileNotFoundError(f"no table has been written at {self.folder.root}")
-        return _Version(**self.folder.read_json(_version_file(number)))
-
-    def _commit(self, version: _Version) -> None:
+    def _commit(self, version: Version) -> None:
         self.folder.create_json(_version_file(version.number), asdict(version))
 
 
@@ -223,6 +275,6 @@ def _new_folder() -> str:
     return f"data/write_id={uuid.uuid4()}"
 
 
-def _partition_value(folder: str) -> str | None:
+def partition_value(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayframe.functions.nights import NIGHT_KEY
 from stayframe.models.staging import best_night_first
 from stayframe.models.warehouse import Warehouse
-from stayframe.operators.joins import matching
+from stayframe.operators.joins import key_filter
 from stayframe.operators.windows import time_slot, with_previous
 from stayframe.plans.deliveries import delivered_nights
 from stayframe.plans.merges import merge_best
@@ -56,8 +56,9 @@ def keep_booking_changes(
 
     def apply(batch: DataFrame, _: int) -> None:
         merge_best(versions, batch, best_night_first())
-        touched = versions.matching(batch, NIGHT_KEY)
-        changes.merge(booking_changes(touched, matching(nights, batch, NIGHT_KEY)), deletes=touched)
+        pick = key_filter(batch, NIGHT_KEY)
+        touched = versions.look_up(pick)
+        changes.merge(booking_changes(touched, pick(nights)), deletes=touched)
 
     return delivered_nights(calendar_updates).writeStream.foreachBatch(apply)
 

@@ -10,10 +10,9 @@ from stayframe.models.core import daily_fact
 from stayframe.models.reports import earning_nights, longest_stay, with_monthly_share
 from stayframe.models.staging import best_night_first, parsed_nights
 from stayframe.models.warehouse import Warehouse
-from stayframe.operators.joins import matching
+from stayframe.operators.joins import key_filter, matching
 from stayframe.plans.merges import merge_best, merge_calendar_updates, winning_rows
 from stayframe.sources.tables import StoredTable
-from stayframe.workspace import materialize
 
 # With its counts, a segment can tell when it has lost its last night or its last price.
 _ENTRY = ("month", "has_ac", "total_revenue", "_nights", "_priced_nights")
@@ -31,14 +30,15 @@ def keep_monthly_revenue(
     report = warehouse.table("monthly_revenue_by_amenity")
 
     def apply(batch: DataFrame, _: int) -> None:
-        if nights.exists():
-            rivals = materialize(nights.matching(batch))
+        if not nights.exists():
+            entries = _entries(merge_best(nights, batch, best_night_first()), timeline)
+        else:
+            # The lookup is bound to the files as they are now, so it can be read after the merge.
+            rivals = nights.matching(batch)
             opening = _opening_balance(report, nights, timeline)
             winners = nights.merge(winning_rows(batch, rivals, NIGHT_KEY, best_night_first()))
             displaced = _entries(matching(rivals, winners, NIGHT_KEY), timeline)
             entries = union_all([opening, _entries(winners, timeline), _reversed(displaced)])
-        else:
-            entries = _entries(merge_best(nights, batch, best_night_first()), timeline)
         report.replace(_as_report(entries, nights.version()))
 
     return parsed_nights(calendar.where("listing_id IS NOT NULL")).writeStream.foreachBatch(apply)
@@ -56,8 +56,9 @@ def keep_longest_stay(
     def apply(batch: DataFrame, _: int) -> None:
         merge_calendar_updates(nights, batch)
         touched = batch.select("listing_id").dropna().distinct()
-        calendars = nights.read().join(touched, "listing_id", "left_semi")
-        report.merge(longest_stay(daily_fact(calendars, timeline)), deletes=touched)
+        pick = key_filter(touched, ["listing_id"])
+        fact = daily_fact(nights.look_up(pick), pick(timeline))
+        report.merge(longest_stay(fact), deletes=touched)
 
     return calendar_updates.writeStream.foreachBatch(apply)
 

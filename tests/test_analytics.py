@@ -7,11 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from stayframe.analytics import jobs, stays
+from stayframe.analytics import jobs, occupancy, pace, stays
 from stayframe.analytics.price_index import matched_price_index
 from stayframe.quality import jobs as quality_jobs
 from tests.comparing import in_order, rows_of, run_sql, stated_result
-from tests.datasets import day, listing, night
+from tests.datasets import day, listing, night, night_update
 
 
 def best_chain(limits: dict) -> tuple | None:
@@ -153,3 +153,46 @@ def test_the_listing_that_floods_a_feed_is_spotted(spark, sample_dir):
             FROM {feed} WHERE listing_id IS NOT NULL GROUP BY listing_id QUALIFY held * 200 >= total
         """
         assert [row for row in found if row[0] == feed] == rows_of(run_sql(query, sample_dir))
+
+
+def test_the_revenue_bridge_explains_entries_exits_and_unbooked_months(rentals_of):
+    prices = {
+        ("Steady", 1): [100, None],
+        ("Steady", 2): [120, 120, 120, None],
+        ("Leaves", 1): [70],
+        ("Enters", 2): [50],
+        ("Wakes", 1): [None],
+        ("Wakes", 2): [40, None],
+    }
+    names = sorted({name for name, _ in prices})
+    calendar = [
+        night(names.index(name), f"2022-0{month}-0{number}", "f", price, str(price))
+        for (name, month), earned in prices.items()
+        for number, price in enumerate(earned, 1)
+    ]
+    rentals = rentals_of(listings=list(map(listing, range(4), names)), calendar=calendar)
+    bridge = occupancy.revenue_bridge(rentals.staged_calendar, rentals.staged_listings)
+    assert rows_of(bridge.drop("month")) == [
+        ("Enters", 0, 50, 0, 0, 50),
+        ("Leaves", 70, -70, 0, 0, 0),
+        ("Steady", 100, 100, 100, 60, 360),
+        ("Wakes", 0, 0, 40, 0, 40),
+    ]
+
+
+def test_booking_pace_on_worked_deliveries(rentals_of):
+    updates = [
+        night_update("2022-07-12T08:00", 1, "2022-08-01", reservation=None),
+        night_update("2022-07-12T09:00", 1, "2022-08-01", reservation=8, price=90),
+        night_update("2022-07-13", None, "2022-08-01"),
+        night_update("2022-07-15", 1, "2022-08-01", reservation=None),
+        night_update("2022-07-15", 2, "2022-08-02", reservation=9, price=30),
+    ]
+    rentals = rentals_of(calendar=[night(1, "2022-08-01", "f", 7)], calendar_updates=updates)
+    books = pace.booking_pace(rentals.staged_calendar, rentals.feeds.read("calendar_updates"))
+    assert [(loaded.day, date.day, *figures) for loaded, date, *figures in rows_of(books)] == [
+        (12, 1, 1, 1, 90, -10, 0, 0),
+        (13, 1, 1, 1, 90, 0, 0, 0),
+        (15, 1, 1, 0, 0, -90, 0, 1),
+        (15, 2, 1, 1, 30, 30, 1, 0),
+    ]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from stayframe.quality.audits import price_outliers
+from stayframe.quality.audits import duplicate_rule_impact, neighborhood_misspellings, price_outliers
 from stayframe.quality.reconciliation import quarantined_rows
 from stayframe.quality.suite import CHECKS, run_checks
 from tests.comparing import rows_of
@@ -69,3 +69,26 @@ def test_outliers_lie_strictly_beyond_five_times_the_median(rentals_of):
     calendar = [night(1, f"2022-01-{10 + n}", price=price) for n, price in enumerate(prices)]
     outliers = price_outliers(rentals_of(calendar=calendar).staged_calendar)
     assert [when.day for (when,) in rows_of(outliers, "date")] == [16, 18, 19]
+
+
+def test_the_impact_of_the_duplicate_rule_on_worked_nights(rentals_of):
+    versions = {
+        "2022-01-01": [(1, "100"), (2, "80")],
+        "2022-01-02": [(3, "50"), (None, "70")],
+        "2022-01-03": [(4, "30"), (4, "30")],
+        "2022-01-04": [(None, "10"), (None, "20")],
+    }
+    calendar = [night(1, when, "f", *row) for when, rows in versions.items() for row in rows]
+    (impact,) = duplicate_rule_impact(rentals_of(calendar=calendar).calendar).collect()
+    assert (impact.disputed_nights, impact.double_booked_nights, impact.dropped_bookings) == (2, 1, 1)
+    assert (impact.revenue_low, impact.revenue, impact.revenue_high) == (110, 130, 180)
+
+
+def test_variant_spellings_point_to_the_most_common_one(rentals_of):
+    names = ["Old Town", "Old Town", "OLD TOWN", "OldTown ", "Old Towne", None, "bay", "Bay"]
+    listings = rentals_of(listings=list(map(listing, range(8), names))).staged_listings
+    assert rows_of(neighborhood_misspellings(listings), "neighborhood", "usual_spelling") == [
+        ("OLD TOWN", "Old Town"),
+        ("OldTown ", "Old Town"),
+        ("bay", "Bay"),
+    ]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from stayframe.analytics import occupancy
 from stayframe.cli import JOBS, main
 from stayframe.frames import as_result
-from stayframe.models.relations import RELATIONS, TABLES
+from stayframe.models.relations import RELATIONS
 from stayframe.plans import corrections, jobs, merges, partitions
 from stayframe.plans.deliveries import UpdatedRentals
+from stayframe.quality.screens import SCREENS
+from stayframe.sources.feeds import Feeds
 from tests.comparing import assert_same_rows, rows_of, stated_result
 from tests.datasets import day
 
@@ -37,7 +39,7 @@ def test_upserts_in_batches(messy, messy_dir, warehouse, relation, feed, merge,
 
 
 def test_a_date_range_reads_only_its_months(worked, warehouse):
-    table = partitions.fact_by(warehouse, "month")
+    table = partitions.fact_by_month(warehouse)
     partitions.write_by_month(table, worked.daily_fact)
     assert_same_rows(table.read().drop("month"), worked.daily_fact)
 
@@ -48,7 +50,7 @@ def test_a_date_range_reads_only_its_months(worked, warehouse):
 
 
 def test_a_refresh_rewrites_the_lookback_and_nothing_older(worked, warehouse):
-    table = partitions.fact_by(warehouse, "date")
+    table = warehouse.table("daily_fact", by_day=True)
     partitions.refresh(table, worked.daily_fact.limit(0))
     partitions.refresh(table, worked.daily_fact)
     stored = table.read()
@@ -74,26 +76,39 @@ def test_a_backfill_equals_a_rebuild_and_a_second_one_finds_nothing(messy, wareh
     assert corrections.backfill_fact(fact, rebuilt.amenity_timeline, every_listing).isEmpty()
 
 
-def test_an_updated_warehouse_equals_a_rebuild(spark, messy, messy_dir, warehouse, capsys):
+@pytest.mark.parametrize(("screen", "layout"), [("raw", "--no-by-day"), ("clean", "--by-day")])
+def test_an_updated_warehouse_equals_a_rebuild(spark, messy_dir, warehouse, capsys, screen, layout):
     root = warehouse.folder.root
-    main(["build", "--feeds", messy_dir, "--warehouse", root], spark)
-    main(["update", "--feeds", messy_dir, "--warehouse", root], spark)
+    places = ["--feeds", messy_dir, "--warehouse", root]
+    main(["build", "--screen", screen, layout, *places], spark)
+    for _ in range(1 if screen == "raw" else 2):
+        main(["update", *places], spark)
 
-    rebuilt = UpdatedRentals(messy.feeds)
+    rebuilt = UpdatedRentals(Feeds(spark, messy_dir, SCREENS[screen]))
+    rebuilt.keep("staged_listings", "staged_calendar", "amenity_timeline")
     expected = occupancy.top_listings(rebuilt.staged_calendar, rebuilt.staged_listings)
     from_stored_tables = JOBS["top_listings"](spark, root)
     assert not any(messy_dir in path for path in from_stored_tables.inputFiles())
     assert_same_rows(from_stored_tables, as_result(expected))
 
     main(["publish", "--warehouse", root], spark)
-    for name in [*TABLES, "listing_dimension"]:
-        published = spark.table(RELATIONS[name].catalog_name).drop("loaded_at", "action")
-        assert_same_rows(as_result(published), as_result(rebuilt[name]))
-
-    capsys.readouterr()
-    assert main(["check", "--warehouse", root], spark) == 1
-    negative = rebuilt.daily_fact.where("price < 0").count()
-    assert f"expression on price of daily_fact, {negative} failing" in capsys.readouterr().out
+    for name, relation in RELATIONS.items():
+        published, wanted = as_result(spark.table(relation.catalog_name)), as_result(rebuilt[name])
+        if (name, layout) == ("daily_fact", "--by-day"):
+            wanted = wanted.select(*wanted.columns[1:], "date")
+        assert_same_rows(published, wanted)
+
+    if screen == "raw":
+        assert warehouse.table("daily_fact").current().merges, "publishing rewrites nothing"
+        capsys.readouterr()
+        assert main(["check", "--warehouse", root], spark) == 1
+        negative = rebuilt.daily_fact.where("price < 0").count()
+        assert f"expression on price of daily_fact, {negative} failing" in capsys.readouterr().out
+        main(["publish", "--compact", "--warehouse", root], spark)
+        assert spark.catalog.getTable(RELATIONS["daily_fact"].catalog_name).tableType == "EXTERNAL"
+    else:
+        quarantined = warehouse.quarantine("calendar_updates").read()
+        assert_same_rows(quarantined.drop("_copy"), rebuilt.feeds.rejected("calendar_updates"))
 
 
 def test_deliveries_need_a_built_warehouse(spark, worked_dir, warehouse, capsys):

@@ -4,11 +4,16 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from stayframe.frames import small_frame
+from stayframe.operators import joins
 from stayframe.operators.copies import count_copies, expand_copies
 from stayframe.operators.graph import connected_components
 from stayframe.operators.itemsets import frequent_itemsets
-from stayframe.operators.joins import join_null_safe, prefilter
+from stayframe.operators.joins import join_null_safe, key_filter, matching
+from stayframe.operators.ranges import repartition_like
 from stayframe.operators.ranking import with_standings
 from stayframe.operators.similarity import nearest_sets
 from stayframe.operators.sketches import column_profile, heavy_keys
@@ -24,10 +29,23 @@ def test_null_keys_match_each_other(spark):
     assert rows_of(joined) == [(None, "b", "c"), (1, "a", None), (2, None, "d")]
 
 
-def test_prefilter_leaves_rows_alone_when_the_keys_are_too_many_to_broadcast(spark):
-    rows, wanted = spark.range(10), spark.range(3)
-    assert prefilter(rows, wanted, ["id"], max_keys=3).count() == 3
-    assert prefilter(rows, wanted, ["id"], max_keys=2) is rows
+@pytest.mark.parametrize("limit", [0, 100])
+@pytest.mark.parametrize("wanted", ["false", "a IS NULL", "id IN (3, 14, 40)"])
+def test_a_key_filter_picks_the_same_rows_at_every_size(spark, monkeypatch, limit, wanted):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", limit)
+    rows = spark.range(99).selectExpr("id", "nullif(id % 7, 0) AS a", "string(id % 2) AS b")
+    keys, batch = ["a", "b"], rows.where(wanted)
+    assert rows_of(key_filter(batch, keys)(rows)) == rows_of(matching(rows, batch, keys))
+
+
+def test_ranges_taken_from_a_guide_are_even_and_disjoint(spark):
+    day_or_null = "date_add(DATE '2022-01-01', nullif(int(id % 2), 0)) AS date"
+    rows = spark.range(3000).selectExpr(day_or_null, "id")
+    placed = repartition_like(rows, rows.where("id % 3 = 0"), ["date", "id"], min_rows=1)
+    ranges = [row[-1] for row in rows_of(placed.withColumn("range", F.spark_partition_id()))]
+    assert ranges == sorted(ranges)
+    assert [600 < count < 1400 for count in Counter(ranges).values()] == [True] * 3
 
 
 def test_copies_expand_across_chunks(spark):
@@ -109,6 +127,18 @@ def test_nearest_sets_in_a_crowd_and_for_a_lonely_probe(spark):
     assert found[1] == [(999, 31 / 35)]
 
 
+def test_close_twins_are_found_in_a_crowd_that_is_over_the_threshold(spark):
+    """Any two sets have a similarity of 0.75, but each has one twin at 0.84."""
+    core = [f"core {number}" for number in range(30)]
+    sets = {
+        key: sorted([*core, *(f"{key // 2}-{n}" for n in "ab"), *(f"{key}.{n}" for n in "abc")])
+        for key in range(1500)
+    }
+    rows = small_frame(spark, sets.items(), "id long, items array<string>")
+    found = nearest_sets(rows, rows, limit=2, threshold=0.7, cell_size=8).collect()
+    assert sum(neighbors[1] == (key ^ 1, 32 / 38) for key, neighbors in found) > 0.97 * len(sets)
+
+
 def test_profile_counts_exactly_and_estimates_closely(spark):
     rows = spark.range(200_000, numPartitions=5).selectExpr(
         "id", "IF(id % 4 = 0, NULL, string(id % 8)) AS few", "date(NULL) AS empty"

@@ -6,8 +6,11 @@ import pytest
 
 from stayframe.analytics import occupancy, pricing, stays
 from stayframe.models.rentals import Rentals
+from stayframe.models.warehouse import Warehouse
+from stayframe.plans import corrections, merges
 from stayframe.plans.deliveries import UpdatedRentals
 from stayframe.quality import audits
+from stayframe.quality.jobs import quality_report
 
 
 @pytest.fixture
@@ -68,3 +71,41 @@ def test_date_filters_reach_the_calendar_files(large, plan_of):
 
 def test_the_fact_reads_three_columns_of_the_listings(large, plan_of):
     assert "struct<id:bigint,neighborhood:string,amenities:string>" in plan_of(large.daily_fact)
+
+
+def first_step_above(plan: str, scan: str) -> list[str]:
+    """For each scan of files whose path holds ``scan``, the nearest join or exchange above it."""
+    lines, steps = plan.splitlines(), []
+    depths = [re.search(r"\w|$", line).start() for line in lines]
+    for place in (n for n, line in enumerate(lines) if "FileScan" in line and scan in line):
+        while not (step := re.match(r"\w*(Join|Exchange)", lines[place][depths[place] :])):
+            place = max(n for n in range(place) if depths[n] < depths[place])
+        steps.append(step[0])
+    return steps
+
+
+def test_a_batch_prunes_the_stored_table_and_never_shuffles_it(large, plan_of):
+    warehouse = Warehouse.scratch(large.feeds.spark)
+    warehouse.store(large, "staged_calendar")
+    table, updates = warehouse.table("staged_calendar"), large.feeds.read("calendar_updates")
+    (settled,) = table.current().folders
+    merges.merge_calendar_updates(table, updates)
+
+    edits = large.feeds.read("amenity_updates")
+    plan = plan_of(corrections.affected_nights(table, updates, edits))
+    scans = [line for line in plan.splitlines() if settled in line]
+    assert all(re.search(r"PushedFilters: .*In\(listing_id.*\(date", scan) for scan in scans)
+    assert first_step_above(plan, settled) == ["BroadcastHashJoin"] * 2
+    assert first_step_above(plan_of(table.read()), settled) == ["BroadcastHashJoin"]
+
+
+def test_writing_the_fact_does_not_sample_its_join(large, plan_of):
+    table = Warehouse.scratch(large.feeds.spark).table("daily_fact")
+    plan = plan_of(table.arrange(large.daily_fact, guide=large.calendar))
+    assert "rangepartitioning" not in plan
+    assert len(re.findall(r"(SortMerge|ShuffledHash)Join", plan)) == 1
+
+
+def test_the_checks_read_stored_relations(spark, messy_dir, plan_of):
+    plan = plan_of(quality_report(spark, messy_dir))
+    assert set(re.findall(r"Join .*(LeftAnti|LeftOuter|Inner)", plan)) == {"LeftAnti"}
