@@ -5,7 +5,7 @@ Nights are summed per listing before they meet the listing records, so the joins
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.functions import money
@@ -130,9 +130,8 @@ def revenue_bridge(nights: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).cast("double").alias(name) for name in _ACTIVITY])
     )
     months = materialize(months)
-    earlier = months.select(
-        "neighborhood", F.add_months("month", 1).alias("month"), F.struct(*_ACTIVITY).alias("before")
-    )
+    next_month = F.add_months("month", 1).alias("month")
+    earlier = months.select("neighborhood", next_month, F.struct(*_ACTIVITY).alias("before"))
     first, last = (months.agg(bound("month")).scalar() for bound in (F.min, F.max))
     steps = months.join(earlier, ["neighborhood", "month"], "full").fillna(0, list(_ACTIVITY))
 

@@ -26,7 +26,8 @@ def booking_pace(nights: DataFrame, calendar_updates: DataFrame) -> DataFrame:
     version that it replaces, and those changes are added to the opening totals of each date.
     """
     loaded = calendar_updates.withColumn("load_day", F.to_date("loaded_at"))
-    opening = nights.where(is_dated()).groupBy("date").agg(night_count(), booked_nights(), revenue())
+    totals = night_count(), booked_nights(), revenue()
+    opening = nights.where(is_dated()).groupBy("date").agg(*totals)
     changes = _daily_changes(nights, delivered_nights(loaded))
 
     # There are only as many load days as days, so they fit in one array.

@@ -20,7 +20,7 @@ def sql_files(*further_roots: Path) -> dict[str, Path]:
 
 
 def statement(name: str, *further_roots: Path) -> str:
-    """One self-contained query over the six feeds, which must exist as tables or views."""
+    """One self-contained query over the input tables, which must exist under their names."""
     files = sql_files(*further_roots)
     bodies: dict[str, str] = {}
 

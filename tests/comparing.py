@@ -8,14 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayframe import plain_sql
-from stayframe.sources.schemas import SCHEMAS
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
-    """Run a DuckDB query with the feeds in ``data_dir`` as views."""
+    """Run a DuckDB query with the tables in ``data_dir`` as views."""
     with duckdb.connect() as database:
-        for feed in SCHEMAS:
-            database.read_parquet(str(Path(data_dir) / f"{feed}.parquet")).create_view(feed)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(query))
 
 

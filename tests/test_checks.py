@@ -2,7 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from stayframe.quality.audits import duplicate_rule_impact, neighborhood_misspellings, price_outliers
+from stayframe.quality.audits import (
+    duplicate_rule_impact,
+    neighborhood_misspellings,
+    price_outliers,
+)
 from stayframe.quality.reconciliation import quarantined_rows
 from stayframe.quality.suite import CHECKS, run_checks
 from tests.comparing import rows_of
@@ -80,7 +84,8 @@ def test_the_impact_of_the_duplicate_rule_on_worked_nights(rentals_of):
     }
     calendar = [night(1, when, "f", *row) for when, rows in versions.items() for row in rows]
     (impact,) = duplicate_rule_impact(rentals_of(calendar=calendar).calendar).collect()
-    assert (impact.disputed_nights, impact.double_booked_nights, impact.dropped_bookings) == (2, 1, 1)
+    assert impact.disputed_nights == 2
+    assert impact.double_booked_nights == impact.dropped_bookings == 1
     assert (impact.revenue_low, impact.revenue, impact.revenue_high) == (110, 130, 180)
 
 
