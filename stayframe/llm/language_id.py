@@ -232,7 +232,7 @@ def _label_texts(words: Words, model: LanguageModel, classes: np.ndarray, penalt
     names = pa.array([*model.languages, UNDETERMINED])
     start = words.code_points(span_text, words.starts[lettered[firsts]])
     end = words.code_points(span_text, words.ends[lettered[bounds[1:] - 1]])
-    spans = pa.StructArray.from_arrays([names.take(span_label), start, end], ["lang", "start", "end"])
+    spans = pc.make_struct(names.take(span_label), start, end, field_names=["lang", "start", "end"])
     return [
         names.take(np.where(all_letters > 0, winner, languages)),
         np.minimum(share * chance, 1.0),

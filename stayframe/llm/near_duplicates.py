@@ -103,7 +103,7 @@ def drop_near_duplicates(
 def _parts_for(shingles: Column, documents_per_part: int) -> Column:
     """The number of parts that a group of documents must be dealt into."""
     needed = F.greatest(F.count(shingles) / documents_per_part, F.sum(shingles) / PART_SHINGLES)
-    return F.ceil(needed).cast("int")
+    return F.least(F.ceil(needed), F.count(shingles)).cast("int")
 
 
 def _own_part(doc_id: str, parts: str) -> Column:

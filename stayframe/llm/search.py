@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import column
@@ -36,10 +36,8 @@ def top_k(
     queries, vectors = (_usable(rows, id_col, vector_col) for rows in (queries, vectors))
     query_blocks = max(1, -(-queries.count() // block_queries))
     vector_blocks = max(1, -(-vectors.count() // block_vectors))
-    tile = ["query_block", "vector_block"]
-    asking = queries.select("*", _own_block(query_blocks), _every_block(vector_blocks))
-    indexed = vectors.select("*", _every_block(query_blocks), _own_block(vector_blocks))
-    asking, indexed = (rows.toDF("id", "vector", *tile).groupBy(*tile) for rows in (asking, indexed))
+    asking = _by_tile(queries, _own_block(query_blocks), _every_block(vector_blocks))
+    indexed = _by_tile(vectors, _every_block(query_blocks), _own_block(vector_blocks))
 
     def search(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
         query_ids = some_queries["id"].to_numpy()
@@ -64,6 +62,11 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return store(typed.toDF("id", "vector").where(F.col("id").isNotNull() & is_finite).distinct())
 
 
+def _by_tile(rows: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
+    tiled = rows.select("*", query_block.alias("query_block"), vector_block.alias("vector_block"))
+    return tiled.groupBy("query_block", "vector_block")
+
+
 def _own_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 

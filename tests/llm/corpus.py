@@ -27,7 +27,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(rng: random.Random, words: int, lang: str = "ka") -> str:
     """Random words of an invented language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(rng: random.Random, text: str, changes: int) -> str:

@@ -3,14 +3,12 @@
 import hashlib
 import zlib
 
-import numpy as np
 import pandas as pd
 import pytest
 
 from stayframe.llm import jobs
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, stated_result
 from tests.llm.test_pii import core_spans
-from tests.llm.test_search import brute_force
 from tests.llm.test_secret_scan import known_shapes
 
 
@@ -76,8 +74,6 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(beside_docum
     assert (rows.score > rows.base_score)[rows.held_out].mean() > 0.9
 
 
-def test_nearest_vectors(spark, sample_dir):
-    embeddings = pd.read_parquet(f"{sample_dir}/embeddings.parquet").sort_values("vec_id")
-    vectors = np.floor(64 * np.stack(embeddings.embedding).astype(float))
-    expected = brute_force(vectors, range(0, len(vectors), 20), 20)
-    assert rows_of(jobs.nearest_vectors(spark, sample_dir)) == expected
+@pytest.mark.parametrize("job", [jobs.near_duplicate_groups, jobs.nearest_vectors])
+def test_jobs_equal_their_plain_sql(spark, sample_dir, job):
+    assert_same_rows(job(spark, sample_dir), stated_result(job.__name__, sample_dir))

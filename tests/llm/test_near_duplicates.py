@@ -34,8 +34,8 @@ def hard_corpus() -> list[str | None]:
     chain = list(itertools.accumulate([1] * 40, lambda a, n: edited(rng, a, n), initial=base[::-1]))
     numbers = [str(number) for number in range(22)]
     right_on_it = [" ".join(numbers), " ".join(numbers[:19]), " ".join(numbers[4:])]
-    short = [None, "", " \n", "Hi", "hi", "hi there", "HI\tthere ", "É", "é", "x x x x x x", "x " * 9]
-    texts = around_the_threshold + copies_of_copies + sharing_a_passage + chain + right_on_it + short
+    texts = around_the_threshold + copies_of_copies + sharing_a_passage + chain + right_on_it
+    texts += [None, "", " \n", "Hi", "hi", "hi there", "HI\tthere ", "É", "é", "x " * 6, "x " * 9]
     rng.shuffle(texts)
     return texts
 

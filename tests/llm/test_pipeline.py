@@ -36,7 +36,8 @@ def documents(spark):
 @pytest.fixture(scope="module")
 def after(spark, documents):
     """What each stage makes of its predecessor's result, on rows with extra columns."""
-    docs = with_clashes(documents, "row", "lang_score", "kept", "pii", "redacted", "copies", "digest")
+    clashing = ("row", "lang_score", "kept", "pii", "redacted", "copies", "digest")
+    docs = with_clashes(documents, *clashing)
     results = {"start": docs}
     for name, stage in corpus_pipeline.STAGES:
         results[name] = docs = store(stage(spark, docs, "unused"))

@@ -56,7 +56,8 @@ def test_each_test_is_calibrated_and_catches_its_own_pattern(spark):
 def test_random_tokens_are_found_in_their_encoding_and_identifiers_are_not(spark):
     rng = random.Random(15)
     encodings = [name for name in ENCODINGS if name != "hex"] * 20
-    keys = ["".join(rng.choices(ENCODINGS[name], k=rng.choice([32, 44, 200]))) for name in encodings]
+    lengths = [32, 44, 200]
+    keys = ["".join(rng.choices(ENCODINGS[name], k=rng.choice(lengths))) for name in encodings]
     words = "get set user account handler factory request buffer index manager default".split()
     names = ["".join(map(str.title, rng.choices(words, k=6))) for _ in range(500)]
     plain = ["donaudampfschifffahrtsgesellschaft", "some/long/path/to/a_file-name", "1" * 23]
