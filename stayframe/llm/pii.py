@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ DOUBT = 0.2
 # Words which suggest that a number nearby identifies a thing and not a person.
 _DOUBTING_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
 
+# The kind, start, end and score of a finding.
+Span = tuple[str, int, int, float]
+
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -73,6 +77,7 @@ class Recognizer(NamedTuple):
     score: float
     supporting_words: str
     shrinks: bool = False  # Whether a failed match is tried again without its last word.
+    is_fallback: bool = False  # Whether a span is dropped if earlier ones cover it already.
 
 
 # These score so high that no context can push them below the default threshold.
@@ -111,9 +116,24 @@ CORE_RECOGNIZERS = (
         "call fax mobile phone tel telefon telephone teléfono téléphone",
     ),
 )
+_, _IP, _CARD, _PHONE = CORE_RECOGNIZERS
 
 # Those that score under the default threshold count only beside a supporting word.
 FURTHER_RECOGNIZERS = (
+    # The core patterns swallow a number that stands next to theirs, and the match then fails.
+    _CARD._replace(
+        kind="embedded_card",
+        pattern=r"\b(?=([2-6][0-9]{12,18}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})\b)",
+        score=0.6,
+        is_fallback=True,
+    ),
+    _PHONE._replace(
+        kind="embedded_phone",
+        pattern=r"(\+[0-9][ ().0-9-]{6,40}[0-9])\b",
+        score=0.6,
+        shrinks=True,
+        is_fallback=True,
+    ),
     Recognizer(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
@@ -129,7 +149,7 @@ FURTHER_RECOGNIZERS = (
         r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])",
         _is_ipv6,
         0.6,
-        "address client host ip ipv login server",
+        _IP.supporting_words,
     ),
     Recognizer(
         "ssn",
@@ -153,7 +173,7 @@ FURTHER_RECOGNIZERS = (
         r"(?<![\w+(])(?<![0-9)][ ./-])(\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4})(?![ ./-]?[0-9])",
         _is_phone_number,
         0.3,
-        "call fax mobile phone tel telefon telephone teléfono téléphone",
+        _PHONE.supporting_words,
     ),
 )
 
@@ -186,7 +206,10 @@ def find_pii(
         for recognizer in recognizers:
             triggered = pc.match_substring_regex(texts, recognizer.trigger)
             for row in pc.indices_nonzero(triggered).to_pylist():
-                found = _confirmed_spans(texts[row].as_py(), recognizer)
+                text = texts[row].as_py()
+                found = _confirmed_spans(text, recognizer)
+                if recognizer.is_fallback:
+                    found = _uncovered(found, spans[row], len(text))
                 spans[row] += [span for span in found if span[-1] >= min_score]
         return [spans, list(map(_redacted, texts.to_pylist(), spans))] if redact else [spans]
 
@@ -194,7 +217,7 @@ def find_pii(
     return annotate(docs, text_col, lambda: scan, schema, keep)
 
 
-def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[tuple[str, int, int, float]]:
+def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[Span]:
     for match in re.finditer(recognizer.pattern, text):
         value = match[1]
         while value and not recognizer.confirm(value):
@@ -204,6 +227,13 @@ def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[tuple[str, i
             yield recognizer.kind, start, end, _score_in_context(text, start, end, recognizer)
 
 
+def _uncovered(found: Iterator[Span], earlier: list[Span], length: int) -> list[Span]:
+    covered = np.zeros(length, bool)
+    for _, start, end, _ in earlier:
+        covered[start:end] = True
+    return [span for span in found if not covered[span[1] : span[2]].all()]
+
+
 def _score_in_context(text: str, start: int, end: int, recognizer: Recognizer) -> float:
     around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
     nearby = set(_LETTERS.findall(around.lower()))
@@ -212,11 +242,11 @@ def _score_in_context(text: str, start: int, end: int, recognizer: Recognizer) -
     return round(min(1.0, recognizer.score + SUPPORT * supported - DOUBT * doubted), 6)
 
 
-def _redacted(text: str, spans: list[tuple[str, int, int, float]]) -> str:
+def _redacted(text: str, spans: list[Span]) -> str:
     """Overlapping spans share one marker, named for the first and, on a tie, the longest."""
     pieces, covered = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= covered:
-            pieces += [text[covered:start], f"<{kind.upper()}>"]
+            pieces += [text[covered:start], f"<{kind.removeprefix('embedded_').upper()}>"]
         covered = max(covered, end)
     return "".join(pieces) + text[covered:]

@@ -59,6 +59,8 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
         "Call (202) 555-0143 today": "Call <LOCAL_PHONE> today",
         "Phone +1 (202) 555-0143": "Phone <PHONE>",
         "Routing 123456780": "Routing <ROUTING_NUMBER>",
+        "+1 (202) 555-0143 4111111111111111 192.0.2.7": "<PHONE> <CARD> <IP>",
+        "7 4111 1111 1111 1111 12 2030": "7 <CARD> 12 2030",
         "It is 123-45-6789": "It is <SSN>",
     }
     clean = ["Order 123-45-6789", "Rooms 202 555 0143", "Population 123456780", "Routing 123456789"]
