@@ -27,3 +27,14 @@ def numbered(rows: DataFrame, order: Column) -> DataFrame:
         .withColumn("position", F.col("position") + F.col("_before"))
         .drop("_range", "_before")
     )
+
+
+def first_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """A repeatable sample: the ``most`` rows whose ``key`` hashes lowest.
+
+    A filter on the hash first lets about twice as many through, so that the ranking does not
+    receive ``most`` rows from every task.
+    """
+    position = F.xxhash64(key) / 2.0**64 + 0.5
+    contenders = rows.where(position <= (2 * most + 100) / max(rows.count(), 1))
+    return contenders.orderBy(F.xxhash64(key), key).limit(most)

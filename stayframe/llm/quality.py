@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayframe.llm import boosting
 from stayframe.llm.arrays import number_values, pair_hash, run_sums
 from stayframe.llm.batches import annotate, column
+from stayframe.llm.ordering import first_by_hash
 from stayframe.llm.scratch import broadcast_if_small, store
 from stayframe.llm.words import Words, split_words
 
@@ -41,27 +42,22 @@ def train(
 
     Only the statistics of that sample are collected, about 200 bytes a row, and the same rows give
     the same model in any order. Label 1 is good and any other is bad. Null labels and ids are
-    ignored, and an id with several labels has their mean. Without labels, every text scores 0.5.
+    ignored, a repeated document counts once, and an id with several labels has their mean.
+    Without labels, every text scores 0.5.
     """
     good = (column(label_col).cast("double") == 1).cast("double")
     marks = labels.select(column(id_col), good).toDF("doc_id", "good").dropna()
     texts = docs.select(column(id_col), column(text_col)).toDF("doc_id", "text")
-    at_random = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = store(
-        marks.groupBy("doc_id")
-        .agg(F.avg("good").alias("good"))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(*at_random)
-        .limit(max_rows)
-    )
+    by_id = marks.groupBy("doc_id").agg(F.avg("good").alias("good"))
+    chosen = store(first_by_hash(store(by_id.join(texts, "doc_id", "semi")), "doc_id", max_rows))
 
     def describe(part: pa.Array) -> list:
         return [[row.tobytes() for row in _feature_rows(part)]]
 
     labelled = texts.join(broadcast_if_small(chosen), "doc_id")
     described = annotate(labelled, "text", lambda: describe, "row binary", ["doc_id", "good"])
-    # Ids may repeat among the documents, so the bound is applied once more.
-    sample = described.orderBy(*at_random, "row").limit(max_rows).toArrow()
+    # An id may have several texts, so the bound is applied once more.
+    sample = described.distinct().orderBy("doc_id", "row").limit(max_rows).toArrow()
     width = _feature_rows(pa.array([""])).shape[1]
     rows = np.frombuffer(b"".join(sample["row"].to_pylist())).reshape(-1, width)
     return boosting.fit(rows, sample["good"].to_numpy(), settings)
