@@ -1,28 +1,60 @@
-"""Connected components of the sparse link graphs that deduplication produces."""
+"""Connected components by alternating star steps (Kiveris et al., 2014).
+
+The link graphs of deduplication are many small stars and a few huge ones. They settle in a few
+steps, and any other graph in polylogarithmically many.
+"""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayframe.llm.scratch import store
-from stayframe.operators.graph import connected_components
+from stayframe.llm.scratch import Stored, broadcast_if_small
 
-# One task labels this many links in about a second and a hundred megabytes.
-MAX_TASK_LINKS = 1_000_000
+# The links that a task contracts at a time, in some tens of megabytes.
+CHUNK_LINKS = 500_000
 
 
-def components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Each linked ``node`` of stored ``(source, target)`` rows, with its smallest ``component``.
+def components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
+    """Each linked ``node`` of ``(source, target)`` rows, with the lowest node of its ``component``.
 
-    Contraction across the cluster takes several shuffles per step, so a graph that a count shows
-    to fit in one task is labelled there. The result is the same either way.
+    Tasks contract the links of their sources into stars around a lowest node. Every link then
+    moves on to its target's own centre, until each node has one centre and no centre has another.
+    Links are never grouped by centre, so a huge component is spread like all the rest.
     """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = [np.zeros((0, 2), np.int64)]
+        for batch in batches:
+            pending.append(np.column_stack(batch.columns))
+            if sum(map(len, pending)) >= chunk_links:
+                yield _stars(np.concatenate(pending))
+                # The last link is seen twice, in case its source has more in the next chunk.
+                pending = [pending[-1][-1:]]
+        yield _stars(np.concatenate(pending))
+
     links = links.select("source", "target").where("source != target")
-    if links.count() > max_task_links:
-        return store(connected_components(links).select("node", "component"))
-    return store(links.coalesce(1).mapInArrow(_label_links, "node long, component long"))
+    superseded = []
+    while True:
+        by_source = links.repartition("source").sortWithinPartitions("source", "target")
+        stars = Stored(by_source.mapInArrow(contract, "source long, target long"))
+        for table in superseded:
+            table.discard()
+        nodes = Stored(
+            stars.rows.select(F.explode(F.array("source", "target")).alias("node"), "target")
+            .groupBy("node")
+            .agg(F.min("target").alias("component"), F.max("target").alias("rival"))
+        )
+        unsettled = nodes.rows.where("component != rival")
+        if unsettled.isEmpty():
+            stars.discard()
+            return nodes.rows.select("node", "component")
+        moves = broadcast_if_small(unsettled.select(F.col("node").alias("target"), "component"))
+        moved = stars.rows.join(moves, "target", "left")
+        links = moved.select("source", F.coalesce("component", "target").alias("target"))
+        superseded = [stars, nodes]
 
 
 def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,9 +69,8 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return labels
 
 
-def _label_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack(batch.columns) for batch in batches]
-    if ends:
-        nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
-        labels = lowest_reachable(len(nodes), *numbered.reshape(-1, 2).T)
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same nodes, each from a node to the lowest that it reaches."""
+    nodes, numbered = np.unique(links, return_inverse=True)
+    centres = nodes[lowest_reachable(len(nodes), *numbered.reshape(-1, 2).T)]
+    return pa.record_batch({"source": nodes, "target": centres}).filter(nodes != centres)

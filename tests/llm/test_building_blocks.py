@@ -50,10 +50,15 @@ def test_parcels_deliver_every_record_to_its_slot():
     assert len(parcels.unpack(parcels.pack(records[:0]), dtype)) == 0
 
 
-def test_components_are_the_same_in_one_task_and_across_the_cluster(spark):
-    links = small_frame(spark, [(5, 2), (2, 9), (9, 1), (7, 8), (4, 4)], "source long, target long")
-    expected = [(1, 1), (2, 1), (5, 1), (7, 7), (8, 7), (9, 1)]
-    assert rows_of(components(links)) == rows_of(components(links, max_task_links=0)) == expected
+def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    chain = np.random.default_rng(0).permutation(24).tolist()
+    links = [*zip(chain, chain[1:]), *[(199, leaf) for leaf in range(100, 199)], (300, 300)]
+    found = components(small_frame(session, links, "source long, target long"), chunk_links=7)
+    expected = [(node, node // 100 * 100) for node in (*range(24), *range(100, 200))]
+    assert rows_of(found) == expected
 
 
 def test_rows_are_numbered_across_partitions(spark):
