@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayframe.llm import (
     bpe,
+    fingerprints,
     language_id,
     mixing,
     near_duplicates,
@@ -30,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match signatures, over the lexicon of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return fingerprints.fingerprint(documents, fingerprints.build_lexicon(documents))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     documents = read_table(spark, data_dir, "documents")

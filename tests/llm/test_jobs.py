@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from stayframe.llm import jobs
+from stayframe.llm.__main__ import main
 from tests.comparing import assert_same_rows, stated_result
 from tests.llm.test_pii import core_spans
 from tests.llm.test_secret_scan import known_shapes
@@ -77,3 +78,9 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(beside_docum
 @pytest.mark.parametrize("job", [jobs.near_duplicate_groups, jobs.nearest_vectors])
 def test_jobs_equal_their_plain_sql(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir), stated_result(job.__name__, sample_dir))
+
+
+def test_the_command_line_writes_the_result(spark, samples, tmp_path):
+    data, output = str(samples / "sf0.001"), str(tmp_path / "fingerprints")
+    main(["document_fingerprints", "--data", data, "--output", output], spark)
+    assert spark.read.parquet(output).count() == jobs.read_table(spark, data, "documents").count()
