@@ -10,7 +10,7 @@ from stayframe.models.descriptions import describe_columns
 from stayframe.models.relations import RELATIONS, TABLES, Relation
 from stayframe.models.rentals import Rentals
 from stayframe.sources import catalog, journal
-from stayframe.sources.feeds import Feeds, Screen
+from stayframe.sources.feeds import Feeds
 from stayframe.sources.files import Folder
 from stayframe.sources.schemas import SCHEMAS
 from stayframe.sources.tables import StoredTable, Version
@@ -87,9 +87,9 @@ class Warehouse:
         """The number of the run that built the current fact, 0 if none has."""
         return journal.last_run_of(self.folder, "daily_fact")
 
-    def screen(self) -> Screen:
-        """The screen of the last build, which later deliveries must pass as well."""
-        return journal.inputs_of(self.folder, self.last_build())["screen"]
+    def as_built(self) -> Rentals:
+        """The feeds, screen and dates of the last build."""
+        return Rentals.from_settings(self.spark, journal.inputs_of(self.folder, self.last_build()))
 
     def reopen(self) -> Rentals:
         """The relations of :meth:`built` with the settings of that build. No feed is opened."""
