@@ -2,7 +2,7 @@
 WITH months AS (
     SELECT neighborhood, month, nights, booked_nights, revenue::VARCHAR::DOUBLE AS revenue
     FROM occupancy_rollup
-    WHERE level = 'neighborhood'
+    WHERE level = 'neighborhood' AND neighborhood IS NOT NULL
 ), earlier AS (
     SELECT * REPLACE (last_day(month) + 1 AS month) FROM months
 ), steps AS (
