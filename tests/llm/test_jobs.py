@@ -47,7 +47,14 @@ def test_span_digests(beside_documents, job, scan, kind):
     listed = [",".join("{}:{}:{}".format(*span) for span in found) for found in spans]
     assert list(rows[f"n_{kind}"]) == [sum(span[0] == kind for span in found) for found in spans]
     assert list(rows.base_sha256) == list(map(sha256, listed))
-    assert any(listed) and list(rows.spans) == listed
+    assert any(listed) and all(map(str.startswith, rows.spans, listed))
+
+    # All that the samples hold beyond the base kinds is cards that stand next to each other.
+    for text, everything, base in zip(rows.text, rows.spans, listed):
+        for added in filter(None, everything.removeprefix(base).split(",")):
+            added_kind, start, end = added.split(":")
+            assert added_kind == "embedded_card"
+            assert core_spans(text[int(start) : int(end)]) == [("card", 0, 16)]
 
 
 def test_tokens_decode_to_the_text(beside_documents):
