@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -24,6 +26,15 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session names a size of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap, by default of 64 MB each.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 * SLICE_BYTES))
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``limit`` bytes in their first column, a text.
 
@@ -50,6 +61,7 @@ def annotate(
     arrives as the empty text. Only the columns in ``keep`` are carried along, by default all;
     a column that has the name of a new one is replaced.
     """
+    limit_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
     wanted = docs.columns if keep is None else keep

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.llm.arrays import number_values, run_sums
-from stayframe.llm.batches import SLICE_BYTES, annotate, column, slices, text_or_empty
+from stayframe.llm.batches import (
+    SLICE_BYTES,
+    annotate,
+    column,
+    limit_batches,
+    slices,
+    text_or_empty,
+)
 from stayframe.llm.viterbi import best_labels
 from stayframe.llm.words import Words, split_words
 
@@ -67,6 +74,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     A language whose texts are all null or without letters is not learned, and an empty table gives
     a model without languages.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(text_or_empty(text_col), column(lang_col).cast("string"))
     labelled = labelled.toDF("text", "lang").where("lang IS NOT NULL")
     named = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
@@ -232,7 +240,8 @@ def _label_texts(words: Words, model: LanguageModel, classes: np.ndarray, penalt
     names = pa.array([*model.languages, UNDETERMINED])
     start = words.code_points(span_text, words.starts[lettered[firsts]])
     end = words.code_points(span_text, words.ends[lettered[bounds[1:] - 1]])
-    spans = pc.make_struct(names.take(span_label), start, end, field_names=["lang", "start", "end"])
+    fields = {"lang": names.take(span_label), "start": start, "end": end}
+    spans = pa.record_batch(fields).to_struct_array()
     return [
         names.take(np.where(all_letters > 0, winner, languages)),
         np.minimum(share * chance, 1.0),
