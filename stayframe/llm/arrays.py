@@ -22,7 +22,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ordered pairs of integers."""
-    return scramble(first.astype(np.uint64) * GOLDEN + second.astype(np.uint64, copy=False))
+    return scramble(scramble(first) * GOLDEN + second.astype(np.uint64, copy=False))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

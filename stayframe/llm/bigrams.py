@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.llm.arrays import number_values, pair_hash, scramble
+from stayframe.llm.arrays import GOLDEN, number_values, pair_hash, scramble
 from stayframe.llm.batches import slices
 from stayframe.llm.parcels import records_of
-from stayframe.llm.scratch import store
+from stayframe.llm.scratch import Stored
 from stayframe.llm.words import split_words
 
 # The token that ends a text. It is also the context of the text's first word.
@@ -34,11 +34,16 @@ _MAX_HOT_KEYS = 200_000
 _SAMPLED_DOCUMENTS = 16
 _SAMPLED_USES = 32
 
+# The most frequent words go by a number in the top bits, which compresses far better than a hash.
+_SHORT_ID_BITS = 16
+_MIN_USES_PER_DOCUMENT = 1e-4
+
 
 class Layout(NamedTuple):
-    """Where bigrams and words go. It decides the balance of the work and drops nothing."""
+    """Where bigrams and words go. It decides the cost of the work and drops nothing."""
 
     shards: int
+    frequent_words: np.ndarray
     hot_contexts: np.ndarray
     hot_bigrams: np.ndarray
 
@@ -70,11 +75,13 @@ def key_of(bigrams: np.ndarray) -> np.ndarray:
     return pair_hash(bigrams["context"], bigrams["word"])
 
 
-def chunks_of_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def chunks_of_uses(
+    batches: Iterable[pa.RecordBatch], frequent_words: np.ndarray
+) -> Iterator[np.ndarray]:
     """The ``USE`` records of ``(text, doc_id, trains)`` rows, about a shard's worth at a time."""
-    pending, count = [], 0
+    pending, count, frequent = [], 0, pd.Index(frequent_words)
     for part in slices(batches):
-        pending.append(_uses(part))
+        pending.append(_uses(part, frequent))
         count += len(pending[-1])
         if count >= USES_PER_SHARD:
             chunk, pending, count = np.concatenate(pending), [], 0
@@ -86,31 +93,59 @@ def chunks_of_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def plan_layout(texts: DataFrame, uses_per_shard: int = USES_PER_SHARD) -> Layout:
     """Size the shards and find the hot keys, from a sample that a hash makes repeatable."""
     rate = min(1.0, _SAMPLED_USES * _SAMPLED_DOCUMENTS / (uses_per_shard * _HOT_SHARE))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_DOCUMENTS)) == 0
+    some_texts = Stored(texts.where(chosen))
+    frequent_words = _frequent_words(some_texts.rows)
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uses in chunks_of_uses(batches):
-            chosen = uses[pair_hash(uses["doc_id"], key_of(uses)) / 2.0**64 <= rate]
-            keys = [chosen["context"].astype(np.int64), key_of(chosen).astype(np.int64)]
+        for uses in chunks_of_uses(batches, frequent_words):
+            picked = uses[pair_hash(uses["doc_id"], key_of(uses)) / 2.0**64 <= rate]
+            keys = [picked["context"].astype(np.int64), key_of(picked).astype(np.int64)]
             yield pa.record_batch(keys, names=["context", "bigram"])
 
-    some_texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_DOCUMENTS)) == 0)
-    sampled = store(some_texts.mapInArrow(sample, "context long, bigram long"))
+    sampled = Stored(some_texts.rows.mapInArrow(sample, "context long, bigram long"))
 
     def hot(key: str) -> np.ndarray:
-        frequent = sampled.groupBy(key).count().where(F.col("count") >= _SAMPLED_USES)
+        frequent = sampled.rows.groupBy(key).count().where(F.col("count") >= _SAMPLED_USES)
         hottest = frequent.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
         return hottest.toArrow()[key].to_numpy().astype(np.uint64)
 
-    uses = sampled.count() * _SAMPLED_DOCUMENTS / rate
-    return Layout(max(MIN_SHARDS, round(uses / uses_per_shard)), hot("context"), hot("bigram"))
+    uses = sampled.rows.count() * _SAMPLED_DOCUMENTS / rate
+    shards = max(MIN_SHARDS, round(uses / uses_per_shard))
+    layout = Layout(shards, frequent_words, hot("context"), hot("bigram"))
+    some_texts.discard()
+    sampled.discard()
+    return layout
+
+
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    """The ascending hashes of as many frequent words as there are short ids."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words, counts = np.unique(split_words(part["text"]).hashes, return_counts=True)
+            yield pa.record_batch({"word": words.astype(np.int64), "count": counts})
+
+    totals = texts.mapInArrow(count, "word long, count long").groupBy("word").sum("count")
+    # The floor bounds the words that reach the ranking, however large the corpus.
+    contenders = totals.where(F.col("sum(count)") > texts.count() * _MIN_USES_PER_DOCUMENT)
+    top = contenders.orderBy(F.desc("sum(count)"), "word").limit(2**_SHORT_ID_BITS - 1)
+    return np.sort(top.toArrow()["word"].to_numpy().astype(np.uint64))
+
+
+def _word_ids(hashes: np.ndarray, frequent: pd.Index) -> np.ndarray:
+    """Short ids are spread over the whole range, like the hashes that the other words keep."""
+    numbers = frequent.get_indexer(hashes) + 1
+    spaced = (numbers * 2**_SHORT_ID_BITS // (len(frequent) + 1)).astype(np.uint64)
+    return np.where(numbers > 0, spaced << np.uint64(64 - _SHORT_ID_BITS), hashes)
 
 
-def _uses(rows: pa.RecordBatch) -> np.ndarray:
+def _uses(rows: pa.RecordBatch, frequent: pd.Index) -> np.ndarray:
     words = split_words(rows["text"])
-    tokens = np.insert(words.hashes, words.first_word[1:], END)
+    tokens = np.insert(_word_ids(words.hashes, frequent), words.first_word[1:], END)
     contexts = np.roll(tokens, 1)
     owners = np.repeat(np.arange(rows.num_rows), words.counts + 1)
-    salts = scramble(np.arange(rows.num_rows))
+    salts = scramble(np.arange(rows.num_rows, dtype=np.uint64) * GOLDEN)
     codes, examples = number_values(pair_hash(contexts, tokens) ^ salts[owners])
     return records_of(
         USE,

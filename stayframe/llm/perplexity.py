@@ -58,7 +58,7 @@ def score_documents(
     model = fit(texts, layout, settings)
 
     def send_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of_uses(batches):
+        for chunk in chunks_of_uses(batches, layout.frequent_words):
             yield from deal(chunk, layout.scorer_of(chunk)).to_batches()
 
     subtotals = _score_shards(texts.mapInArrow(send_uses, PARCELS), model)

@@ -150,7 +150,7 @@ def _count_bigrams(texts: DataFrame, layout: Layout, settings: Settings) -> Data
     """A shard of first seats per slot and, without sums, parcels of ``_WORD`` for the owners."""
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bigrams in map(_summed, chunks_of_uses(batches)):
+        for bigrams in map(_summed, chunks_of_uses(batches, layout.frequent_words)):
             yield from deal(bigrams, layout.home_of(bigrams)).to_batches()
 
     def count_shard(key: tuple, parcels: pa.Table) -> pa.Table:
