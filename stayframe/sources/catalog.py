@@ -1,5 +1,6 @@
 """Publishing tables and views in the Spark catalog, with a description on every column."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -83,9 +84,10 @@ def publish_view(
 def _has_layout(
     spark: SparkSession, name: str, columns: list[tuple[str, str, str]], partition_by: str | None
 ) -> bool:
-    published = spark.catalog.listColumns(name)
-    found = {(c.name, c.dataType, c.description, c.isPartition) for c in published}
-    return found == {(*column, column[0] == partition_by) for column in columns}
+    described = [tuple(row) for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    # The partition column is listed a second time, below two headings.
+    listed = [row for row in described if not row[0].startswith("#")]
+    return Counter(listed) == Counter([*columns, *(c for c in columns if c[0] == partition_by)])
 
 
 def _move_partitions(name: str, table: StoredTable) -> None:

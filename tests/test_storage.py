@@ -146,3 +146,22 @@ def test_publishing_follows_a_change_of_columns(spark, table, pairs):
     catalog.publish_table("pairs", table, "Pairs.", {"key": "The row's key."})
     catalog.publish_table("pairs", table, "Pairs.", {"key": "The key.", "value": "The value."})
     assert rows_of(spark.table("pairs")) == [(1, "a")]
+
+
+def test_a_partitioned_table_is_published_by_moving_its_partitions(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), key=["key", "value"], partition_by="value")
+
+    def publish() -> list[tuple]:
+        catalog.publish_table("parted", table, "Pairs.", {"key": "The key.", "value": "The value."})
+        return rows_of(spark.table("parted"))
+
+    table.replace(pairs((0, None), (1, "a"), (2, "b"), (3, "c")))
+    assert publish() == [(0, None), (1, "a"), (2, "b"), (3, "c")]
+    files = set(table.read().inputFiles())
+    spark.sql("ALTER TABLE parted SET TBLPROPERTIES (never_dropped = 'yes')")
+
+    table.merge(pairs((5, None)))
+    table.replace_partitions_from("b", pairs((20, "b"), (40, "d")))
+    assert publish() == [(0, None), (1, "a"), (5, None), (20, "b"), (40, "d")]
+    assert len(files & set(table.read().inputFiles())) == 1
+    assert "never_dropped" in dict(spark.sql("SHOW TBLPROPERTIES parted").collect())
