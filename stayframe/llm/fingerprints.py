@@ -73,10 +73,10 @@ def fingerprint(
 
 def likeness(left: Column, right: Column) -> Column:
     """From 0 to 1: the share of equal signatures among those that either document has."""
-    verdicts = F.array_compact(
+    matches = F.array_compact(
         F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
     )
-    return F.size(F.filter(verdicts, lambda equal: equal)) / F.size(verdicts)
+    return F.size(F.filter(matches, lambda equal: equal)) / F.size(matches)
 
 
 def as_text(signatures: Column) -> Column:
