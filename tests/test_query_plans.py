@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from stayframe.analytics import occupancy, pricing, stays
+from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.warehouse import Warehouse
 from stayframe.plans import corrections, merges
@@ -109,3 +111,13 @@ def test_writing_the_fact_does_not_sample_its_join(large, plan_of):
 def test_the_checks_read_stored_relations(spark, messy_dir, plan_of):
     plan = plan_of(quality_report(spark, messy_dir))
     assert set(re.findall(r"Join .*(LeftAnti|LeftOuter|Inner)", plan)) == {"LeftAnti"}
+
+
+def test_a_report_from_the_feeds_stores_no_amenity_lists(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    model_jobs.monthly_revenue_by_amenity(session, messy_dir)
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert {"date", "has_lockbox", "total_revenue"} <= stored
+    assert "amenities" not in stored
