@@ -49,6 +49,8 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Batch jobs need throughput, which the default collector trades for short pauses.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         # Listing local folders directly is faster than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
