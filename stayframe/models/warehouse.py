@@ -137,6 +137,9 @@ class Warehouse:
 
 def draft_relation(table: StoredTable, rentals: Rentals, name: str, build: int) -> Version:
     """Write a relation, labelled with its build and the dates that its report compares."""
+    if name in ("daily_amenities", "daily_fact"):
+        # Stored, the timeline serves both, and its size is known before any night is shuffled.
+        rentals.keep("amenity_timeline")
     guide = None
     if name == "daily_fact":
         is_stored = not rentals.is_derived("staged_calendar")
