@@ -7,6 +7,8 @@
 4. Most neighbourhoods fit in one block. In the others, whatever is connected to the anchor is
    settled, so a flood of near copies costs linear time. The remaining outsiders are compared with
    every member, in tiles of bounded size, by their differences from the anchor.
+5. Pages filled in from one template are all outsiders. Counting shingles shows that each has too
+   many of its own to be linked with another such page, so those are never compared.
 
 No step emits more than one link for each document that it is given.
 """
@@ -100,6 +102,62 @@ def drop_near_duplicates(
     return single.union(repeats.dropDuplicates([id_col, text_col]))
 
 
+def choose_askers(members: DataFrame, bar: Fraction) -> DataFrame:
+    """Mark as ``asking`` some members that, between them, hold an end of every missing link.
+
+    The outsiders do. So do all but the loners, since no two loners are linked. A neighbourhood
+    with more outsiders than one tile takes gets the smaller of these two choices.
+    """
+    sizes = members.groupBy("neighbourhood").agg(
+        F.count("*").alias("size"), F.count_if("outside").alias("outsiders")
+    )
+    crowded = store(sizes.where(F.col("outsiders") > TILE_DOCUMENTS))
+    if crowded.isEmpty():
+        return members.withColumn("asking", F.col("outside"))
+
+    members = members.withColumn("member", F.xxhash64("source", "difference"))
+    crowds = members.join(broadcast_if_small(crowded), "neighbourhood", "left_semi")
+    loners = store(_loners(crowds, bar))
+    mostly_loners = store(
+        loners.groupBy("neighbourhood")
+        .count()
+        .join(crowded, "neighbourhood")
+        .where("size - count < outsiders")
+        .select("neighbourhood", F.lit(True).alias("mostly_loners"))
+    )
+    marked = loners.select("member", F.lit(True).alias("loner"))
+    asking = F.when(F.col("mostly_loners"), F.col("loner").isNull()).otherwise(F.col("outside"))
+    return (
+        members.join(broadcast_if_small(mostly_loners), "neighbourhood", "left")
+        .join(broadcast_if_small(marked), "member", "left")
+        .withColumn("asking", asking)
+    )
+
+
+def _loners(members: DataFrame, bar: Fraction) -> DataFrame:
+    """The members that differ from all others of their neighbourhood by more than their share.
+
+    Linked sets differ in at most ``(1 - bar) / (1 + bar)`` of their two sizes added up. A shingle
+    in the difference of just one member counts against that in every pair the member is part of.
+    """
+    offsets = F.sequence(F.lit(1), F.length("difference"), F.lit(8))
+    shingles = F.transform(offsets, lambda offset: F.substring("difference", offset, F.lit(8)))
+    share = (1 - bar) / (1 + bar)
+    sizes = members.select("member", "n_shingles").distinct()
+    return (
+        members.where("length(difference) > 0")
+        .select("neighbourhood", "member", F.explode(shingles).alias("shingle"))
+        .groupBy("neighbourhood", "shingle")
+        .agg(F.min("member").alias("member"), F.max("member").alias("last"))
+        .where("member = last")
+        .groupBy("neighbourhood", "member")
+        .count()
+        .join(sizes, "member")
+        .where(F.col("count") * share.denominator > F.col("n_shingles") * share.numerator)
+        .select("neighbourhood", "member")
+    )
+
+
 def _parts_for(shingles: Column, documents_per_part: int) -> Column:
     """The number of parts that a group of documents must be dealt into."""
     needed = F.greatest(F.count(shingles) / documents_per_part, F.sum(shingles) / PART_SHINGLES)
@@ -138,7 +196,8 @@ def _settle_blocks(texts: DataFrame, blocks: DataFrame, width: int, bar: Fractio
     """Link each document to the first of its group within its block.
 
     In a neighbourhood of several blocks, also say whether it is ``outside`` the anchor's group,
-    and give the ``difference``: the shingles that either it or the anchor has, but not both.
+    and give the ``difference``: the shingles that either it or the anchor has, but not both. The
+    anchor has met every member by then, and gets none.
     """
 
     def settle(block: pa.Table) -> pa.Table:
@@ -146,12 +205,12 @@ def _settle_blocks(texts: DataFrame, blocks: DataFrame, width: int, bar: Fractio
         sets = minhash.shingle_sets(block["text"].combine_chunks(), width)
         sizes = np.array([len(shingles) for shingles in sets])
         # Should the anchor's id have several texts, all blocks must choose the same one.
-        anchor_rows = np.flatnonzero(ids == block["anchor"][0].as_py())
-        anchor = max(anchor_rows, key=lambda row: sets[row].tobytes())
+        has_anchor_id = ids == block["anchor"][0].as_py()
+        anchor = max(np.flatnonzero(has_anchor_id), key=lambda row: sets[row].tobytes())
         differences = [np.setxor1d(shingles, sets[anchor], assume_unique=True) for shingles in sets]
         labels = _exact_groups(sizes, differences, np.ones(len(ids), bool), bar)
-        is_split = block["blocks"][0].as_py() > 1
-        packed = [difference.tobytes() if is_split else None for difference in differences]
+        has_met_all = has_anchor_id | (block["blocks"][0].as_py() == 1)
+        packed = [difference.tobytes() for difference in differences]
         return pa.table(
             {
                 "neighbourhood": block["neighbourhood"],
@@ -159,7 +218,7 @@ def _settle_blocks(texts: DataFrame, blocks: DataFrame, width: int, bar: Fractio
                 "target": ids[labels],
                 "n_shingles": sizes,
                 "outside": labels != labels[anchor],
-                "difference": pa.array(packed, pa.binary()),
+                "difference": pa.array(packed, pa.binary(), mask=has_met_all),
             }
         )
 
@@ -182,7 +241,7 @@ def _settle_blocks(texts: DataFrame, blocks: DataFrame, width: int, bar: Fractio
 
 
 def _settle_outsiders(settled: DataFrame, bar: Fraction) -> DataFrame:
-    """The links across blocks: every part of the outsiders meets every part of the members."""
+    """The links across blocks: every part of the askers meets every part of the members."""
 
     def settle(tile: pa.Table) -> pa.Table:
         ids = tile["source"].to_numpy()
@@ -191,24 +250,24 @@ def _settle_outsiders(settled: DataFrame, bar: Fraction) -> DataFrame:
         leaders = ids[_exact_groups(sizes, differences, asking, bar)]
         return pa.table({"source": ids, "target": leaders}).filter(ids != leaders)
 
-    members = settled.where("difference IS NOT NULL")
+    members = choose_askers(settled.where("difference IS NOT NULL"), bar)
     shingles = F.length("difference") / 8
     tiling = members.groupBy("neighbourhood").agg(
-        _parts_for(F.when(F.col("outside"), shingles), TILE_DOCUMENTS).alias("rows"),
+        _parts_for(F.when(F.col("asking"), shingles), TILE_DOCUMENTS).alias("rows"),
         _parts_for(shingles, TILE_DOCUMENTS).alias("columns"),
     )
     members = members.join(broadcast_if_small(store(tiling.where("rows > 0"))), "neighbourhood")
     content = ["neighbourhood", "source", "n_shingles", "difference"]
-    outsiders = members.where("outside").select(
+    askers = members.where("asking").select(
         *content,
-        F.lit(True).alias("asking"),
+        "asking",
         _own_part("source", "rows").alias("row"),
         F.explode(_every_part("columns")).alias("column"),
     )
     everyone = members.select(
         *content, F.lit(False), F.explode(_every_part("rows")), _own_part("source", "columns")
     )
-    tiles = outsiders.union(everyone).groupBy("neighbourhood", "row", "column")
+    tiles = askers.union(everyone).groupBy("neighbourhood", "row", "column")
     return tiles.applyInArrow(settle, "source long, target long")
 
 

@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from stayframe.frames import small_frame
 from stayframe.llm import minhash, near_duplicates
 from stayframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import rows_of
@@ -49,6 +51,39 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
     assert rows_of(found) == brute_force(texts, width, percent)
 
 
+def test_pages_of_one_template_are_not_compared_and_their_twins_are_found(spark, monkeypatch):
+    rng = random.Random(5)
+    template = prose(rng, 200)
+    pages = [f"{template} {prose(rng, rng.randint(24, 28))}" for _ in range(400)]
+    texts = pages + [edited(rng, page, 1) for page in pages[:20]]
+    choose, askers = near_duplicates.choose_askers, set()
+
+    def recorded(*arguments):
+        members = choose(*arguments)
+        askers.update(key for (key,) in rows_of(members.where("asking"), "source"))
+        return members
+
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 50)
+    monkeypatch.setattr(near_duplicates, "choose_askers", recorded)
+    found = near_duplicate_groups(texts_frame(spark, texts), shingle_words=3, threshold=0.85)
+    assert rows_of(found) == brute_force(texts, 3, 85)
+    assert found.where("NOT kept").count() == 20
+    assert askers and askers <= {*range(20), *range(400, 420)}
+
+
+def test_members_right_on_the_threshold_are_no_loners(spark, monkeypatch):
+    """With three shingles of their own in 37, two sets have 34 of 40 in common."""
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 1)
+    rows = [
+        (0, key, 37, True, np.arange(10 * key, 10 * key + own, dtype=np.uint64).tobytes())
+        for key, own in [(0, 0), (1, 3), (2, 3), (3, 4), (4, 4), (4, 4), (5, 4)]
+    ]
+    schema = "neighbourhood long, source long, n_shingles long, outside boolean, difference binary"
+    members = near_duplicates.choose_askers(small_frame(spark, rows, schema), Fraction(85, 100))
+    assert members.count() == len(rows)
+    assert rows_of(members.where("asking"), "source") == [(0,), (1,), (2,)]
+
+
 def test_regions_lie_deeper_where_the_tree_is_crowded():
     sparse = [[1, number, 0] for number in range(4)]
     crowds = [[2, crowd, number] for crowd in (1, 2) for number in range(20)]
