@@ -21,6 +21,7 @@ from stayframe.llm import (
     search,
     secret_scan,
 )
+from stayframe.operators.joins import join_null_safe
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY_SCORE = 0.3
@@ -99,15 +100,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the known shapes, and all spans."""
+    """Each document's secrets: counts and a digest of the known shapes, and all spans.
+
+    Every row gets the spans of its own text, also if its id is null or another row has it too.
+    """
     documents = read_table(spark, data_dir, "documents")
     shapes = list(secret_scan.SHAPES)
     kind_order = F.array_position(F.lit([*shapes, secret_scan.RANDOM]), F.col("kind"))
     span = F.struct("start", kind_order.alias("kind_order"), "kind", "end")
-    found = secret_scan.find_secrets(documents)
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    found, key = secret_scan.find_secrets(documents), ["doc_id", "text_hash"]
+    by_document = found.groupBy(*key).agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
-    every_document = documents.select("doc_id").join(by_document, "doc_id", "left")
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    every_document = join_null_safe(keyed, by_document, key, "left")
     return every_document.select("doc_id", *_span_summary(spans, shapes))
 
 

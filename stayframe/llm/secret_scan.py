@@ -62,6 +62,7 @@ def find_secrets(
 
     Null and empty texts and empty tables give no rows. Texts of any length are scanned whole.
     Repeated rows count once, a null id is an id like any other, and other columns are ignored.
+    A last column, ``text_hash``, is the text's ``xxhash64`` and tells apart texts with one id.
     """
     texts = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     matches = store(_tested(_uncovered(_located(_matches(texts)))))
@@ -69,7 +70,7 @@ def find_secrets(
     return (
         matches.join(cutoffs, ["encoding", "length_class"], "left")
         .where((F.col("kind") != RANDOM) | (F.col("level") <= F.col("last_level")))
-        .select("doc_id", "kind", "start", "end", "encoding", "p_value")
+        .select("doc_id", "kind", "start", "end", "encoding", "p_value", "text_hash")
     )
 
 
@@ -150,6 +151,7 @@ def _tested(matches: DataFrame) -> DataFrame:
         .withColumns({"symbols": symbols, "size": F.length(alphabet)})
         .select(
             "doc_id",
+            "text_hash",
             "kind",
             "start",
             "end",

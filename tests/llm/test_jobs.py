@@ -8,7 +8,8 @@ import pytest
 
 from stayframe.llm import jobs
 from stayframe.llm.__main__ import main
-from tests.comparing import assert_same_rows, stated_result
+from tests.comparing import assert_same_rows, rows_of, stated_result
+from tests.llm.corpus import rows_frame
 from tests.llm.test_pii import core_spans
 from tests.llm.test_secret_scan import known_shapes
 
@@ -57,6 +58,22 @@ def test_span_digests(beside_documents, job, scan, kind):
             assert core_spans(text[int(start) : int(end)]) == [("card", 0, 16)]
 
 
+def test_secrets_stay_with_their_own_text_whatever_the_id(spark, tmp_path):
+    # This password is made up for the test.
+    leak = "password=hunter22"
+    rows = [(None, leak), (1, "ok"), (1, leak), (1, f"a {leak}"), (2, leak), (2, leak), (3, None)]
+    rows_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(jobs.secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "spans") == [
+        (None, 1, "assign:0:17"),
+        (1, 0, ""),
+        (1, 1, "assign:0:17"),
+        (1, 1, "assign:2:19"),
+        (2, 1, "assign:0:17"),
+        (2, 1, "assign:0:17"),
+        (3, 0, ""),
+    ]
+
+
 def test_tokens_decode_to_the_text(beside_documents):
     rows = beside_documents(jobs.token_round_trip)
     assert list(rows.decoded_sha256) == list(map(sha256, rows.text))
