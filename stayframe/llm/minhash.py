@@ -4,6 +4,7 @@ A tree is the list of all signatures sorted by one slice of their values, its pa
 share a long prefix of a path lie side by side, and they are likely to be similar.
 """
 
+import functools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -23,7 +24,7 @@ TREES = 16
 DEPTH = 16
 HASHES = TREES * DEPTH
 
-# A document's region in a tree is the longest prefix that this many other documents share.
+# A document's region in a tree is the longest prefix that this many other paths share.
 REGION = 8
 
 # A candidate is dismissed if its estimated similarity falls this many standard errors short.
@@ -92,13 +93,7 @@ def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     agreement = (1 + 3 * threshold) / 4
     cutoff = threshold - _MARGIN * math.sqrt(agreement * (1 - agreement) / HASHES) * 4 / 3
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = []
-        for batch in batches:
-            rows = pa.concat_batches([*carried, batch])
-            carried = [rows.slice(max(0, rows.num_rows - REGION))]
-            yield _neighbour_links(rows, cutoff)
-
+    scan = functools.partial(scan_trees, cutoff=cutoff)
     return (
         signatures.select(F.explode(F.array(*paths)).alias("path"), "doc_id", "sketch")
         .orderBy("path", "doc_id")
@@ -106,13 +101,67 @@ def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def scan_trees(batches: Iterable[pa.RecordBatch], cutoff: float) -> Iterator[pa.RecordBatch]:
+    """The links between neighbours among sorted rows whose sketches reach ``cutoff``."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        ids = rows["doc_id"].to_numpy()
+        paths, sketches = (
+            np.frombuffer(b"".join(rows[name].to_numpy(False)), np.uint8).reshape(len(ids), -1)
+            for name in ("path", "sketch")
+        )
+        paths = paths[:, 1:].copy().view(np.uint16)
+        carried = [rows.take(_open_ends(paths))]
+        yield _neighbour_links(ids, paths, sketches, cutoff)
+
+
 def prefix_neighbours(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of nearby rows among sorted ``paths`` of which one lies in the other's region.
+    """The pairs of rows among sorted ``paths`` that are worth comparing, each once.
+
+    Rows meet within their regions. Near copies fill each other's, so regions are also counted
+    over distinct paths, and the branches of every shared prefix meet, however crowded they are.
+    Two paths or branches meet through their rows that face each other.
+    """
+    shared = _shared_depths(paths)
+    ends = np.flatnonzero(shared < paths.shape[1])
+    left_path, right_path = _region_pairs(shared[ends])
+    pairs = [_region_pairs(shared), (ends[left_path], ends[right_path - 1] + 1)]
+    for depth in range(1, paths.shape[1]):
+        pairs.extend(_branch_pairs(shared, depth))
+    numbered = np.concatenate([left * len(paths) + right for left, right in pairs])
+    return np.divmod(distinct(numbered), len(paths))
+
+
+def _shared_depths(paths: np.ndarray) -> np.ndarray:
+    """The length of the prefix that each path shares with the next."""
+    return np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
+
+
+def _open_ends(paths: np.ndarray) -> np.ndarray:
+    """The rows that later ones may still meet: those that end the last branches of any depth."""
+    shared = np.append(_shared_depths(paths), 0)
+    depths = range(1, paths.shape[1] + 1)
+    ends = [np.flatnonzero(shared <= depth)[-REGION - 1 :] for depth in depths]
+    return distinct(np.concatenate(ends))
+
+
+def _branch_pairs(shared: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The facing rows of nearby branches that part after a common prefix of ``depth`` values."""
+    ends = np.flatnonzero(shared <= depth)
+    siblings = forks = shared[ends] == depth
+    for between in range(REGION):
+        first = np.flatnonzero(siblings)
+        yield ends[first], ends[first + between] + 1
+        siblings = siblings[:-1] & forks[between + 1 :]
+
+
+def _region_pairs(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of nearby places of which one lies in the other's region.
 
     Where few documents are alike, the first value of the path defines a region. Where a common
     passage or a flood of near copies crowds the tree, regions lie as deep as it takes.
     """
-    shared = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
     crowd_depth = sliding_window_view(np.pad(shared, REGION), REGION).min(axis=1)
     depth = np.maximum(sliding_window_view(crowd_depth, REGION + 1).max(axis=1), 1)
 
@@ -125,13 +174,10 @@ def prefix_neighbours(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(lefts), np.concatenate(rights)
 
 
-def _neighbour_links(rows: pa.RecordBatch, cutoff: float) -> pa.RecordBatch:
-    ids = rows["doc_id"].to_numpy()
-    paths, sketches = (
-        np.frombuffer(b"".join(rows[name].to_numpy(False)), np.uint8).reshape(len(ids), -1)
-        for name in ("path", "sketch")
-    )
-    left, right = prefix_neighbours(paths[:, 1:].copy().view(np.uint16))
+def _neighbour_links(
+    ids: np.ndarray, paths: np.ndarray, sketches: np.ndarray, cutoff: float
+) -> pa.RecordBatch:
+    left, right = prefix_neighbours(paths)
 
     low_bits, high_bits = np.hsplit((sketches[left] ^ sketches[right]).view(np.uint64), 2)
     similarity = 1 - np.bitwise_count(low_bits | high_bits).sum(axis=1) / HASHES * 4 / 3

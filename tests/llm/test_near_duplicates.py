@@ -5,10 +5,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stayframe.frames import small_frame
 from stayframe.llm import minhash, near_duplicates
+from stayframe.llm.components import lowest_reachable
 from stayframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import rows_of
 from tests.llm.corpus import edited, prose, rows_frame, texts_frame, with_clashes, words_of
@@ -89,11 +91,40 @@ def test_regions_lie_deeper_where_the_tree_is_crowded():
     crowds = [[2, crowd, number] for crowd in (1, 2) for number in range(20)]
     pairs = set(zip(*minhash.prefix_neighbours(np.array([*sparse, *crowds, [2, 3, 0]]))))
     assert set(itertools.combinations(range(4), 2)) <= pairs
-    assert (3, 4) not in pairs and (23, 24) not in pairs
+    assert (3, 4) not in pairs
+    assert {(left, right) for left, right in pairs if left < 24 <= right < 44} == {(23, 24)}
     assert {(22, 23), (43, 44)} <= pairs
     assert len(pairs) <= 45 * minhash.REGION
 
 
+def test_tight_groups_just_over_the_threshold_are_linked(spark):
+    rng = random.Random(6)
+    texts = []
+    for copies in [9, 10, 12, 20] * 3:
+        page = prose(rng, 2000)
+        for version in (page, edited(rng, page, 52)):
+            texts += [f"{version} end{copy}" for copy in range(copies)]
+    expected = brute_force(texts, 3, 85)
+    assert sum(kept for *_, kept in expected) == 12
+    found = near_duplicate_groups(texts_frame(spark, texts), shingle_words=3, threshold=0.85)
+    assert rows_of(found) == expected
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_groups_meet_across_a_crowd_and_across_batches(batch_rows):
+    alike, unlike = bytes(minhash.HASHES // 4), b"\xff" * (minhash.HASHES // 4)
+    crowd = [([1, 2, number], unlike) for number in range(50)]
+    tree = [([1, 1, 0], alike)] * 20 + crowd + [([1, 3, 0], alike)] * 20
+    rows = [
+        {"path": b"\0" + np.array(path, np.uint16).tobytes(), "doc_id": key, "sketch": sketch}
+        for key, (path, sketch) in enumerate(tree)
+    ]
+    batches = pa.Table.from_pylist(rows).to_batches(batch_rows)
+    links = pa.Table.from_batches(minhash.scan_trees(batches, 0.7))
+    labels = lowest_reachable(len(tree), links["source"].to_numpy(), links["target"].to_numpy())
+    assert labels.tolist() == [0] * 20 + [20] * 50 + [0] * 20
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     text, long = prose(rng, 50), prose(rng, 100_000)
