@@ -1,7 +1,7 @@
 """Secrets in text: known shapes, and any other token that passes a battery of randomness tests.
 
 Only built-in Spark functions are used. Texts are read once and never shuffled; the matches that
-are stored on the way carry offsets and p-values, not the secrets themselves.
+are stored on the way carry offsets, hashes and p-values, not the secrets themselves.
 """
 
 import re
@@ -58,7 +58,8 @@ def find_secrets(
     and without overlap within a kind. The kind ``random`` is a token outside those matches that
     looks uniform and independent in its encoding; only it has an encoding and a p-value. How
     high that p-value must be is set from the whole corpus, for each encoding and range of
-    lengths, so that about ``false_discovery_rate`` of the reported tokens at most are not random.
+    lengths, so that about ``false_discovery_rate`` of the distinct reported tokens at most are not
+    random. How often a token occurs makes no difference.
 
     Null and empty texts and empty tables give no rows. Texts of any length are scanned whole.
     Repeated rows count once, a null id is an id like any other, and other columns are ignored.
@@ -155,6 +156,7 @@ def _tested(matches: DataFrame) -> DataFrame:
             "kind",
             "start",
             "end",
+            F.xxhash64(token).alias("token_hash"),
             F.col("inferred.name").alias("encoding"),
             F.floor(2 * F.log2(F.length("token"))).alias("length_class"),
             F.when(token.isNotNull(), p_value).alias("p_value"),
@@ -174,7 +176,8 @@ def _cutoffs(matches: DataFrame, false_discovery_rate: float) -> DataFrame:
     Random tokens have uniform p-values, while others gather near zero, the less so the shorter
     they are. Twice the count above one half therefore estimates the random tokens of a stratum
     (Storey, 2002), and whatever passes a threshold beyond their share is a false discovery. The
-    estimate is raised by its standard error, so that a lone key is not lost to chance.
+    estimate is raised by its standard error, so that a lone key is not lost to chance. Copies of
+    a token repeat one p-value and are no further evidence, so each token counts once.
     """
     strata = ["encoding", "length_class"]
     so_far = Window.partitionBy(*strata).orderBy("level")
@@ -184,7 +187,7 @@ def _cutoffs(matches: DataFrame, false_discovery_rate: float) -> DataFrame:
     return (
         matches.where(F.col("level").isNotNull())
         .groupBy(*strata, "level")
-        .count()
+        .agg(F.count_distinct("token_hash").alias("count"))
         .withColumn("false_share", 1 - true_share)
         .where(F.col("false_share") <= false_discovery_rate)
         .groupBy(*strata)

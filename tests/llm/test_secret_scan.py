@@ -72,6 +72,16 @@ def test_random_tokens_are_found_in_their_encoding_and_identifiers_are_not(spark
     assert [row.encoding for row in long] == [encodings[row.doc_id] for row in long]
 
 
+def test_copies_of_a_document_leave_every_key_reported(spark):
+    rng = random.Random(16)
+    texts = [f"use {''.join(rng.choices(ENCODINGS['base62'], k=40))} here" for _ in range(60)]
+    alone = rows_of(find_secrets(texts_frame(spark, texts)), "doc_id", "p_value")
+    copied, p_value = next(row for row in alone if 1 / 4 < row[1] < 1 / 2)
+    flooded = find_secrets(texts_frame(spark, texts + [texts[copied]] * 1000))
+    copies = [(key, p_value) for key in range(60, 1060)]
+    assert rows_of(flooded, "doc_id", "p_value") == alone + copies
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "nothing here"]])
 def test_nothing_to_find(spark, texts):
     assert find_secrets(texts_frame(spark, texts)).isEmpty()
