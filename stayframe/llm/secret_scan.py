@@ -25,7 +25,10 @@ MIN_ASSIGNED_CHARS = 6
 
 # Candidates for the battery. It has too little power on anything shorter.
 RANDOM = "random"
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+_MIN_CANDIDATE_CHARS = 20
+_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_MIN_CANDIDATE_CHARS},}}"
+# No alphabet holds signs of both of the first two classes, so either or both must be separators.
+_SEPARATORS = ("[+/]", "[_-]", "[+/_-]")
 # Words in one case, joined or not, and plain numbers are no encoding of random bytes.
 _PLAIN = r"^(?:[A-Z]?[a-z+/_-]*|[A-Z+/_-]*|[0-9+/_-]*)$"
 
@@ -59,19 +62,20 @@ def find_secrets(
     looks uniform and independent in its encoding; only it has an encoding and a p-value. How
     high that p-value must be is set from the whole corpus, for each encoding and range of
     lengths, so that about ``false_discovery_rate`` of the distinct reported tokens at most are not
-    random. How often a token occurs makes no difference.
+    random. How often a token occurs makes no difference. A token that fits no encoding, such as a
+    key in a URL, is tested in pieces. Reported pieces that overlap make one span, with the
+    encoding and p-value of the longest. It can take in adjoining words that fit a piece's alphabet.
 
     Null and empty texts and empty tables give no rows. Texts of any length are scanned whole.
     Repeated rows count once, a null id is an id like any other, and other columns are ignored.
     A last column, ``text_hash``, is the text's ``xxhash64`` and tells apart texts with one id.
     """
     texts = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    matches = store(_tested(_uncovered(_located(_matches(texts)))))
+    matches = store(_tested(_uncovered(_in_pieces(_located(_matches(texts))))))
     cutoffs = F.broadcast(_cutoffs(matches, false_discovery_rate))
-    return (
+    return _merged(
         matches.join(cutoffs, ["encoding", "length_class"], "left")
         .where((F.col("kind") != RANDOM) | (F.col("level") <= F.col("last_level")))
-        .select("doc_id", "kind", "start", "end", "encoding", "p_value", "text_hash")
     )
 
 
@@ -115,6 +119,23 @@ def _located(matches: DataFrame) -> DataFrame:
     )
 
 
+def _in_pieces(matches: DataFrame) -> DataFrame:
+    """Replace each candidate that fits no alphabet by its pieces, for every way to split it."""
+    token, is_shape = F.col("token"), F.col("kind") != RANDOM
+    is_mixed = ~is_shape & token.rlike(_SEPARATORS[0]) & token.rlike(_SEPARATORS[1])
+    splits = F.array(*[F.split(token, separator) for separator in _SEPARATORS])
+    ways = F.when(is_mixed, splits).otherwise(F.array(F.array(token)))
+    match = ["doc_id", "text_hash", "kind", "start"]
+    so_far = Window.partitionBy(*match, "way").orderBy("place")
+    return (
+        matches.select(*match, F.posexplode(ways).alias("way", "pieces"))
+        .select(*match, "way", F.posexplode("pieces").alias("place", "token"))
+        .withColumn("end", F.col("start") + F.sum(F.length(token) + 1).over(so_far) - 1)
+        .withColumn("start", F.col("end") - F.length(token))
+        .where(is_shape | (F.length(token) >= _MIN_CANDIDATE_CHARS))
+    )
+
+
 def _uncovered(matches: DataFrame) -> DataFrame:
     """Drop the candidates that are plain words or lie inside a match of a known shape."""
     is_shape = F.col("kind") != RANDOM
@@ -193,3 +214,19 @@ def _cutoffs(matches: DataFrame, false_discovery_rate: float) -> DataFrame:
         .groupBy(*strata)
         .agg(F.max("level").alias("last_level"))
     )
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Make one span of those of a kind that overlap, as pieces of one candidate can."""
+    key = ["doc_id", "text_hash", "kind"]
+    so_far = Window.partitionBy(*key).orderBy("start")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    longest = F.max(F.struct(F.col("end") - F.col("start"), "p_value", "encoding"))
+    return (
+        found.repartition("doc_id", "text_hash")
+        .withColumn("reach", reach)
+        .withColumn("span", F.count_if(F.col("start") >= F.col("reach")).over(so_far))
+        .groupBy(*key, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("piece"))
+        .select("doc_id", "kind", "start", "end", "piece.encoding", "piece.p_value", "text_hash")
+    )

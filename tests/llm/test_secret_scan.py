@@ -82,6 +82,28 @@ def test_copies_of_a_document_leave_every_key_reported(spark):
     assert rows_of(flooded, "doc_id", "p_value") == alone + copies
 
 
+def test_keys_are_found_in_runs_that_fit_no_alphabet(spark):
+    rng = random.Random(17)
+    texts, expected = [], []
+    settings = [
+        ("é example.com/my-app/", "", "_raw-view"),
+        ("sk_live_", "+", ""),
+        ("sk_live_", "/", " and so on"),
+        ("example.com/v1/my-app/", "_", "/edit"),
+        ("example.com/v1/my-app/", "", ""),
+    ]
+    for doc_id, (before, sign, after) in enumerate(settings * 4):
+        key = sign.join("".join(rng.choices(ENCODINGS["base62"], k=size)) for size in (8, 36))
+        texts.append(before + key + after)
+        expected.append((doc_id, len(before), len(before + key)))
+    found = rows_of(find_secrets(texts_frame(spark, texts)), "doc_id", "start", "end")
+    for (doc_id, start, end), span in zip(expected, found, strict=True):
+        assert span[0] == doc_id and span[1] <= start and end <= span[2]
+        # Words that fit one alphabet with a long piece of the key could as well be part of it.
+        assert texts[doc_id][span[1] : start] in ("", "app/")
+        assert texts[doc_id][end : span[2]] in ("", "_raw-view", "/edit")
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "nothing here"]])
 def test_nothing_to_find(spark, texts):
     assert find_secrets(texts_frame(spark, texts)).isEmpty()
