@@ -3,17 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.frames import small_frame
 from stayframe.workspace import materialize
 
-_MAX_SWEEPS = 50
-_TOLERANCE = 1e-6
-_CLUSTERS_AT_ONCE = 500
-
 
 def fit_changes(
     steps: DataFrame, cluster: str, names: Sequence[str], block_size: int = 512
@@ -24,58 +19,72 @@ def fit_changes(
     be told apart, and their standard errors when the steps of one ``cluster`` are dependent.
     Traits outside ``names`` share one further effect.
 
-    Spark sums the normal equations of ``block_size`` traits at a time. With more traits, the
-    blocks are solved in turn against each other's residuals until they agree; errors are then
-    those within the block.
+    Spark sums the sparse normal equations of all traits, which are solved directly as one system,
+    in memory that grows with the square of their number. They are fetched ``block_size`` rows at
+    a time, which has no bearing on the result.
     """
-    step = F.struct("gained", "lost", "change", "weight")
-    clusters = materialize(steps.groupBy(cluster).agg(F.collect_list(step).alias("steps")))
-    effects, errors = np.zeros((2, len(names) + 1))
-    blocks = np.array_split(np.arange(len(effects)), -(-len(effects) // block_size))
-    is_identified = np.ones(len(effects), bool)
-    for _ in range(_MAX_SWEEPS):
-        before = effects.copy()
-        for block in blocks:
-            gram, scatter, pull = _sums(clusters, names, effects, block)
-            inverse = np.linalg.pinv(gram, rcond=1e-12, hermitian=True)
-            effects[block] += inverse @ pull
-            errors[block] = np.sqrt(np.maximum(np.diag(inverse @ scatter @ inverse), 0))
-            is_identified[block] = np.isclose(np.diag(inverse @ gram), 1)
-        if np.allclose(effects, before, rtol=_TOLERANCE, atol=_TOLERANCE):
-            break
+    size = len(names) + 1
+    design = materialize(_design(steps, cluster, names))
+    cells = design.select("*", F.inline("entries"))
+    weighted = F.col("weight") * F.col("value")
+
+    gram = _outer_sums(design, F.col("weight"), size, block_size)
+    totals = cells.groupBy("trait").agg(F.sum(weighted * F.col("change"))).toArrow()
+    inverse = np.linalg.pinv(gram, rcond=1e-12, hermitian=True)
+    effects = inverse @ np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
+    is_identified = np.isclose(np.einsum("ij,ji->i", inverse, gram), 1)
+
+    fitted = small_frame(steps.sparkSession, enumerate(effects), "trait int, effect double")
+    residual = F.first("change") - F.sum(F.col("value") * F.col("effect"))
+    pulls = (
+        cells.join(F.broadcast(fitted), "trait")
+        .groupBy("cluster", "step", "weight")
+        .agg(residual.alias("residual"), _entries())
+        .select("cluster", "weight", "residual", F.inline("entries"))
+        .groupBy("cluster", "trait")
+        .agg(F.sum(weighted * F.col("residual")).alias("value"))
+    )
+    scatter = _outer_sums(pulls.groupBy("cluster").agg(_entries()), F.lit(1), size, block_size)
+    errors = np.sqrt(np.maximum(np.einsum("ij,ji->i", inverse @ scatter, inverse), 0))
     return np.where(is_identified, effects, np.nan)[:-1], errors[:-1]
 
 
-def _sums(
-    clusters: DataFrame, names: Sequence[str], effects: np.ndarray, block: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For a block of traits: X'WX, the scatter of the clusters' X'We, and the total of X'We."""
-    vocabulary, size, at_once = pa.array(names, pa.string()), len(block), _CLUSTERS_AT_ONCE
+def _design(steps: DataFrame, cluster: str, names: Sequence[str]) -> DataFrame:
+    """Each ``step`` with the ``entries`` of its row of the design matrix."""
+    traits = small_frame(steps.sparkSession, enumerate(names), "trait int, name string")
+    own = steps.select(F.col(cluster).alias("cluster"), "gained", "lost", "change", "weight")
+    numbered = materialize(own.withColumn("step", F.monotonically_increasing_id()))
+    step = ["cluster", "step", "change", "weight"]
+    gains, losses = (
+        numbered.select(*step, F.explode(side).alias("name"), F.lit(sign).alias("sign"))
+        for side, sign in (("gained", 1.0), ("lost", -1.0))
+    )
+    return (
+        gains.union(losses)
+        .join(F.broadcast(traits), "name", "left")
+        .fillna({"trait": len(names)})
+        .groupBy(*step, "trait")
+        .agg(F.sum("sign").alias("value"))
+        .groupBy(*step)
+        .agg(_entries())
+    )
+
 
-    def of_clusters(lists: pa.Array) -> np.ndarray:
-        steps = pc.list_flatten(lists)
-        design, residuals = np.zeros((len(steps), size)), steps.field("change").to_numpy().copy()
-        for side, sign in (("gained", 1), ("lost", -1)):
-            rows = pc.list_parent_indices(steps.field(side)).to_numpy()
-            traits = pc.index_in(pc.list_flatten(steps.field(side)), vocabulary)
-            traits = traits.fill_null(len(vocabulary)).to_numpy()
-            np.add.at(residuals, rows, -sign * effects[traits])
-            inside = (traits >= block[0]) & (traits <= block[-1])
-            np.add.at(design, (rows[inside], traits[inside] - block[0]), sign)
-        weighted = design * steps.field("weight").to_numpy()[:, None]
-        pulls = np.zeros((len(lists), size))
-        np.add.at(pulls, pc.list_parent_indices(lists).to_numpy(), weighted * residuals[:, None])
-        return np.vstack([weighted.T @ design, pulls.T @ pulls, pulls.sum(axis=0)]).ravel()
+def _entries() -> Column:
+    """A group's values by trait, as a sparse vector."""
+    return F.collect_list(F.struct("trait", "value")).alias("entries")
 
-    def of_partition(batches):
-        sums = np.zeros((2 * size + 1) * size)
-        for batch in batches:
-            for start in range(0, batch.num_rows, at_once):
-                sums += of_clusters(batch["steps"].slice(start, at_once))
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    partial = clusters.select("steps").mapInArrow(of_partition, "cell long, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros((2 * size + 1, size))
-    sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return sums[:size], sums[size:-1], sums[-1]
+def _outer_sums(vectors: DataFrame, weight: Column, size: int, block_size: int) -> np.ndarray:
+    """The weighted sum of the outer products of each row's ``entries`` with themselves."""
+    cells = materialize(
+        vectors.select("entries", weight.alias("scale"), F.inline("entries").alias("row", "left"))
+        .select("row", (F.col("scale") * F.col("left")).alias("left"), F.inline("entries"))
+        .groupBy("row", "trait")
+        .agg(F.sum(F.col("left") * F.col("value")).alias("value"))
+    )
+    sums = np.zeros((size, size))
+    for first in range(0, size, block_size):
+        block = cells.where(F.col("row").between(first, first + block_size - 1)).toArrow()
+        sums[block["row"].to_numpy(), block["trait"].to_numpy()] = block["value"].to_numpy()
+    return sums

@@ -190,6 +190,29 @@ def test_fitting_in_blocks_gives_the_joint_solution(spark):
     assert effects == pytest.approx(np.linalg.lstsq(design, changes)[0], abs=1e-5)
 
 
+def test_many_traits_are_identified_and_given_errors_as_one_system(spark):
+    """The first and the last of 520 traits always change together."""
+    rng, names = np.random.default_rng(3), np.array([f"trait {number}" for number in range(520)])
+    design = rng.choice([-1, 0, 1], (1800, 520), p=[0.005, 0.99, 0.005])
+    design[:, -1] = design[:, 0]
+    changes, weights = rng.normal(size=1800), rng.uniform(1, 5, 1800)
+    rows = [
+        (key // 3, list(names[signs > 0]), list(names[signs < 0]), change, weight)
+        for key, (signs, change, weight) in enumerate(zip(design, changes, weights))
+    ]
+    schema = "key int, gained array<string>, lost array<string>, change double, weight double"
+    effects, errors = fit_changes(small_frame(spark, rows, schema), "key", names.tolist())
+
+    weighted = design[:, :-1] * weights[:, None]
+    inverse = np.linalg.inv(weighted.T @ design[:, :-1])
+    expected = inverse @ weighted.T @ changes
+    residuals = changes - design[:, :-1] @ expected
+    pulls = (weighted * residuals[:, None]).reshape(600, 3, -1).sum(axis=1)
+    assert np.flatnonzero(np.isnan(effects)).tolist() == [0, 519]
+    assert effects[1:-1] == pytest.approx(expected[1:])
+    assert errors[1:-1] == pytest.approx(np.linalg.norm(pulls @ inverse, axis=0)[1:])
+
+
 def test_records_whose_id_is_hidden_find_their_own_calendar(spark, sample_dir):
     rentals = Rentals.from_folder(spark, sample_dir)
     hidden = F.col("id") % 4 == 0
