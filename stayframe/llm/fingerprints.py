@@ -30,12 +30,15 @@ def build_lexicon(
 ) -> DataFrame:
     """The hashed terms whose ``ln(documents / documents with the term)`` lies in the band.
 
-    Terms are runs of letters and digits in lower case. Every row is a document, also a repeated
-    one or one with a null text. However large the corpus, the lexicon has at most
+    Terms are runs of letters and digits in lower case. Documents are the distinct texts, so that
+    exact copies, however many, cannot push their own terms out of the band. A null text is the
+    empty text. However large the corpus, the lexicon has at most
     ``exp(max_idf)`` times as many terms as the average document; an empty table has none.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    frequencies = docs.select(F.explode(_terms(text_or_empty(text_col))).alias("term"))
+    texts = docs.select(text_or_empty(text_col).alias("text"))
+    documents = texts.select(F.xxhash64("text")).distinct().count()
+    idf = F.log(F.lit(documents) / F.col("count"))
+    frequencies = texts.distinct().select(F.explode(_terms(F.col("text"))).alias("term"))
     in_band = frequencies.groupBy("term").count().where(idf.between(min_idf, max_idf))
     return store(in_band.select("term"))
 

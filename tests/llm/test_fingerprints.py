@@ -42,6 +42,16 @@ def test_only_the_set_of_lexicon_terms_counts_and_small_subsets_survive_edits(sp
     assert 1 == same > trimmed > shortened > unrelated == 0
 
 
+def test_copies_that_hold_a_third_of_the_rows_keep_their_terms(spark, lexicon):
+    flooded = texts_frame(spark, TEXTS + TEXTS[:1] * 49)
+    found = build_lexicon(flooded, min_idf=math.log(4.9), max_idf=math.log(51))
+    assert rows_of(found) == rows_of(lexicon)
+    versions = texts_frame(spark, [TEXTS[0], " ".join(TEXTS[0].split()[:-10])])
+    pair = tuple(signatures for _, signatures in rows_of(fingerprint(versions, found)))
+    pair = small_frame(spark, [pair], "a array<long>, b array<long>")
+    assert pair.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0
+
+
 def test_odd_rows(spark, lexicon):
     long = "unheardof " * 200_000 + TEXTS[0]
     rows = [(1, None), (2, ""), (3, "?!"), (3, "?!"), (4, "the"), (5, long), (None, TEXTS[0])]
