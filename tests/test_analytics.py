@@ -1,5 +1,6 @@
 """The analytics that SQL cannot state, against brute force and within their error bounds."""
 
+import json
 import math
 from collections import defaultdict
 from datetime import timedelta
@@ -8,7 +9,9 @@ import numpy as np
 import pytest
 
 from stayframe.analytics import jobs, occupancy, pace, stays
+from stayframe.analytics.amenities import similar_listings
 from stayframe.analytics.price_index import matched_price_index
+from stayframe.frames import small_frame
 from stayframe.quality import jobs as quality_jobs
 from tests.comparing import in_order, rows_of, run_sql, stated_result
 from tests.datasets import day, listing, night, night_update
@@ -104,6 +107,21 @@ def test_similar_listings_are_true_and_nearly_all_are_found(spark, request, feed
     assert hits >= 0.95 * wanted > 0
 
 
+def test_similar_listings_fill_all_five_places_with_the_closest_in_a_crowd(spark):
+    """All pairs reach the threshold, and the five shortest lists are the closest to every other."""
+    core = [f"core {number}" for number in range(30)]
+    sets = [{*core, *(f"{key}.{n}" for n in range(3 if key % 120 else 2))} for key in range(600)]
+    expected = []
+    for key, mine in enumerate(sets):
+        ranked = sorted((-len(mine & items) / len(mine | items), x) for x, items in enumerate(sets))
+        others = [other for _, other in ranked if other != key]
+        expected += [(key, place, other) for place, other in enumerate(others[:5], 1)]
+    rows = enumerate(json.dumps(sorted(items)) for items in sets)
+    nearest = similar_listings(small_frame(spark, rows, "listing_id long, amenities string"))
+    found = rows_of(nearest, "listing_id", "place", "similar_listing_id")
+    assert len(set(found) & set(expected)) == len(found) == len(expected)
+
+
 def test_price_quantiles_are_within_one_percent_in_rank(spark, sample_dir):
     prices = defaultdict(list)
     nights = stated_result("placed_nights", sample_dir)
