@@ -6,6 +6,8 @@ from pyspark.sql import DataFrameWriter
 from stayframe.frames import small_frame
 from stayframe.models import jobs as model_jobs
 from stayframe.operators.packing import ListCodes
+from stayframe.plans import jobs
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -61,3 +63,8 @@ def test_packed_lists_come_back_exactly(spark, max_items):
 def test_the_fact_is_clustered_without_its_lists(session, worked_dir, written):
     assert model_jobs.daily_fact(session, worked_dir).count() == 19
     assert not moved_lists(*written)
+
+
+def test_months_are_clustered_without_their_lists(session, worked_dir, written):
+    assert rows_of(jobs.write_partitioned(session, worked_dir), "row_count") == [(8,), (11,)]
+    assert not moved_lists(*written)
