@@ -68,3 +68,9 @@ def test_the_fact_is_clustered_without_its_lists(session, worked_dir, written):
 def test_months_are_clustered_without_their_lists(session, worked_dir, written):
     assert rows_of(jobs.write_partitioned(session, worked_dir), "row_count") == [(8,), (11,)]
     assert not moved_lists(*written)
+
+
+def test_a_refresh_moves_the_lists_of_its_last_days_only(session, worked_dir, written):
+    assert jobs.refresh_incremental(session, worked_dir, lookback_days=0).count() == 19
+    assert not moved_lists(*written[:-1])
+    assert written[-1].count() == 5
