@@ -13,6 +13,7 @@ from stayframe.models.warehouse import Warehouse
 from stayframe.operators.joins import key_filter, matching
 from stayframe.plans.merges import merge_best, merge_calendar_updates, winning_rows
 from stayframe.sources.tables import StoredTable
+from stayframe.workspace import materialize
 
 # With its counts, a segment can tell when it has lost its last night or its last price.
 _ENTRY = ("month", "has_ac", "total_revenue", "_nights", "_priced_nights")
@@ -33,11 +34,12 @@ def keep_monthly_revenue(
         if not nights.exists():
             entries = _entries(merge_best(nights, batch, best_night_first()), timeline)
         else:
-            # The lookup is bound to the files as they are now, so it can be read after the merge.
-            rivals = nights.matching(batch)
+            rivals = materialize(nights.look_up(key_filter(batch, NIGHT_KEY, exact=False)))
             opening = _opening_balance(report, nights, timeline)
             winners = nights.merge(winning_rows(batch, rivals, NIGHT_KEY, best_night_first()))
-            displaced = _entries(matching(rivals, winners, NIGHT_KEY), timeline)
+            # Their files are small, but the winners can be far too many to broadcast.
+            contested = key_filter(rivals, NIGHT_KEY, exact=False)(winners).hint("merge")
+            displaced = _entries(matching(rivals, contested, NIGHT_KEY), timeline)
             entries = union_all([opening, _entries(winners, timeline), _reversed(displaced)])
         report.replace(_as_report(entries, nights.version()))
 

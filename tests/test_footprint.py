@@ -5,6 +5,8 @@ from pyspark.sql import DataFrameWriter
 
 from stayframe.frames import small_frame
 from stayframe.models import jobs as model_jobs
+from stayframe.operators import joins
+from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes
 from stayframe.plans import jobs
 from tests.comparing import rows_of
@@ -19,6 +21,12 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Treat every set of keys as too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The DataFrames that are written during the test."""
@@ -74,3 +82,17 @@ def test_a_refresh_moves_the_lists_of_its_last_days_only(session, worked_dir, wr
     assert jobs.refresh_incremental(session, worked_dir, lookback_days=0).count() == 19
     assert not moved_lists(*written[:-1])
     assert written[-1].count() == 5
+
+
+def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(40_000).selectExpr("id", "nullif(id % 7, 0) AS a")
+    passed = sieve(rows, rows.where("id % 10 = 0"), 4000)
+    assert passed.where("id % 10 = 0").count() == 4000
+    assert passed.count() < 5000
+
+
+def test_too_many_keys_are_not_broadcast_however_small_they_look(session, many_keys):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    picked = joins.key_filter(session.range(0, 100, 10), ["id"])(session.range(100))
+    assert rows_of(picked) == [(n,) for n in range(0, 100, 10)]
+    assert not any("id:" in schema for schema in steps(picked, "BroadcastExchange"))
