@@ -1,5 +1,8 @@
 """What jobs shuffle, broadcast and leave on disk. All rows are made up for these tests."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,6 +12,9 @@ from stayframe.operators import joins
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes
 from stayframe.plans import jobs
+from stayframe.plans.concurrency import side_by_side
+from stayframe.sources.tables import StoredTable
+from stayframe.workspace import materialize
 from tests.comparing import rows_of
 
 
@@ -96,3 +102,22 @@ def test_too_many_keys_are_not_broadcast_however_small_they_look(session, many_k
     picked = joins.key_filter(session.range(0, 100, 10), ["id"])(session.range(100))
     assert rows_of(picked) == [(n,) for n in range(0, 100, 10)]
     assert not any("id:" in schema for schema in steps(picked, "BroadcastExchange"))
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, tmp_path):
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local for file in Path(folder.getPath()).rglob("shuffle_*")}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    rows, table = spark.range(99).repartition(2), StoredTable(spark, str(tmp_path), key=["id"])
+    table.replace(rows)
+    table.merge(rows)
+    materialize(rows)
+    side_by_side(spark, lambda: rows.distinct().collect())
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert spark.conf.getAll == settings
