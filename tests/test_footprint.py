@@ -12,6 +12,7 @@ from stayframe.operators import joins
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes
 from stayframe.plans import jobs
+from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.sources.tables import StoredTable
 from stayframe.workspace import materialize
@@ -121,3 +122,10 @@ def test_finished_steps_leave_no_shuffle_files(spark, tmp_path):
         time.sleep(0.1)
     assert shuffle_files() <= before
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_build_never_moves_the_lists_of_nights(session, worked_dir, tmp_path, written, by_day):
+    report = build(session, worked_dir, str(tmp_path), gated=True, by_day=by_day, publish=False)
+    assert report.outcomes["daily_fact"].row_count == 19
+    assert not moved_lists(*written)
