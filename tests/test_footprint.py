@@ -10,8 +10,8 @@ from stayframe.frames import small_frame
 from stayframe.models import jobs as model_jobs
 from stayframe.operators import joins
 from stayframe.operators.bitmaps import sieve
-from stayframe.operators.packing import ListCodes
-from stayframe.plans import jobs
+from stayframe.operators.packing import ListCodes, digest
+from stayframe.plans import comparison, jobs
 from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.sources.tables import StoredTable
@@ -47,18 +47,29 @@ def written(monkeypatch):
     return frames
 
 
-def steps(rows, *kinds: str) -> list[str]:
-    """The schema of each step of these kinds in the physical plan."""
+def plan_nodes(rows, *kinds: str) -> list:
+    """The steps of these kinds in the physical plan."""
     found, pending = [], [rows._jdf.queryExecution().executedPlan()]
     while pending:
         step = pending.pop()
         if step.nodeName() in kinds:
-            found.append(step.schema().catalogString())
+            found.append(step)
         children = step.children()
         pending += [children.apply(n) for n in range(children.size())]
     return found
 
 
+def steps(rows, *kinds: str) -> list[str]:
+    """The schema of each step of these kinds."""
+    return [step.schema().catalogString() for step in plan_nodes(rows, *kinds)]
+
+
+def shuffled_rows(rows) -> list[int]:
+    """How many rows each shuffle of a collected DataFrame moved."""
+    shuffles = plan_nodes(rows, "Exchange")
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles]
+
+
 def moved_lists(*frames) -> list[str]:
     """The shuffles and sorts in which nights carry their amenities as text."""
     moved = [schema for rows in frames for schema in steps(rows, "Exchange", "Sort")]
@@ -129,3 +140,18 @@ def test_a_build_never_moves_the_lists_of_nights(session, worked_dir, tmp_path,
     report = build(session, worked_dir, str(tmp_path), gated=True, by_day=by_day, publish=False)
     assert report.outcomes["daily_fact"].row_count == 19
     assert not moved_lists(*written)
+
+
+def test_a_digest_sees_where_the_nulls_are(spark):
+    lists = [None, [], [None], [""], ["null"], ["a", None], [None, "a"], ["a", "b"], ["ab"]]
+    values = [(items, *pair) for items in lists for pair in [(1, None), (None, 1), (None, None)]]
+    rows = small_frame(spark, values, "items array<string>, a long, b long")
+    assert rows.select(digest(rows, *rows.columns)).distinct().count() == len(values)
+
+
+def test_a_comparison_shuffles_only_changed_rows_whole(session):
+    old = session.range(1000).selectExpr("id", "array(string(id)) AS items")
+    new = session.range(1000).selectExpr("id", "array(string(nullif(id, 7))) AS items")
+    found = comparison.differences(old, new, ["id"])
+    assert found.collect() == [((7, ["7"]), (7, [None]))]
+    assert max(shuffled_rows(found)) <= 2
