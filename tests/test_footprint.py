@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from stayframe.frames import small_frame
+from stayframe.frames import small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.operators import joins
 from stayframe.operators.bitmaps import sieve
@@ -155,3 +155,21 @@ def test_a_comparison_shuffles_only_changed_rows_whole(session):
     found = comparison.differences(old, new, ["id"])
     assert found.collect() == [((7, ["7"]), (7, [None]))]
     assert max(shuffled_rows(found)) <= 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "date"])
+def test_large_merges_are_read_without_moving_the_rows(session, tmp_path, many_keys, partition_by):
+    def nights(first: int, end: int, item: str):
+        return session.range(first, end, numPartitions=2).selectExpr(
+            "nullif(id, 0) AS id",
+            "date_from_unix_date(int(id % 2)) AS date",
+            f"array('{item}') AS amenities",
+        )
+
+    table = StoredTable(session, str(tmp_path / "a table"), ["id", "date"], (), partition_by)
+    table.replace(nights(0, 20_000, "first"))
+    table.merge(nights(0, 9000, "second"), deletes=nights(8000, 10_000, ""))
+    table.merge(nights(5000, 9500, "third"), deletes=nights(4000, 5000, ""))
+    kept = [(0, 4000, "second"), (5000, 9500, "third"), (10_000, 20_000, "first")]
+    assert rows_of(table.read()) == rows_of(union_all(nights(*part) for part in kept))
+    assert not moved_lists(table.read())
