@@ -173,3 +173,8 @@ def test_large_merges_are_read_without_moving_the_rows(session, tmp_path, many_k
     kept = [(0, 4000, "second"), (5000, 9500, "third"), (10_000, 20_000, "first")]
     assert rows_of(table.read()) == rows_of(union_all(nights(*part) for part in kept))
     assert not moved_lists(table.read())
+
+
+def test_a_backfill_never_moves_the_lists_of_nights(session, messy_dir, written):
+    assert not jobs.fact_backfill(session, messy_dir).where("amenities_changed").isEmpty()
+    assert not moved_lists(*written)
