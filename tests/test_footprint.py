@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from stayframe.frames import small_frame, union_all
 from stayframe.models import jobs as model_jobs
-from stayframe.operators import joins
+from stayframe.operators import joins, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.plans import comparison, jobs
@@ -178,3 +178,16 @@ def test_large_merges_are_read_without_moving_the_rows(session, tmp_path, many_k
 def test_a_backfill_never_moves_the_lists_of_nights(session, messy_dir, written):
     assert not jobs.fact_backfill(session, messy_dir).where("amenities_changed").isEmpty()
     assert not moved_lists(*written)
+
+
+def test_a_thorough_search_does_not_copy_its_probes_all_over_a_crowd(session, monkeypatch):
+    core = [f"core {number:02d}" for number in range(30)]
+    sets = [(key, [*core, f"own {key}", f"pair {key // 2}"]) for key in range(400)]
+    rows = small_frame(session, sets, "id long, items array<string>")
+    expected = {key: [(key, 1.0), (key ^ 1, 31 / 33)] for key in range(400)}
+    found = similarity.nearest_sets(rows, rows, 2, 0.7, thorough=True)
+    assert dict(found.collect()) == expected
+    assert max(shuffled_rows(found)) < 40 * len(sets)
+
+    monkeypatch.setattr(similarity, "_THOROUGH_CELL_SIZE", 100)
+    assert dict(similarity.nearest_sets(rows, rows, 2, 0.7, thorough=True).collect()) == expected
