@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.operators.bitmaps import bit_at
 from stayframe.operators.copies import count_copies
+from stayframe.operators.joins import key_filter
+from stayframe.workspace import materialize
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Column) -> DataFrame:
@@ -17,8 +20,19 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Column) -> DataFram
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``copies``. Null counts as a value."""
-    return count_copies(rows.select(*keys)).where("copies > 1")
+    """The keys that occur more than once, with their ``copies``. Null counts as a value.
+
+    Where the key ends in a date, 64 days are first summed up as the bits of one word. Only owners
+    with more rows than bits then have their keys counted one by one.
+    """
+    rows, (*owner, last) = rows.select(*keys), keys
+    if owner and rows.dtypes[-1][1] == "date":
+        day = F.unix_date(last)
+        surplus = F.count("*") - F.coalesce(F.bit_count(F.bit_or(bit_at(day))), F.lit(1))
+        words = rows.groupBy(*owner, F.shiftright(day, 6)).agg(surplus.alias("_surplus"))
+        suspects = materialize(words.where("_surplus > 0").select(*owner))
+        rows = key_filter(suspects, owner, exact=False)(rows)
+    return count_copies(rows).where("copies > 1")
 
 
 def conflicting_copies(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:

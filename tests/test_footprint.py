@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from stayframe.frames import small_frame, union_all
 from stayframe.models import jobs as model_jobs
-from stayframe.operators import joins, similarity
+from stayframe.operators import checks, joins, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.plans import comparison, jobs
@@ -191,3 +191,14 @@ def test_a_thorough_search_does_not_copy_its_probes_all_over_a_crowd(session, mo
 
     monkeypatch.setattr(similarity, "_THOROUGH_CELL_SIZE", 100)
     assert dict(similarity.nearest_sets(rows, rows, 2, 0.7, thorough=True).collect()) == expected
+
+
+def test_repeated_nights_are_found_without_shuffling_every_night(session):
+    rows = session.range(20_000).selectExpr(
+        "nullif(id div 200, 0) AS owner",
+        "date_from_unix_date(nullif(int(id % 200), 9) - 99) AS day",
+    )
+    repeats = rows.where("(owner IS NULL OR owner = 5) AND (day IS NULL OR day = '1969-12-31')")
+    found = checks.repeated_keys(rows.union(repeats), ["owner", "day"])
+    assert set(found.collect()) == {(*key, 2) for key in repeats.collect()}
+    assert max(shuffled_rows(found)) < 1000
