@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayframe.frames import union_all
 from stayframe.functions.nights import NIGHT_KEY, month
 from stayframe.models.core import daily_fact
-from stayframe.models.reports import earning_nights, longest_stay, with_monthly_share
+from stayframe.models.reports import RENTER_NEEDS, earning_nights, longest_stay, with_monthly_share
 from stayframe.models.staging import best_night_first, parsed_nights
 from stayframe.models.warehouse import Warehouse
 from stayframe.operators.joins import key_filter, matching
@@ -58,8 +58,9 @@ def keep_longest_stay(
     def apply(batch: DataFrame, _: int) -> None:
         merge_calendar_updates(nights, batch)
         touched = batch.select("listing_id").dropna().distinct()
-        pick = key_filter(touched, ["listing_id"])
-        fact = daily_fact(nights.look_up(pick), pick(timeline))
+        # Only listings that meet the needs at some time can have a stay.
+        suitable = key_filter(touched, ["listing_id"])(timeline).where(" AND ".join(RENTER_NEEDS))
+        fact = daily_fact(key_filter(suitable, ["listing_id"])(nights.read()), suitable)
         report.merge(longest_stay(fact), deletes=touched)
 
     return calendar_updates.writeStream.foreachBatch(apply)
