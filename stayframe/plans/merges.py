@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayframe.models import core, staging
 from stayframe.models.amenities import amenity_history
 from stayframe.operators.copies import count_copies, expand_copies
-from stayframe.operators.joins import join_null_safe
+from stayframe.operators.joins import join_null_safe, key_filter
 from stayframe.operators.ranking import keep_best
 from stayframe.plans.deliveries import delivered_nights, latest_night_first, latest_record_first
 from stayframe.sources.schemas import LISTINGS
@@ -20,8 +20,10 @@ from stayframe.sources.tables import StoredTable
 
 
 def stored_rivals(table: StoredTable, incoming: DataFrame) -> DataFrame:
-    """The stored rows that share a key with an incoming row."""
-    return table.matching(incoming) if table.exists() else incoming.limit(0)
+    """The stored rows that share a key with an incoming row, and perhaps some others."""
+    if not table.exists():
+        return incoming.limit(0)
+    return table.look_up(key_filter(incoming, table.key, exact=False))
 
 
 def winning_rows(

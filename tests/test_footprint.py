@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stayframe.frames import small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.operators import checks, joins, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
-from stayframe.plans import comparison, jobs
+from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.sources.tables import StoredTable
@@ -202,3 +203,12 @@ def test_repeated_nights_are_found_without_shuffling_every_night(session):
     found = checks.repeated_keys(rows.union(repeats), ["owner", "day"])
     assert set(found.collect()) == {(*key, 2) for key in repeats.collect()}
     assert max(shuffled_rows(found)) < 1000
+
+
+def test_a_large_batch_finds_its_rivals_without_shuffling_the_table(session, tmp_path, many_keys):
+    table = StoredTable(session, str(tmp_path), key=["id"])
+    table.replace(session.range(20_000).selectExpr("id", "1 AS price"))
+    batch = session.range(0, 20_000, 10).selectExpr("id", "int(id % 20) AS price")
+    assert not any("price" in row for row in steps(merges.stored_rivals(table, batch), "Exchange"))
+    merges.merge_best(table, batch, [F.desc("price")])
+    assert rows_of(table.read().groupBy("price").count()) == [(1, 19_000), (10, 1000)]
