@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from stayframe.frames import small_frame, union_all
+from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
+from stayframe.models.warehouse import Warehouse
 from stayframe.operators import checks, joins, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
@@ -16,8 +17,10 @@ from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.sources.tables import StoredTable
+from stayframe.streaming import relations
 from stayframe.workspace import materialize
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, stated_result
+from tests.test_streaming import Landing
 
 
 @pytest.fixture
@@ -29,6 +32,11 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def warehouse(session, tmp_path) -> Warehouse:
+    return Warehouse(session, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def many_keys(monkeypatch):
     """Treat every set of keys as too large to broadcast."""
@@ -212,3 +220,14 @@ def test_a_large_batch_finds_its_rivals_without_shuffling_the_table(session, tmp
     assert not any("price" in row for row in steps(merges.stored_rivals(table, batch), "Exchange"))
     merges.merge_best(table, batch, [F.desc("price")])
     assert rows_of(table.read().groupBy("price").count()) == [(1, 19_000), (10, 1000)]
+
+
+def test_large_calendar_batches_take_no_shuffled_join(
+    session, messy_dir, warehouse, tmp_path, many_keys, written
+):
+    landing = Landing(session, tmp_path)
+    writer = relations.keep_staged_calendar(landing.stream("calendar"), warehouse)
+    landing.replay(writer, "calendar")
+    staged = warehouse.table("staged_calendar").read()
+    assert_same_rows(as_result(staged), stated_result("staged_calendar", messy_dir))
+    assert not any(steps(rows, "SortMergeJoin") for rows in written)
