@@ -178,16 +178,23 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
 
 def price_outliers(nights: DataFrame, factor: int = 5) -> DataFrame:
     """The nights priced more than ``factor`` times above or below their listing's median."""
-    # Doubles compare much faster than wide decimals, which then only settle ties.
-    by_price = Window.partitionBy("listing_id").orderBy(F.col("price").cast("double"), "price")
+    # Doubles compare much faster than wide decimals, which then only settle ties and close calls.
+    price, rough, nearly = F.col("price"), F.col("rough"), 0.999 * factor
+    listing = Window.partitionBy("listing_id")
+    by_price = listing.orderBy(rough, price)
     whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Zero at the middle row of an odd count; -1 and 1 at the middle two of an even count.
     from_middle = 2 * F.row_number().over(by_price) - F.count("*").over(whole) - 1
-    priced = nights.where(is_dated() & (F.col("price") > 0)).withColumn("from_middle", from_middle)
+    # The median lies between a listing's extremes, so these rule out most listings unsorted.
+    priced = (
+        nights.where(is_dated() & (price > 0))
+        .withColumn("rough", price.cast("double"))
+        .withColumn("is_spread", F.max(rough).over(listing) > nearly * F.min(rough).over(listing))
+        .where("is_spread")
+        .withColumn("from_middle", from_middle)
+    )
 
-    price = F.col("price")
     middle = F.when(F.abs("from_middle") <= 1, price)
-    listing = Window.partitionBy("listing_id")
     # Twice the median is exact, where the median itself may need a tenth decimal.
     twice_median = money.addition(F.col("lower"), F.col("upper"))
     too_high = money.multiple(price, 2) > money.multiple(twice_median, factor)
@@ -197,7 +204,9 @@ def price_outliers(nights: DataFrame, factor: int = 5) -> DataFrame:
     # The ratio decides only for prices so large that their multiples overflow.
     is_outlier = F.coalesce(too_high | too_low, ~ratio.between(1 / factor, factor))
     middles = {"lower": F.min(middle).over(listing), "upper": F.max(middle).over(listing)}
-    outliers = priced.withColumns(middles).where(is_outlier)
+    lower, upper = (F.col(name).cast("double") for name in middles)
+    is_far = (rough > nearly * lower) | (nearly * rough < upper)
+    outliers = priced.withColumns(middles).where(is_far & is_outlier)
     return outliers.select(*NIGHT_KEY, price, median.alias("median_price"), ratio.alias("ratio"))
 
 

@@ -16,6 +16,7 @@ from stayframe.operators.packing import ListCodes, digest
 from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
+from stayframe.quality import audits
 from stayframe.sources.tables import StoredTable
 from stayframe.streaming import relations
 from stayframe.workspace import materialize
@@ -231,3 +232,18 @@ def test_large_calendar_batches_take_no_shuffled_join(
     staged = warehouse.table("staged_calendar").read()
     assert_same_rows(as_result(staged), stated_result("staged_calendar", messy_dir))
     assert not any(steps(rows, "SortMergeJoin") for rows in written)
+
+
+def test_only_listings_with_spread_prices_are_ranked_by_price(session):
+    price = "CASE id WHEN 0 THEN 500.000000001 WHEN 1 THEN 500 WHEN 2 THEN 20 ELSE 100 END"
+    nights = session.range(1000).selectExpr(
+        "id div 10 AS listing_id",
+        "date_from_unix_date(int(id)) AS date",
+        f"CAST({price} AS decimal(38,9)) AS price",
+    )
+    found = audits.price_outliers(nights)
+    assert [(str(row.price), row.median_price) for row in found.collect()] == [
+        ("500.000000001", 100)
+    ]
+    passed = [step.metrics().apply("numOutputRows").value() for step in plan_nodes(found, "Filter")]
+    assert passed[:2] == [1, 10]
