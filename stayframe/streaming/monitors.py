@@ -56,7 +56,8 @@ def keep_booking_changes(
 
     def apply(batch: DataFrame, _: int) -> None:
         merge_best(versions, batch, best_night_first())
-        pick = key_filter(batch, NIGHT_KEY)
+        # A night that is picked needlessly just has the same changes written again.
+        pick = key_filter(batch, NIGHT_KEY, exact=False)
         touched = versions.look_up(pick)
         changes.merge(booking_changes(touched, pick(nights)), deletes=touched)
 

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
+from stayframe.models.rentals import Rentals
+from stayframe.models.staging import best_night_first
 from stayframe.models.warehouse import Warehouse
 from stayframe.operators import checks, joins, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
+from stayframe.operators.ranking import keep_best
 from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import build
 from stayframe.plans.concurrency import side_by_side
+from stayframe.plans.deliveries import delivered_nights
 from stayframe.quality import audits
 from stayframe.sources.tables import StoredTable
-from stayframe.streaming import relations
+from stayframe.streaming import monitors, relations
 from stayframe.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of, stated_result
 from tests.test_streaming import Landing
@@ -247,3 +251,17 @@ def test_only_listings_with_spread_prices_are_ranked_by_price(session):
     ]
     passed = [step.metrics().apply("numOutputRows").value() for step in plan_nodes(found, "Filter")]
     assert passed[:2] == [1, 10]
+
+
+def test_large_batches_of_bookings_take_no_shuffled_join(
+    session, messy_dir, warehouse, tmp_path, many_keys, written
+):
+    landing, rentals = Landing(session, tmp_path), Rentals.from_folder(session, messy_dir)
+    updates = landing.stream("calendar_updates")
+    writer = monitors.keep_booking_changes(updates, rentals.staged_calendar, warehouse)
+    landing.replay(writer, "calendar_updates")
+    delivered = delivered_nights(rentals.feeds.read("calendar_updates"))
+    versions = keep_best(delivered, ["listing_id", "date", "loaded_at"], best_night_first())
+    expected = monitors.booking_changes(versions, rentals.staged_calendar)
+    assert_same_rows(monitors.booking_changes_table(warehouse).read(), expected)
+    assert not any(steps(rows, "SortMergeJoin") for rows in written)
