@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.frames import as_result, small_frame, union_all
+from stayframe.functions.nights import NIGHT_KEY
 from stayframe.models.core import daily_fact
 from stayframe.models.relations import RELATIONS, REPORTS, TABLES
 from stayframe.models.rentals import Rentals
@@ -160,9 +161,18 @@ def lookback_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the monthly revenue report moves once all later deliveries count."""
-    report, feeds = _stored(spark, data_dir, "monthly_revenue_by_amenity")
-    restated = UpdatedRentals(feeds).monthly_revenue_by_amenity
-    return as_result(corrections.restate_revenue(report, restated))
+    warehouse, rentals = Warehouse.scratch(spark), Rentals.from_folder(spark, data_dir)
+    # The calendar is staged once for both reports. Two full reads do not repay clustering.
+    nights = warehouse.table_at("state/nights", NIGHT_KEY)
+    nights.replace(rentals.staged_calendar)
+    rentals.use("staged_calendar", nights.read())
+    warehouse.store(rentals, "monthly_revenue_by_amenity")
+
+    updated = UpdatedRentals(rentals.feeds)
+    merges.merge_calendar_updates(nights, rentals.feeds.read("calendar_updates"))
+    updated.use("staged_calendar", nights.read())
+    report = warehouse.table("monthly_revenue_by_amenity")
+    return as_result(corrections.restate_revenue(report, updated.monthly_revenue_by_amenity))
 
 
 def apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

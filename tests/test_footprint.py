@@ -267,3 +267,8 @@ def test_large_batches_of_bookings_take_no_shuffled_join(
     # The picked versions are joined among themselves; picking them must take no shuffled join.
     shuffled = [step for rows in written for step in plan_nodes(rows, "SortMergeJoin")]
     assert "LeftSemi" not in {step.joinType().toString() for step in shuffled}
+
+
+def test_a_restatement_stages_the_calendar_once(session, worked_dir, written):
+    jobs.revenue_restatement(session, worked_dir)
+    assert sum("calendar.parquet" in "".join(rows.inputFiles()) for rows in written) == 1
