@@ -79,7 +79,7 @@ def rolling_occupancy(nights: DataFrame, days: int = 28) -> DataFrame:
 def top_listings(nights: DataFrame, listings: DataFrame, limit: int = 10) -> DataFrame:
     """The highest-earning listings of each neighborhood and month, and their share of it."""
     market = ["neighborhood", "month"]
-    earnings = (
+    earnings = materialize(
         nights.where(is_dated() & booked_price().isNotNull())
         .groupBy("listing_id", month())
         .agg(booked_nights(), revenue())

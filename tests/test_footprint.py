@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stayframe.analytics import jobs as analytics_jobs
 from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
@@ -272,3 +273,9 @@ def test_large_batches_of_bookings_take_no_shuffled_join(
 def test_a_restatement_stages_the_calendar_once(session, worked_dir, written):
     jobs.revenue_restatement(session, worked_dir)
     assert sum("calendar.parquet" in "".join(rows.inputFiles()) for rows in written) == 1
+
+
+def test_leaders_and_market_totals_share_one_pass_over_the_nights(session, worked_dir, written):
+    leaders = analytics_jobs.top_listings(session, worked_dir)
+    assert len(written) == 1
+    assert "calendar.parquet" not in "".join(leaders.inputFiles())
