@@ -12,8 +12,8 @@ from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.staging import best_night_first
-from stayframe.models.warehouse import Warehouse
-from stayframe.operators import checks, joins, similarity
+from stayframe.models.warehouse import Warehouse, writable
+from stayframe.operators import checks, joins, ranges, similarity
 from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.operators.ranking import keep_best
@@ -49,6 +49,13 @@ def many_keys(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
 
 
+@pytest.fixture
+def many_nights(monkeypatch):
+    """Treat every fact as large enough to be written in slices."""
+    monkeypatch.setattr(ranges, "MIN_ROWS_PER_SLICE", 1)
+    monkeypatch.setattr(ranges, "MAX_SLICES", 3)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The DataFrames that are written during the test."""
@@ -279,3 +286,27 @@ def test_leaders_and_market_totals_share_one_pass_over_the_nights(session, worke
     leaders = analytics_jobs.top_listings(session, worked_dir)
     assert len(written) == 1
     assert "calendar.parquet" not in "".join(leaders.inputFiles())
+
+
+def fact_writes(frames) -> list[int]:
+    """How many rows each write of the fact took."""
+    return [rows.count() for rows in frames if {"price", "has_ac"} <= set(rows.columns)]
+
+
+@pytest.mark.parametrize("known", ["true", "id = 5", "id IS NULL", "false"])
+def test_every_row_lies_in_one_slice_whatever_the_guide(spark, many_nights, known):
+    rows = spark.range(90).selectExpr("nullif(id % 30, 7) AS id")
+    parts = map(rows.where, ranges.slices(rows.where(known), "id"))
+    assert rows_of(union_all(parts)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_large_fact_is_shuffled_in_slices(messy, messy_dir, many_nights, written, by_day):
+    table = Warehouse.scratch(messy.feeds.spark).table("daily_fact", by_day)
+    table.replace(*writable(messy, "daily_fact"))
+    assert_same_rows(as_result(table.read()), stated_result("daily_fact", messy_dir))
+    assert max(fact_writes(written)) < table.read().count() / 2
+    key = F.struct("date", "listing_id")
+    files = table.read().groupBy(F.input_file_name()).agg(F.min(key), F.max(key))
+    ours, theirs = files.toDF("file", "low", "high"), files.toDF("other", "first", "last")
+    assert ours.crossJoin(theirs).where("file != other AND first BETWEEN low AND high").isEmpty()
