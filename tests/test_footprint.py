@@ -18,7 +18,7 @@ from stayframe.operators.bitmaps import sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.operators.ranking import keep_best
 from stayframe.plans import comparison, jobs, merges
-from stayframe.plans.build import build
+from stayframe.plans.build import BuildReport, build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.plans.deliveries import delivered_nights
 from stayframe.quality import audits
@@ -310,3 +310,17 @@ def test_a_large_fact_is_shuffled_in_slices(messy, messy_dir, many_nights, writt
     files = table.read().groupBy(F.input_file_name()).agg(F.min(key), F.max(key))
     ours, theirs = files.toDF("file", "low", "high"), files.toDF("other", "first", "last")
     assert ours.crossJoin(theirs).where("file != other AND first BETWEEN low AND high").isEmpty()
+
+
+def test_gated_builds_take_turns(spark, worked_dir, monkeypatch):
+    events = []
+
+    def slow_build(*_, **options):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return BuildReport(1, {})
+
+    monkeypatch.setattr(jobs, "build", slow_build)
+    jobs.gated_build(spark, worked_dir)
+    assert events == ["start", "end"] * 3
