@@ -11,6 +11,7 @@ from stayframe.analytics import jobs as analytics_jobs
 from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
+from stayframe.models.reports import PAST_DATE, RECENT_DATE
 from stayframe.models.staging import best_night_first
 from stayframe.models.warehouse import Warehouse, writable
 from stayframe.operators import checks, joins, ranges, similarity
@@ -324,3 +325,11 @@ def test_gated_builds_take_turns(spark, worked_dir, monkeypatch):
     monkeypatch.setattr(jobs, "build", slow_build)
     jobs.gated_build(spark, worked_dir)
     assert events == ["start", "end"] * 3
+
+
+def test_a_rerun_stages_once_and_reads_a_sliced_fact(session, worked_dir, many_nights, written):
+    report = jobs.rerun_report(session, worked_dir, PAST_DATE, RECENT_DATE)
+    assert_same_rows(report, stated_result("neighborhood_price_change", worked_dir))
+    assert max(counts := fact_writes(written)) < sum(counts) == 19
+    shuffles = [step for rows in written for step in plan_nodes(rows, "Exchange")]
+    assert not any("rangepartitioning" in step.toString() for step in shuffles)
