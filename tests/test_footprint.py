@@ -333,3 +333,25 @@ def test_a_rerun_stages_once_and_reads_a_sliced_fact(session, worked_dir, many_n
     assert max(counts := fact_writes(written)) < sum(counts) == 19
     shuffles = [step for rows in written for step in plan_nodes(rows, "Exchange")]
     assert not any("rangepartitioning" in step.toString() for step in shuffles)
+
+
+def test_a_build_stopped_between_slices_resumes(
+    spark, worked_dir, tmp_path, many_nights, written, monkeypatch
+):
+    arrange = StoredTable.arrange
+
+    def stop_after_one_slice(table, rows, guide=None):
+        if fact_writes(written):
+            raise InterruptedError
+        return arrange(table, rows, guide)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "arrange", stop_after_one_slice)
+        build(spark, worked_dir, str(tmp_path), publish=False)
+    fact = Warehouse(spark, str(tmp_path)).table("daily_fact")
+    assert not fact.exists()
+    assert 0 < sum(fact_writes(written)) < 19
+
+    outcomes = build(spark, worked_dir, str(tmp_path), resume=True, publish=False).outcomes
+    assert (outcomes["daily_amenities"].run, outcomes["daily_fact"].run) == (1, 2)
+    assert_same_rows(as_result(fact.read()), stated_result("daily_fact", worked_dir))
