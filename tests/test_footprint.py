@@ -355,3 +355,9 @@ def test_a_build_stopped_between_slices_resumes(
     outcomes = build(spark, worked_dir, str(tmp_path), resume=True, publish=False).outcomes
     assert (outcomes["daily_amenities"].run, outcomes["daily_fact"].run) == (1, 2)
     assert_same_rows(as_result(fact.read()), stated_result("daily_fact", worked_dir))
+
+
+def test_a_warehouse_refresh_never_moves_the_lists_of_nights(session, worked_dir, written):
+    assert not jobs.refresh_warehouse(session, worked_dir, lookback_days=0).isEmpty()
+    assert fact_writes(written) == [19, 5]
+    assert not moved_lists(*written)
