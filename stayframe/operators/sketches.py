@@ -1,8 +1,9 @@
 """One-pass profiles of a table. Only sketches of a fixed size are shuffled."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
@@ -11,10 +12,18 @@ HLL_PRECISION = 14
 _MERGE_LANES = 256
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, the exact numbers of rows and nulls and an estimate of the distinct values."""
+def value_hash(column: str) -> Column:
+    """All that :func:`column_profile` needs of a value. Null stays null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def column_profile(rows: DataFrame, hashed: Sequence[str] = ()) -> DataFrame:
+    """Per column, the exact numbers of rows and nulls and an estimate of the distinct values.
+
+    The columns in ``hashed`` already hold the :func:`value_hash` of their values.
+    """
     columns = rows.columns
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
+    hashes = {name: F.col(name) if name in hashed else value_hash(name) for name in columns}
     lanes = _in_lanes(rows).agg(
         F.count("*").alias("rows"),
         *[F.count(name).alias(f"filled_{name}") for name in columns],

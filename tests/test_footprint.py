@@ -22,6 +22,7 @@ from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import BuildReport, build
 from stayframe.plans.concurrency import side_by_side
 from stayframe.plans.deliveries import delivered_nights
+from stayframe.plans.dictionary import describe_relations
 from stayframe.quality import audits
 from stayframe.sources.tables import StoredTable
 from stayframe.streaming import monitors, relations
@@ -361,3 +362,11 @@ def test_a_warehouse_refresh_never_moves_the_lists_of_nights(session, worked_dir
     assert not jobs.refresh_warehouse(session, worked_dir, lookback_days=0).isEmpty()
     assert fact_writes(written) == [19, 5]
     assert not moved_lists(*written)
+
+
+def test_the_dictionary_stores_no_list_per_night(spark, worked, worked_dir, written):
+    described = jobs.data_dictionary(spark, worked_dir)
+    nightly = [rows.dtypes for rows in written if "date" in rows.columns]
+    assert len(nightly) == 3
+    assert not any(("amenities", "array<string>") in columns for columns in nightly)
+    assert sorted(described.collect()) == sorted(describe_relations(worked).collect())
