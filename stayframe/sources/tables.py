@@ -197,7 +197,7 @@ class StoredTable:
         changes = changes.withColumn("_version", F.lit(self.version() + 1).cast("long"))
         merges = [*current.merges, name]
         with releasing_shuffles(changes.sparkSession):
-            changes.write.parquet(self.folder.path(name))
+            changes.write.option("compression", "zstd").parquet(self.folder.path(name))
             merged_rows = self._scan(changes.schema, merges).count()
         written = self._scan(changes.schema, [name])
 
@@ -301,11 +301,14 @@ class StoredTable:
         """Find the outdated rows by shuffling keys alone, and pass over them in the scan."""
         keys, merged_rows = merged.select(*self.key), merged.count()
         suspects = sieve(settled.select(*self.key, *POSITION), keys, merged_rows)
-        replaced = join_null_safe(suspects, keys.hint("merge"), self.key, "left_semi")
+        changes = merged.select(*suspects.columns, "_version", "_deleted")
         in_order = Window.partitionBy(*self.key).orderBy(*_last_change_first(), *POSITION)
-        placed = merged.withColumn("_place", F.row_number().over(in_order))
-        outdated = placed.where("_place > 1 OR _deleted")
-        dropped = replaced.select(*POSITION).union(outdated.select(*POSITION))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = changes.unionByName(suspects, allowMissingColumns=True).withColumns(
+            {"_place": F.row_number().over(in_order), "_changes": F.count("_version").over(so_far)}
+        )
+        # Settled rows that share a key all stay, as long as no merge names that key.
+        dropped = placed.where("_changes > 0 AND (_place > 1 OR _deleted)").select(*POSITION)
         rows = settled.union(merged.select(*settled.columns))
         return without_positions(rows, dropped, settled.count() + merged_rows)
 

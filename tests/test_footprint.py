@@ -370,3 +370,14 @@ def test_the_dictionary_stores_no_list_per_night(spark, worked, worked_dir, writ
     assert len(nightly) == 3
     assert not any(("amenities", "array<string>") in columns for columns in nightly)
     assert sorted(described.collect()) == sorted(describe_relations(worked).collect())
+
+
+def test_reading_large_merges_shuffles_each_key_once(session, tmp_path, many_keys):
+    table = StoredTable(session, str(tmp_path), key=["id"])
+    settled = session.range(20_000).selectExpr("id div 2 AS id", "1 AS price")
+    merged = session.range(9900, 15_000).selectExpr("id", "2 AS price")
+    table.replace(settled)
+    table.merge(merged)
+    rows = table.read()
+    assert sorted(rows.collect()) == sorted(settled.where("id < 9900").union(merged).collect())
+    assert sum(moved >= 5100 for moved in shuffled_rows(rows)) == 1
