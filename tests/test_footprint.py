@@ -15,7 +15,7 @@ from stayframe.models.reports import PAST_DATE, RECENT_DATE
 from stayframe.models.staging import best_night_first
 from stayframe.models.warehouse import Warehouse, writable
 from stayframe.operators import checks, joins, ranges, similarity
-from stayframe.operators.bitmaps import sieve
+from stayframe.operators.bitmaps import distinct_days, sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.operators.ranking import keep_best
 from stayframe.plans import comparison, jobs, merges
@@ -381,3 +381,19 @@ def test_reading_large_merges_shuffles_each_key_once(session, tmp_path, many_key
     rows = table.read()
     assert sorted(rows.collect()) == sorted(settled.where("id < 9900").union(merged).collect())
     assert sum(moved >= 5100 for moved in shuffled_rows(rows)) == 1
+
+
+def test_distinct_days_cross_the_shuffle_as_bits(session):
+    rows = session.range(20_000).selectExpr(
+        "nullif(id div 400, 0) AS owner",
+        "date_from_unix_date(nullif(int(id % 200), 9) - 99) AS day",
+    )
+    found = distinct_days(rows, "owner", "day")
+    assert sorted(found.collect(), key=repr) == sorted(rows.distinct().collect(), key=repr)
+    assert max(shuffled_rows(found)) < 500
+
+
+def test_daily_amenities_shuffle_no_nights(session, messy_dir, written):
+    found = model_jobs.daily_amenities(session, messy_dir)
+    assert_same_rows(found, stated_result("daily_amenities", messy_dir))
+    assert not any("date:date" in row for rows in written for row in steps(rows, "Exchange"))
