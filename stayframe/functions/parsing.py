@@ -5,7 +5,7 @@ cannot drift apart. Unreadable input gives null, never an error. Money and flags
 as native numbers and booleans.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.money import MONEY
@@ -22,6 +22,10 @@ _MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _AMOUNT = rf"[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 # Zeros that the cast cannot take: it rejects 0e99, and 1e-99999999 would stall it for minutes.
 _VANISHING_AMOUNT = rf"[+-]?(?:{_MANTISSA}[eE]-[0-9]{{5,}}|(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]+)"
+_DOLLARS_AND_CENTS = r"\A\$?[0-9]{1,9}+\.[0-9][0-9]\z"
+
+# The columns that :func:`with_money_parts` adds. Together they sort as the amounts do.
+MONEY_PARTS = ("_billionths", "_huge")
 
 
 def _padded(pattern: str) -> str:
@@ -60,6 +64,31 @@ def parse_money(column: str) -> Column:
     return F.expr(money_sql(column))
 
 
+def with_money_parts(rows: DataFrame, column: str) -> DataFrame:
+    """:func:`parse_money` as ``MONEY_PARTS``, which are cheaper to sort than a wide decimal.
+
+    An amount below a billion is a whole number of billionths. Any other stays a decimal, and its
+    billionths only place it above or below the rest. Plain dollars and cents skip the decimal.
+    """
+    text = f"CAST({column} AS STRING)"
+    cents = F.expr(f"CAST(replace(replace({text}, '$', ''), '.', '') AS bigint)")
+    plain = F.when(F.expr(text).rlike(_DOLLARS_AND_CENTS), cents * 10**7)
+    parsed = rows.withColumn("_plain", plain)
+    parsed = parsed.withColumn("_amount", F.when(F.isnull("_plain"), parse_money(column)))
+    amount = F.col("_amount")
+    is_huge = F.abs(amount) >= 10**9
+    billionths = F.when(is_huge, F.signum(amount).cast("long") * 10**18).otherwise(
+        (amount * 10**9).try_cast("long")
+    )
+    parts = (F.coalesce("_plain", billionths), F.when(is_huge, F.struct(amount)))
+    return parsed.withColumns(dict(zip(MONEY_PARTS, parts))).drop("_plain", "_amount")
+
+
+def money_of_parts() -> Column:
+    """The exact amount that the ``MONEY_PARTS`` stand for."""
+    return F.expr(f"coalesce(_huge._amount, CAST(_billionths * 0.000000001BD AS {MONEY}))")
+
+
 def parse_flag(column: str) -> Column:
     """Read ``t``, ``true``, ``1`` as true and ``f``, ``false``, ``0`` as false, in any case."""
     return F.expr(flag_sql(column))

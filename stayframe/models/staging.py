@@ -1,13 +1,20 @@
 """Staging: the raw feeds with plain names, parsed values and one row per night."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.functions.nights import NIGHT_KEY
-from stayframe.functions.parsing import money_sql, parse_flag, parse_money
+from stayframe.functions.parsing import (
+    MONEY_PARTS,
+    money_of_parts,
+    money_sql,
+    parse_flag,
+    parse_money,
+    with_money_parts,
+)
 from stayframe.operators.ranking import keep_best
 from stayframe.sources.schemas import CALENDAR
 
@@ -79,16 +86,18 @@ def parsed_nights(calendar: DataFrame) -> DataFrame:
     )
 
 
-def best_night_first() -> list[Column]:
+def best_night_first(price: Sequence[str] = ("price",)) -> list[Column]:
     """The order among rows for one night: the highest price wins.
 
     The other values settle ties, so the winner never depends on the order of arrival.
     """
     ties = [F.asc_nulls_last(name) for name in NIGHT_VALUES if name != "price"]
-    return [F.desc_nulls_last("price"), *ties]
+    return [*map(F.desc_nulls_last, price), *ties]
 
 
 def staged_calendar(calendar: DataFrame) -> DataFrame:
     """The best row of each listing and night. Rows without a listing are dropped."""
-    nights = parsed_nights(calendar.where("listing_id IS NOT NULL").select(*CALENDAR))
-    return keep_best(nights, NIGHT_KEY, best_night_first())
+    listed = calendar.where("listing_id IS NOT NULL").select(*CALENDAR)
+    nights = parsed_nights(with_money_parts(listed, "price")).drop("price")
+    best = keep_best(nights, NIGHT_KEY, best_night_first(MONEY_PARTS))
+    return best.withColumn("price", money_of_parts()).select(*NIGHT_KEY, *NIGHT_VALUES)

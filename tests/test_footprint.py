@@ -1,5 +1,6 @@
 """What jobs shuffle, broadcast and leave on disk. All rows are made up for these tests."""
 
+import itertools
 import time
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.reports import PAST_DATE, RECENT_DATE
-from stayframe.models.staging import best_night_first
+from stayframe.models.staging import best_night_first, parsed_nights, staged_calendar
 from stayframe.models.warehouse import Warehouse, writable
 from stayframe.operators import checks, joins, ranges, similarity
 from stayframe.operators.bitmaps import distinct_days, sieve
@@ -24,6 +25,7 @@ from stayframe.plans.concurrency import side_by_side
 from stayframe.plans.deliveries import delivered_nights
 from stayframe.plans.dictionary import describe_relations
 from stayframe.quality import audits
+from stayframe.sources.schemas import CALENDAR, ddl
 from stayframe.sources.tables import StoredTable
 from stayframe.streaming import monitors, relations
 from stayframe.workspace import materialize
@@ -397,3 +399,17 @@ def test_daily_amenities_shuffle_no_nights(session, messy_dir, written):
     found = model_jobs.daily_amenities(session, messy_dir)
     assert_same_rows(found, stated_result("daily_amenities", messy_dir))
     assert not any("date:date" in row for rows in written for row in steps(rows, "Exchange"))
+
+
+def test_staging_ranks_prices_exactly_without_a_decimal_per_night(session):
+    prices = [None, "", "n/a", "$5.00", "5.00\n", "5", "5.000000001", "$1,000.10", "0e99", "-0.01"]
+    prices += ["999999999.99", "999999999.999999999", "1000000000.00", "1000000000.000000001"]
+    prices += ["-999999999.999999999", "-1e9", "-1e20", "1e20", "9" * 29 + ".999999999", "1e29"]
+    pairs = enumerate(itertools.combinations_with_replacement(prices, 2))
+    offers = [(key, None, "t", n, pair[n], 1, 1) for key, pair in pairs for n in (0, 1)]
+    calendar = small_frame(session, offers, ddl(CALENDAR))
+    staged = staged_calendar(calendar)
+    plain = keep_best(parsed_nights(calendar), ["listing_id", "date"], best_night_first())
+    assert staged.dtypes == plain.dtypes
+    assert sorted(staged.collect()) == sorted(plain.collect())
+    assert not any("price:decimal" in row for row in steps(staged, "Exchange", "Sort"))
