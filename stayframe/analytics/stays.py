@@ -26,7 +26,7 @@ def state_runs(nights: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     states = nights.where(is_dated()).withColumn("state", state)
-    return collapse_runs(states, "listing_id", "date", ["state"]).select(
+    return collapse_runs(states, "listing_id", "date", ["state"], few_values=True).select(
         "listing_id",
         F.col("first_day").alias("first_night"),
         F.col("last_day").alias("last_night"),

@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayframe.operators.bitmaps import bit_at
 
-def collapse_runs(rows: DataFrame, key: str, day: str, values: Sequence[str] = ()) -> DataFrame:
+
+def collapse_runs(
+    rows: DataFrame, key: str, day: str, values: Sequence[str] = (), few_values: bool = False
+) -> DataFrame:
     """One row per maximal run of a key's consecutive days with equal ``values``.
 
     Returns ``key``, the run's ``first_day`` and ``last_day``, and its ``values``. Null equals
-    null. It takes one shuffle and one sort.
+    null. It takes one shuffle and one sort. For dated rows with ``few_values`` per key, it is
+    quicker to sort words of 64 days instead of the rows.
     """
+    if few_values:
+        return _collapse_words(rows, key, day, values)
     by_day = Window.partitionBy(key).orderBy(day)
     whole_key = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day_before = F.lag(day).over(by_day)
@@ -42,3 +49,36 @@ def with_run_end(rows: DataFrame, key: str, first_day: str, last_day: str) -> Da
     ends = rows.withColumn("run_end", F.when(~touches_next, F.col(last_day)))
     from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ends.withColumn("run_end", F.min("run_end").over(from_here_on))
+
+
+def _collapse_words(rows: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
+    number, word, bits, place = F.unix_date(day), F.col("_word"), F.col("_bits"), F.col("_place")
+    grouped = rows.repartition(key).groupBy(key, *values, F.shiftright(number, 6).alias("_word"))
+    words = grouped.agg(F.bit_or(bit_at(number)).alias("_bits"))
+
+    # A run that reaches the end of its word stops in the next word that it does not fill.
+    backwards = Window.partitionBy(key, *values).orderBy(word.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    has_next = F.lag(word).over(backwards).eqNullSafe(word + 1)
+    carried = F.lead(F.when(bits < 0, word)).over(backwards).eqNullSafe(word - 1).cast("long")
+    starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1).bitwiseOR(carried)))
+    words = words.withColumns({"_next": has_next, "_starts": starts})
+    stop = F.when((bits != -1) | ~F.col("_next"), word * 64 + _trailing_ones(bits))
+    words = words.withColumn("_later_stop", F.min(stop).over(later))
+
+    places = words.select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("_place"))
+    beyond = place + _trailing_ones(F.call_function("shiftrightunsigned", bits, place))
+    goes_on = (beyond == 64) & F.col("_next")
+    end = F.when(goes_on, F.col("_later_stop")).otherwise(word * 64 + beyond)
+    return places.where(F.getbit("_starts", place) == 1).select(
+        key,
+        F.date_from_unix_date(word * 64 + place).alias("first_day"),
+        F.date_from_unix_date(end - 1).alias("last_day"),
+        *values,
+    )
+
+
+def _trailing_ones(bits: Column) -> Column:
+    """How many of the lowest bits are set. Adding 1 overflows only if there are 63."""
+    cleared = bits.bitwiseAND(F.bitwise_not(F.try_add(bits, F.lit(1))))
+    return F.coalesce(F.bit_count(cleared), F.lit(63))

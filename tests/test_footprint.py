@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stayframe.analytics import jobs as analytics_jobs
+from stayframe.analytics.stays import state_runs
 from stayframe.frames import as_result, small_frame, union_all
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
@@ -19,6 +20,7 @@ from stayframe.operators import checks, joins, ranges, similarity
 from stayframe.operators.bitmaps import distinct_days, sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.operators.ranking import keep_best
+from stayframe.operators.runs import collapse_runs
 from stayframe.plans import comparison, jobs, merges
 from stayframe.plans.build import BuildReport, build
 from stayframe.plans.concurrency import side_by_side
@@ -413,3 +415,19 @@ def test_staging_ranks_prices_exactly_without_a_decimal_per_night(session):
     assert staged.dtypes == plain.dtypes
     assert sorted(staged.collect()) == sorted(plain.collect())
     assert not any("price:decimal" in row for row in steps(staged, "Exchange", "Sort"))
+
+
+def test_runs_found_in_words_equal_those_found_in_rows(spark):
+    days = spark.range(150 * 600).selectExpr("id div 600 + 1 AS n", "int(id % 600) - 256 AS number")
+    rows = days.where("n % 3 = 0 OR pmod(hash(n, floor(number / n), 1), 4) > 0").selectExpr(
+        "nullif(n, 1) AS owner",
+        "date_from_unix_date(number) AS day",
+        "nullif(pmod(hash(n, floor(number / n)), 3), 0) AS state",
+    )
+    in_words = collapse_runs(rows, "owner", "day", ["state"], few_values=True)
+    assert rows_of(in_words) == rows_of(collapse_runs(rows, "owner", "day", ["state"]))
+
+
+def test_state_runs_sort_no_nights(session, messy_dir):
+    nights = materialize(Rentals.from_folder(session, messy_dir).staged_calendar)
+    assert not any("date:date" in row for row in steps(state_runs(nights), "Sort"))
