@@ -431,3 +431,18 @@ def test_runs_found_in_words_equal_those_found_in_rows(spark):
 def test_state_runs_sort_no_nights(session, messy_dir):
     nights = materialize(Rentals.from_folder(session, messy_dir).staged_calendar)
     assert not any("date:date" in row for row in steps(state_runs(nights), "Sort"))
+
+
+def assert_no_decimal_per_night(frames) -> None:
+    """Nights are neither shuffled, sorted nor stored with their price as a wide decimal."""
+    schemas = [row for rows in frames for row in steps(rows, "Exchange", "Sort")]
+    schemas += [rows.schema.simpleString() for rows in frames]
+    nightly = [row for row in schemas if "date:date" in row]
+    assert nightly
+    assert not any("price:decimal" in row for row in nightly)
+
+
+def test_the_price_report_stores_narrow_prices(session, messy_dir, written):
+    report = model_jobs.neighborhood_price_change(session, messy_dir)
+    assert_same_rows(report, stated_result("neighborhood_price_change", messy_dir))
+    assert_no_decimal_per_night(written)
