@@ -45,7 +45,11 @@ def train_price_model(listings: DataFrame) -> PipelineModel:
     inputs = ["trait_vector", *[f"log_{name}" for name in _TYPICAL]]
     features = VectorAssembler(inputCols=inputs, outputCol="features")
     ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=500)
-    return Pipeline(stages=[traits, features, ridge]).fit(examples)
+    encoder = Pipeline(stages=[traits, features]).fit(examples)
+    # The encoder's plan describes every trait. Unless the vectors are stored without it, Spark
+    # sends that description to each task of each pass.
+    vectors = encoder.transform(examples).select("features", "label").withMetadata("features", {})
+    return PipelineModel([*encoder.stages, ridge.fit(materialize(vectors))])
 
 
 def predict_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stayframe.analytics import jobs as analytics_jobs
 from stayframe.analytics.stays import state_runs
 from stayframe.frames import as_result, small_frame, union_all
+from stayframe.learning.prices import predict_prices, train_price_model
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.reports import PAST_DATE, RECENT_DATE
@@ -446,3 +448,18 @@ def test_the_price_report_stores_narrow_prices(session, messy_dir, written):
     report = model_jobs.neighborhood_price_change(session, messy_dir)
     assert_same_rows(report, stated_result("neighborhood_price_change", messy_dir))
     assert_no_decimal_per_night(written)
+
+
+def test_the_price_model_is_fitted_to_bare_vectors(worked, monkeypatch):
+    inputs, fit = [], LinearRegression.fit
+
+    def record(ridge, rows):
+        inputs.append(rows)
+        return fit(ridge, rows)
+
+    monkeypatch.setattr(LinearRegression, "fit", record)
+    listings = worked.staged_listings
+    scored = predict_prices(train_price_model(listings), listings)
+    assert scored.where("predicted_price > 0").count() == listings.count()
+    (vectors,) = inputs
+    assert {field.name: field.metadata for field in vectors.schema} == {"features": {}, "label": {}}
