@@ -463,3 +463,9 @@ def test_the_price_model_is_fitted_to_bare_vectors(worked, monkeypatch):
     assert scored.where("predicted_price > 0").count() == listings.count()
     (vectors,) = inputs
     assert {field.name: field.metadata for field in vectors.schema} == {"features": {}, "label": {}}
+
+
+def test_the_stay_report_stores_narrow_prices(session, messy_dir, written):
+    report = model_jobs.longest_stay(session, messy_dir)
+    assert_same_rows(report, stated_result("longest_stay", messy_dir))
+    assert_no_decimal_per_night(written)
