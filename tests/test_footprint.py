@@ -469,3 +469,9 @@ def test_the_stay_report_stores_narrow_prices(session, messy_dir, written):
     report = model_jobs.longest_stay(session, messy_dir)
     assert_same_rows(report, stated_result("longest_stay", messy_dir))
     assert_no_decimal_per_night(written)
+
+
+def test_the_revenue_report_stores_narrow_prices(session, messy_dir, written):
+    report = model_jobs.monthly_revenue_by_amenity(session, messy_dir)
+    assert_same_rows(report, stated_result("monthly_revenue_by_amenity", messy_dir))
+    assert_no_decimal_per_night(written)
