@@ -4,6 +4,7 @@ import itertools
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrameWriter
@@ -475,3 +476,24 @@ def test_the_revenue_report_stores_narrow_prices(session, messy_dir, written):
     report = model_jobs.monthly_revenue_by_amenity(session, messy_dir)
     assert_same_rows(report, stated_result("monthly_revenue_by_amenity", messy_dir))
     assert_no_decimal_per_night(written)
+
+
+def test_slices_shrink_as_the_table_fills_the_disk(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_ROWS_PER_SLICE", 1)
+    rows = spark.range(5000)
+    sizes = rows.agg(*map(F.count_if, ranges.slices(rows, "id"))).first()
+    assert sum(sizes) == 5000
+    assert all(later < earlier for earlier, later in itertools.pairwise(sizes))
+    assert sizes[0] < 5000 / 4
+    assert sizes[-1] < 5000 / 25
+
+
+def test_rare_names_do_not_make_a_file_spell_out_the_common_ones(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=1).selectExpr(
+        "array('Wifi', 'Air conditioning', 'First aid kit', md5(string(id))) AS amenities"
+    )
+    codes, table = ListCodes(rows, "amenities", 3), StoredTable(spark, str(tmp_path))
+    table.replace(codes.pack(rows), unpack=codes.unpack)
+    assert table.read().collect() == rows.collect()
+    (file,) = tmp_path.rglob("*.parquet")
+    assert "PLAIN" not in pq.read_metadata(file).row_group(0).column(0).encodings
