@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from stayframe.analytics import jobs as analytics_jobs
 from stayframe.analytics.stays import state_runs
 from stayframe.frames import as_result, small_frame, union_all
+from stayframe.functions.parsing import money_of_parts, parse_money, with_money_parts
 from stayframe.learning.prices import predict_prices, train_price_model
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.reports import PAST_DATE, RECENT_DATE
 from stayframe.models.staging import best_night_first, parsed_nights, staged_calendar
 from stayframe.models.warehouse import Warehouse, writable
-from stayframe.operators import checks, joins, ranges, similarity
+from stayframe.operators import checks, joins, ranges, ranking, similarity
 from stayframe.operators.bitmaps import distinct_days, sieve
 from stayframe.operators.packing import ListCodes, digest
 from stayframe.operators.ranking import keep_best
@@ -497,3 +498,31 @@ def test_rare_names_do_not_make_a_file_spell_out_the_common_ones(spark, tmp_path
     assert table.read().collect() == rows.collect()
     (file,) = tmp_path.rglob("*.parquet")
     assert "PLAIN" not in pq.read_metadata(file).row_group(0).column(0).encodings
+
+
+def test_a_report_shuffles_and_sorts_the_nights_once_for_its_fact(session, messy_dir, written):
+    report = model_jobs.longest_stay(session, messy_dir)
+    assert_same_rows(report, stated_result("longest_stay", messy_dir))
+    for kind in ("Exchange", "Sort"):
+        assert sum("date:date" in row for row in steps(written[0], kind)) == 1
+
+
+@pytest.mark.parametrize("flood", ["7", "NULL"])
+def test_a_flood_is_thinned_out_before_it_meets_in_one_task(session, flood):
+    rows = session.range(101_000).selectExpr(
+        f"if(id < 1000, nullif(id % 13, 0), {flood}) AS owner", "nullif(id % 20, 3) AS day", "id"
+    )
+    best = ranking.keep_best_by_owner(rows, "owner", "day", [F.desc("id")])
+    plain = keep_best(rows, ["owner", "day"], [F.desc("id")])
+    assert sorted(best.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    assert max(shuffled_rows(best)) < 1000
+
+
+def test_plain_prices_keep_their_exact_cents(spark):
+    prices = spark.range(60_000).selectExpr(
+        "concat(array('', '$', '  $')[id % 3], if(id % 2 = 0, id, 1000000000 - id),"
+        " array('', '.', concat('.', id % 10), format_string('.%02d', id % 100),"
+        " format_string('.%02d ', id % 100), '.005', ' ')[id % 7]) AS price"
+    )
+    parsed = with_money_parts(prices, "price")
+    assert parsed.where(money_of_parts() == parse_money("price")).count() == 60_000
