@@ -17,7 +17,7 @@ from stayframe.functions.parsing import money_of_parts, parse_money, with_money_
 from stayframe.learning.prices import predict_prices, train_price_model
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
-from stayframe.models.reports import PAST_DATE, RECENT_DATE
+from stayframe.models.reports import PAST_DATE, RECENT_DATE, monthly_revenue_by_amenity
 from stayframe.models.staging import best_night_first, parsed_nights, staged_calendar
 from stayframe.models.warehouse import Warehouse, writable
 from stayframe.operators import checks, joins, ranges, ranking, similarity
@@ -526,3 +526,20 @@ def test_plain_prices_keep_their_exact_cents(spark):
     )
     parsed = with_money_parts(prices, "price")
     assert parsed.where(money_of_parts() == parse_money("price")).count() == 60_000
+
+
+def test_revenue_is_summed_exactly_from_the_parts_of_prices(spark):
+    prices = [None, "$5.10", "-0.000000001", "123456789.987654321", "-999999999.999999999"]
+    prices += ["999999999.999999999", "1000000000.000000001", "-1e20"]
+    pairs = enumerate(itertools.combinations_with_replacement(prices, 2))
+    offers = [(key, price) for key, pair in pairs for price in pair * 20]
+    nights = small_frame(spark, offers, "key int, text string").selectExpr(
+        "date_from_unix_date(nullif(key, 5) * 31) AS date",
+        "1 AS reservation_id",
+        "true AS has_ac",
+        "text",
+    )
+    of_parts = monthly_revenue_by_amenity(materialize(with_money_parts(nights, "text")))
+    plain = monthly_revenue_by_amenity(nights.withColumn("price", parse_money("text")))
+    assert of_parts.dtypes == plain.dtypes
+    assert sorted(of_parts.collect(), key=repr) == sorted(plain.collect(), key=repr)
