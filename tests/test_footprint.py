@@ -15,6 +15,7 @@ from stayframe.analytics.stays import state_runs
 from stayframe.frames import as_result, small_frame, union_all
 from stayframe.functions.parsing import money_of_parts, parse_money, with_money_parts
 from stayframe.learning.prices import predict_prices, train_price_model
+from stayframe.llm import scratch
 from stayframe.models import jobs as model_jobs
 from stayframe.models.rentals import Rentals
 from stayframe.models.reports import PAST_DATE, RECENT_DATE, monthly_revenue_by_amenity
@@ -543,3 +544,10 @@ def test_revenue_is_summed_exactly_from_the_parts_of_prices(spark):
     plain = monthly_revenue_by_amenity(nights.withColumn("price", parse_money("text")))
     assert of_parts.dtypes == plain.dtypes
     assert sorted(of_parts.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_corpus_jobs_leave_later_builds_free_to_release_shuffles(session):
+    settings = session.conf.getAll
+    with scratch._releasing_shuffles(session):
+        assert session.conf.getAll != settings
+    assert session.conf.getAll == settings
